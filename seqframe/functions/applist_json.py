@@ -43,31 +43,41 @@ def _lit(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _no_trailing_text(raw: str) -> str:
+def _blank_strings(raw: str) -> str:
+    """SQL: the text with string literals replaced by ``0`` and outer white space cut."""
+    blanked = f"regexp_replace({raw}, {_lit(_JSON_STRING)}, '0')"
+    return f"regexp_replace({blanked}, {_lit(r'^[ \t\n\r]+|[ \t\n\r]+$')}, '')"
+
+
+def _no_trailing_text(t: str, b: str) -> str:
     """SQL predicate: the text holds nothing after its top-level JSON value.
 
     Spark's JSON reader stops at the end of the first value, so the check is
-    made on the text itself: with string literals blanked out and outer white
-    space trimmed, a container must end with its own closing bracket and its
-    brackets may return to depth zero only at the end; a scalar must be one
-    bare word.
+    made on the text itself. ``t`` is the text with strings blanked and outer
+    white space cut, ``b`` its brackets only. A container must end with its
+    own closing bracket and its brackets may return to depth zero only at the
+    end; a scalar must be one bare word. For an array whose brackets balance
+    and never show ``][`` or ``]{``, trailing text is impossible, so the
+    bracket-by-bracket depth walk runs only for the remaining rare shapes.
     """
-    blanked = f"regexp_replace({raw}, {_lit(_JSON_STRING)}, '0')"
-    t = f"regexp_replace({blanked}, {_lit(r'^[ \t\n\r]+|[ \t\n\r]+$')}, '')"
-    brackets = f"regexp_replace({t}, {_lit(r'[^\[\]{}]')}, '')"
     opens = _lit(r'^[\[{]')
     scalar = _lit(r'^[^ \t\n\r\[\]{},:]+$')
+    touching = _lit(r'\][\[{]')
+    closers = _lit(r'[\]}]')
     return f"""(
       CASE WHEN {t} RLIKE {opens} THEN
         ((startswith({t}, '[') AND endswith({t}, ']')) OR
          (startswith({t}, '{{') AND endswith({t}, '}}')))
-        AND aggregate(
-          split({brackets}, ''),
-          named_struct('d', 0, 'z', 0),
-          (acc, c) -> named_struct(
-            'd', acc.d + IF(c IN ('[', '{{'), 1, -1),
-            'z', acc.z + IF(acc.d + IF(c IN ('[', '{{'), 1, -1) = 0, 1, 0)),
-          acc -> acc.d = 0 AND acc.z = 1)
+        AND (
+          (startswith({t}, '[') AND NOT {b} RLIKE {touching}
+           AND length({b}) = 2 * length(regexp_replace({b}, {closers}, '')))
+          OR aggregate(
+            split({b}, ''),
+            named_struct('d', 0, 'z', 0),
+            (acc, c) -> named_struct(
+              'd', acc.d + IF(c IN ('[', '{{'), 1, -1),
+              'z', acc.z + IF(acc.d + IF(c IN ('[', '{{'), 1, -1) = 0, 1, 0)),
+            acc -> acc.d = 0 AND acc.z = 1))
       ELSE {t} RLIKE {scalar} END
     )"""
 
@@ -78,69 +88,79 @@ def parse_app_lists(df: DataFrame, input_col: str = config.INPUT_COL,
                     descending: bool = True) -> DataFrame:
     """Add the parsed token list (and optionally the parse status) to ``df``.
 
-    The raw column is kept; callers drop or replace it as they need.
+    The raw column is kept; callers drop or replace it as they need. Each
+    intermediate is its own projection so that no costly step is evaluated
+    twice for a row.
     """
     configure(df.sparkSession)
     raw = f"`{input_col}`"
     sk, ek = _lit(sort_key), _lit(extract_key)
-    tmp_v, tmp_e, tmp_k = "__sf_variant", "__sf_elems", "__sf_keys"
+    v, e, t, b, k, f = ("__sf_v", "__sf_e", "__sf_t", "__sf_b", "__sf_k", "__sf_f")
 
-    step1 = df.withColumn(tmp_v, F.expr(f"try_parse_json({raw})"))
-    step2 = step1.withColumn(
-        tmp_e, F.expr(f"try_variant_get({tmp_v}, '$', 'array<map<string,variant>>')"))
+    out = df.withColumn(v, F.expr(f"try_parse_json({raw})"))
+    out = out.withColumns({
+        e: F.expr(f"try_variant_get({v}, '$', 'array<map<string,variant>>')"),
+        t: F.expr(f"CASE WHEN {v} IS NOT NULL THEN {_blank_strings(raw)} END"),
+    })
     # One struct per element: sort-key class (N numeric, S string, B bad),
-    # numeric and string keys, whether the name key exists, and the name.
-    step3 = step2.withColumn(tmp_k, F.expr(f"""
-        transform({tmp_e}, (e, i) -> named_struct(
+    # numeric and string keys, position, whether the name key exists, name.
+    out = out.withColumns({
+        b: F.expr(f"regexp_replace({t}, {_lit(r'[^\[\]{}]')}, '')"),
+        k: F.expr(f"""
+        transform({e}, (x, i) -> named_struct(
           'cls', CASE
-                   WHEN e IS NULL THEN 'B'
-                   WHEN e[{sk}] IS NULL THEN 'N'
-                   WHEN is_variant_null(e[{sk}]) THEN 'B'
-                   WHEN schema_of_variant(e[{sk}]) = 'STRING' THEN 'S'
-                   WHEN schema_of_variant(e[{sk}]) RLIKE '^(OBJECT|ARRAY)' THEN 'B'
-                   ELSE 'N' END,
-          'kd', CASE WHEN e[{sk}] IS NULL THEN 0D
-                     ELSE try_variant_get(e[{sk}], '$', 'double') END,
-          'ks', try_variant_get(e[{sk}], '$', 'string'),
+                   WHEN x IS NULL THEN 'B'
+                   WHEN x[{sk}] IS NULL THEN 'N'
+                   WHEN is_variant_null(x[{sk}]) THEN 'B'
+                   ELSE CASE schema_of_variant(x[{sk}])
+                          WHEN 'STRING' THEN 'S'
+                          WHEN 'BOOLEAN' THEN 'N'
+                          WHEN 'BIGINT' THEN 'N'
+                          WHEN 'DOUBLE' THEN 'N'
+                          ELSE IF(schema_of_variant(x[{sk}]) RLIKE '^(DECIMAL|INT|SMALLINT|TINYINT|FLOAT)',
+                                  'N', 'B') END
+                 END,
+          'key', x[{sk}],
           'pos', i,
-          'has', map_contains_key(e, {ek}),
-          'name', CAST(e[{ek}] AS STRING)))"""))
-
-    order = "-x.pos" if descending else "x.pos"
-    asc = "false" if descending else "true"
+          'has', map_contains_key(x, {ek}),
+          'name', CAST(x[{ek}] AS STRING)))"""),
+    })
+    # Flags over the elements in one pass: any bad key, any string key, any
+    # numeric key, any element carrying the name key.
+    out = out.withColumn(f, F.expr(f"""
+        aggregate({k}, named_struct('b', false, 's', false, 'n', false, 'h', false),
+          (a, x) -> named_struct('b', a.b OR x.cls = 'B', 's', a.s OR x.cls = 'S',
+                                 'n', a.n OR x.cls = 'N', 'h', a.h OR x.has))"""))
     status_expr = f"""
       CASE
         WHEN {raw} IS NULL THEN 'null'
         WHEN {raw} = '' THEN 'blank'
-        WHEN {tmp_v} IS NULL OR NOT {_no_trailing_text(raw)} THEN 'malformed'
-        WHEN {tmp_e} IS NULL OR exists({tmp_e}, e -> e IS NULL) THEN 'not_list'
-        WHEN size({tmp_k}) >= 2 AND (
-               exists({tmp_k}, x -> x.cls = 'B')
-               OR (exists({tmp_k}, x -> x.cls = 'S') AND exists({tmp_k}, x -> x.cls = 'N')))
-          THEN 'unsortable'
-        WHEN NOT exists({tmp_k}, x -> x.has) THEN 'empty'
+        WHEN {v} IS NULL OR NOT {_no_trailing_text(t, b)} THEN 'malformed'
+        WHEN {e} IS NULL OR exists({e}, x -> x IS NULL) THEN 'not_list'
+        WHEN size({k}) >= 2 AND ({f}.b OR ({f}.s AND {f}.n)) THEN 'unsortable'
+        WHEN NOT {f}.h THEN 'empty'
         ELSE 'ok' END"""
+    order = "-x.pos" if descending else "x.pos"
+    asc = "false" if descending else "true"
     tokens_expr = f"""
       CASE
         WHEN __sf_status = 'null' THEN CAST(NULL AS ARRAY<STRING>)
         WHEN __sf_status <> 'ok' THEN CAST(array() AS ARRAY<STRING>)
-        ELSE transform(
-          filter(
-            sort_array(
-              transform({tmp_k}, x -> named_struct(
-                'kd', IF(x.cls = 'N', x.kd, CAST(NULL AS DOUBLE)),
-                'ks', IF(x.cls = 'S', x.ks, CAST(NULL AS STRING)),
-                'pos', {order}, 'has', x.has, 'name', x.name)),
-              {asc}),
-            x -> x.has),
-          x -> x.name) END"""
-    out = (step3.withColumn("__sf_status", F.expr(status_expr))
+        WHEN {f}.s THEN transform(filter(sort_array(
+              transform({k}, x -> named_struct('key', try_variant_get(x.key, '$', 'string'),
+                                               'pos', {order}, 'has', x.has, 'name', x.name)),
+              {asc}), x -> x.has), x -> x.name)
+        ELSE transform(filter(sort_array(
+              transform({k}, x -> named_struct('key', coalesce(try_variant_get(x.key, '$', 'double'), 0D),
+                                               'pos', {order}, 'has', x.has, 'name', x.name)),
+              {asc}), x -> x.has), x -> x.name) END"""
+    out = (out.withColumn("__sf_status", F.expr(status_expr))
            .withColumn(tokens_col, F.expr(tokens_expr)))
     if status_col:
         out = out.withColumnRenamed("__sf_status", status_col)
     else:
         out = out.drop("__sf_status")
-    return out.drop(tmp_v, tmp_e, tmp_k)
+    return out.drop(v, e, t, b, k, f)
 
 
 def token_count(tokens: str | Column) -> Column:

@@ -93,3 +93,16 @@ def output_path(spark: SparkSession, job: str, *parts: str) -> str:
 def fresh_run_path(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of a job (never reused, never removed)."""
     return output_path(spark, job, "run-" + uuid.uuid4().hex[:12])
+
+
+def spread(df):
+    """Round-robin ``df`` over all task slots when its scan yields fewer splits.
+
+    Large inputs already arrive in many splits and are left alone; a handful
+    of big row groups (one per file) would otherwise leave most cores idle
+    during the per-row parsing work.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from seqframe.session import spread
+
 APP_LIST_SCHEMA = T.StructType([
     T.StructField("apply_no", T.LongType()),
     T.StructField("rn", T.IntegerType()),
@@ -116,4 +118,4 @@ def read_app_sources(spark: SparkSession, base_dir: str, with_source: bool = Fal
         if with_source:
             df = df.withColumn("source", F.lit(f"extra{i}"))
         frames.append(df)
-    return union_sources(frames)
+    return spread(union_sources(frames))
