@@ -15,9 +15,11 @@ def token_counts(df: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     """Occurrences of every non-null token over all lists (repeats count).
 
     The explode feeds a partial (map-side) aggregation, so a token present in
-    every list costs one row per task before the shuffle.
+    every list costs one row per task before the shuffle. ``explode_outer``
+    keeps the optimizer from inferring a non-empty-list filter and pushing a
+    copy of the whole parsing expression below the projection.
     """
-    return (df.select(F.explode(tokens_col).alias("token"))
+    return (df.select(F.explode_outer(tokens_col).alias("token"))
             .where(F.col("token").isNotNull())
             .groupBy("token").agg(F.count(F.lit(1)).alias("count")))
 
@@ -101,7 +103,8 @@ def encode_tokens_by_join(df: DataFrame, vocab: DataFrame, tokens_col: str = "to
                           output_col: str = config.OUTPUT_COL) -> DataFrame:
     """Join-based encoding for vocabularies too large to broadcast."""
     keyed = df.withColumn("__sf_rid", F.monotonically_increasing_id())
-    exploded = keyed.select("__sf_rid", F.posexplode(tokens_col).alias("__sf_pos", "__sf_tok"))
+    exploded = (keyed.select("__sf_rid", F.posexplode_outer(tokens_col).alias("__sf_pos", "__sf_tok"))
+                .where(F.col("__sf_pos").isNotNull()))
     lookup = vocab.select(F.col("token").alias("__sf_tok"), F.col("id").alias("__sf_id"))
     ids = (exploded.join(lookup, "__sf_tok", "left")
            .groupBy("__sf_rid")

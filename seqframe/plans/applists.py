@@ -235,3 +235,23 @@ def scoring_inputs(spark: SparkSession, data_dir: str, output_dir: str | None =
                      seq.framed_attention_mask("ids", max_len).alias("attention_mask"))
     write_table(out, output_dir)
     return spark.read.parquet(output_dir)
+
+
+def sequence_length_psi(spark: SparkSession, data_dir: str,
+                        cutoff: str = config.OOT_CUTOFF) -> DataFrame:
+    """PSI of parsed list length, before the cutoff (expected) against after it."""
+    from seqframe.operators import metrics as M
+    main = spread(read_table(spark, data_dir, "applist_main")).where(F.col("app_name").isNotNull())
+    df = parse_lists(main, status_col=None)
+    sample = F.when(F.col("collected_at") < F.to_timestamp(F.lit(cutoff)), "expected") \
+        .otherwise("actual")
+    lengths = df.select(F.lit(0).alias("__sf_g"), sample.alias("sample"),
+                        F.size("tokens").cast("double").alias("n"))
+    counts = lengths.groupBy("__sf_g").agg(
+        F.count_if(F.col("sample") == "expected").alias("expected_rows"),
+        F.count_if(F.col("sample") == "actual").alias("actual_rows"))
+    edges = M.quantile_edges(lengths.where(F.col("sample") == "expected"), ["__sf_g"], "n")
+    shares = M.bin_shares(lengths, edges, ["__sf_g"], "n")
+    value = M.psi_from_shares(shares, ["__sf_g"])
+    return counts.join(value, "__sf_g", "left").select(
+        F.col("expected_rows").cast("long"), F.col("actual_rows").cast("long"), "psi")

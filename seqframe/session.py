@@ -78,16 +78,25 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return path
 
 
-def output_path(spark: SparkSession, job: str, *parts: str) -> str:
-    """Folder for a job's written tables, below the shared output root.
+def output_root(spark: SparkSession) -> str:
+    """Shared root folder for tables the jobs write.
 
-    ``spark.seqframe.outputDir`` overrides the root; by default it is the
-    ``seqframe`` folder inside the checkpoint folder.
+    ``spark.seqframe.outputDir`` if set, else the checkpoint folder, else the
+    session's warehouse folder - all of which a cluster points at shared
+    storage.
     """
     root = spark.conf.get("spark.seqframe.outputDir", None)
-    if not root:
-        root = checkpoint_dir(spark).rstrip("/") + "/seqframe"
-    return "/".join([root.rstrip("/"), job, *parts])
+    if root:
+        return root.rstrip("/")
+    ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if ckpt:
+        return ckpt.rstrip("/") + "/seqframe"
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/seqframe"
+
+
+def output_path(spark: SparkSession, job: str, *parts: str) -> str:
+    """Folder for a job's written tables, below the shared output root."""
+    return "/".join([output_root(spark), job, *parts])
 
 
 def fresh_run_path(spark: SparkSession, job: str) -> str:
