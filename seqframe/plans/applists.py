@@ -255,3 +255,38 @@ def sequence_length_psi(spark: SparkSession, data_dir: str,
     value = M.psi_from_shares(shares, ["__sf_g"])
     return counts.join(value, "__sf_g", "left").select(
         F.col("expected_rows").cast("long"), F.col("actual_rows").cast("long"), "psi")
+
+
+# DuckDB statements stating what the jobs above return, over the input
+# tables registered as views under their names.
+UNION_APP_SOURCES_SQL = """
+SELECT apply_no, collected_at, app_name FROM applist_main
+UNION ALL SELECT apply_no, collected_at, app_name FROM applist_backfill
+UNION ALL SELECT apply_no, collected_at, app_name FROM applist_partner
+"""
+
+LATEST_APP_LIST_SQL = """
+WITH u AS (
+  SELECT apply_no, collected_at, app_name, 'main' AS source, 0 AS r FROM applist_main
+  UNION ALL SELECT apply_no, collected_at, app_name, 'backfill', 1 FROM applist_backfill
+  UNION ALL SELECT apply_no, collected_at, app_name, 'partner', 2 FROM applist_partner)
+SELECT apply_no, collected_at, app_name, source FROM (
+  SELECT *, row_number() OVER (PARTITION BY apply_no
+      ORDER BY collected_at DESC NULLS LAST, r, app_name COLLATE "C" ASC NULLS LAST) AS k FROM u)
+WHERE k = 1
+"""
+
+DUPLICATE_APP_LISTS_SQL = """
+WITH u AS (
+  SELECT 'main' AS source, apply_no, rn, collected_at, app_name FROM applist_main
+  UNION ALL SELECT 'backfill', apply_no, rn, collected_at, app_name FROM applist_backfill
+  UNION ALL SELECT 'partner', apply_no, NULL, collected_at, app_name FROM applist_partner),
+d AS (SELECT source, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM u) GROUP BY ALL),
+k AS (SELECT source, apply_no, count(*) AS n,
+             count(DISTINCT app_name) + max(CASE WHEN app_name IS NULL THEN 1 ELSE 0 END) AS lists
+      FROM u GROUP BY ALL)
+SELECT k.source, sum(n) AS rows, max(d.distinct_rows) AS distinct_rows,
+       sum(n) - max(d.distinct_rows) AS repeated_rows, count(*) AS apply_nos,
+       count(*) FILTER (WHERE lists >= 2) AS multi_list_apply_nos, max(n) AS max_rows_per_apply_no
+FROM k JOIN d USING (source) GROUP BY k.source
+"""

@@ -130,3 +130,54 @@ def valid_count_weight(spark: SparkSession, data_dir: str,
     n = seq.valid_count(config.OUTPUT_COL, max_len)
     return enc.select("apply_no", "collected_at", n.alias("n_valid"),
                       count_weight(n, max_len).alias("weight"))
+
+
+# DuckDB statements stating what the jobs above return, over the input
+# tables registered as views under their names. Times are compared in UTC.
+FILTER_BINARY_LABELS_SQL = """
+SELECT order_id, dpd5_ever, apply_time, product FROM loan_outcome WHERE dpd5_ever IN (0, 1)
+"""
+
+JOIN_LABELS_SQL = """
+SELECT l.order_id, l.dpd5_ever, l.apply_time, l.product, a.rn, a.collected_at, a.app_name
+FROM loan_outcome l JOIN applist_main a ON l.order_id = a.apply_no
+"""
+
+OOT_SPLIT_SQL = """
+SELECT order_id, dpd5_ever, apply_time, product,
+       CASE WHEN apply_time < TIMESTAMPTZ '2026-03-01 00:00:00+00' THEN 'train' ELSE 'oot' END AS split
+FROM loan_outcome WHERE apply_time IS NOT NULL
+"""
+
+TIME_WEIGHT_SQL = """
+SELECT order_id, apply_time, CAST(year(apply_time AT TIME ZONE 'UTC') AS INTEGER) AS year,
+       power(0.5, greatest(2026 - year(apply_time AT TIME ZONE 'UTC'), 0)) AS weight
+FROM loan_outcome
+WHERE dpd5_ever IN (0, 1) AND apply_time < TIMESTAMPTZ '2026-03-01 00:00:00+00'
+"""
+
+CONFLICTING_LABELS_SQL = """
+SELECT order_id, count(*) AS n_rows, list_sort(list_distinct(list(dpd5_ever))) AS labels
+FROM loan_outcome WHERE order_id IS NOT NULL
+GROUP BY order_id HAVING count(DISTINCT dpd5_ever) >= 2
+"""
+
+LABEL_JOIN_COVERAGE_SQL = """
+WITH lab AS (SELECT DISTINCT order_id AS k FROM loan_outcome WHERE order_id IS NOT NULL),
+lst AS (SELECT apply_no AS k FROM applist_main UNION SELECT apply_no FROM applist_backfill
+        UNION SELECT apply_no FROM applist_partner)
+SELECT (SELECT count(*) FROM lab) AS labelled,
+       (SELECT count(*) FROM lab WHERE k IN (SELECT k FROM lst)) AS labelled_listed,
+       (SELECT count(*) FROM lab WHERE k NOT IN (SELECT k FROM lst WHERE k IS NOT NULL)) AS labelled_unlisted,
+       (SELECT count(*) FROM lst WHERE k IS NOT NULL) AS listed,
+       (SELECT count(*) FROM lst WHERE k IS NOT NULL AND k NOT IN (SELECT k FROM lab)) AS listed_unlabelled,
+       (SELECT count(*) FROM loan_outcome WHERE order_id IS NULL) AS null_order_rows
+"""
+
+POSITIVE_RATE_BY_MONTH_PRODUCT_SQL = """
+SELECT CAST(date_trunc('month', apply_time AT TIME ZONE 'UTC') AS DATE) AS month, product,
+       count(*) AS rows, count(*) FILTER (WHERE dpd5_ever = 1) AS positives,
+       count(*) FILTER (WHERE dpd5_ever = 1) / count(*) AS positive_rate
+FROM loan_outcome WHERE dpd5_ever IN (0, 1) AND apply_time IS NOT NULL
+GROUP BY ALL
+"""
