@@ -38,3 +38,29 @@ def write_vocab_mapping(vocab: DataFrame, path: str) -> str:
     (lines.repartition(1).sortWithinPartitions("id").select("value")
      .write.mode("overwrite").option("encoding", "UTF-8").text(path))
     return path
+
+
+def latest_version(spark: SparkSession, base: str, before: int | None = None,
+                   prefix: str = "v=") -> str | None:
+    """The newest completed ``<base>/<prefix><batch id>`` folder, optionally below a batch id."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(base)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    best = None
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith(prefix)):
+            continue
+        try:
+            version = int(name[len(prefix):])
+        except ValueError:
+            continue
+        if before is not None and version >= before:
+            continue
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        if best is None or version > best[0]:
+            best = (version, status.getPath().toString())
+    return best[1] if best else None
