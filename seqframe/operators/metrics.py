@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqframe import config
-from seqframe.operators.ranking import running_totals
+from seqframe.operators.ranking import exact_quantiles, running_totals
 
 
 def score_curve(pairs: DataFrame, group_cols: list[str], score_col: str = "prob",
@@ -85,8 +85,8 @@ def quantile_edges(sample: DataFrame, group_cols: list[str], value_col: str,
     ``q * (n - 1)`` of the sorted sample); the outer edges are infinite.
     """
     fractions = [i / bins for i in range(1, bins)]
-    edges = sample.groupBy(*group_cols).agg(
-        F.percentile(value_col, fractions).alias("__sf_inner"))
+    edges = exact_quantiles(sample, group_cols, value_col, fractions) \
+        .withColumnRenamed("quantiles", "__sf_inner")
     full = F.concat(F.array(F.lit(float("-inf"))), F.col("__sf_inner"),
                     F.array(F.lit(float("inf"))))
     return (edges.select(*group_cols, F.col("__sf_inner").alias("inner_edges"),

@@ -18,10 +18,12 @@ BUCKETS = 64
 
 
 def running_totals(df: DataFrame, group_cols: list[str], order_col: str,
-                   sum_cols: list[str], buckets: int = BUCKETS) -> DataFrame:
+                   sum_cols: list[str], buckets: int = BUCKETS,
+                   keep_bucket: bool = False) -> DataFrame:
     """Add ``cum_<c>``: the sum of ``c`` over rows with ``order_col`` <= this row's.
 
     Rows must be unique per (group, order value), as after a ``groupBy``.
+    With ``keep_bucket`` the bucket number is kept as ``__sf_bucket``.
     """
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = (df.groupBy(*group_cols)
@@ -47,10 +49,60 @@ def running_totals(df: DataFrame, group_cols: list[str], order_col: str,
         F.coalesce(F.sum(f"__sf_tot_{c}").over(before), F.lit(0)).alias(f"__sf_off_{c}")
         for c in sum_cols])
     out = local.join(offsets, [*group_cols, "__sf_bucket"], "left")
-    return out.select(*df.columns, *[
+    extra = ["__sf_bucket"] if keep_bucket else []
+    return out.select(*df.columns, *extra, *[
         (F.col(f"__sf_local_{c}") + F.col(f"__sf_off_{c}")).alias(f"cum_{c}") for c in sum_cols])
 
 
+def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
+                    fractions: list[float]) -> DataFrame:
+    """Exact quantiles per group by linear interpolation between order statistics.
+
+    For a group of n values sorted ``x0 <= ... <= x(n-1)``, quantile q is read
+    at position ``q * (n - 1)``. Values are first reduced to distinct values
+    with counts, ranked with the bucketed running totals, and each needed
+    order statistic is looked up inside its own bucket only, so no task ever
+    holds a whole group. Returns one row per group with ``quantiles``
+    (array<double>, in the order of ``fractions``).
+    """
+    if not group_cols:
+        one = exact_quantiles(df.withColumn("__sf_g", F.lit(0)), ["__sf_g"], value_col, fractions)
+        return one.drop("__sf_g")
+    vals = (df.where(F.col(value_col).isNotNull())
+            .groupBy(*group_cols, F.col(value_col).cast("double").alias("__sf_x"))
+            .agg(F.count(F.lit(1)).alias("__sf_c")))
+    cum = running_totals(vals, group_cols, "__sf_x", ["__sf_c"], keep_bucket=True) \
+        .withColumn("__sf_start", F.col("cum___sf_c") - F.col("__sf_c"))
+    sizes = vals.groupBy(*group_cols).agg(F.sum("__sf_c").alias("__sf_n"))
+    wanted = sizes.select(
+        *group_cols, "__sf_n",
+        F.posexplode(F.array(*[F.lit(float(q)) for q in fractions])).alias("__sf_i", "__sf_q"))
+    wanted = wanted.withColumn("__sf_pos", F.col("__sf_q") * (F.col("__sf_n") - 1)) \
+        .withColumn("__sf_lo", F.floor("__sf_pos").cast("long")) \
+        .withColumn("__sf_hi", F.least(F.col("__sf_lo") + 1, F.col("__sf_n") - 1))
+    ranks = wanted.select(*group_cols, "__sf_i", F.explode(F.array(
+        F.struct(F.lit("lo").alias("which"), F.col("__sf_lo").alias("rank")),
+        F.struct(F.lit("hi").alias("which"), F.col("__sf_hi").alias("rank")))).alias("__sf_r")) \
+        .select(*group_cols, "__sf_i", "__sf_r.which", "__sf_r.rank")
+    spans = cum.groupBy(*group_cols, "__sf_bucket").agg(
+        F.min("__sf_start").alias("__sf_b0"), F.max("cum___sf_c").alias("__sf_b1"))
+    located = ranks.join(spans, group_cols, "inner").where(
+        (F.col("rank") >= F.col("__sf_b0")) & (F.col("rank") < F.col("__sf_b1"))) \
+        .select(*group_cols, "__sf_i", "which", "rank", "__sf_bucket")
+    hits = cum.join(located, [*group_cols, "__sf_bucket"], "inner").where(
+        (F.col("rank") >= F.col("__sf_start")) & (F.col("rank") < F.col("cum___sf_c")))
+    stats = hits.groupBy(*group_cols, "__sf_i").agg(
+        F.max(F.when(F.col("which") == "lo", F.col("__sf_x"))).alias("__sf_xlo"),
+        F.max(F.when(F.col("which") == "hi", F.col("__sf_x"))).alias("__sf_xhi"))
+    edges = stats.join(wanted.select(*group_cols, "__sf_i", "__sf_pos", "__sf_lo"),
+                       [*group_cols, "__sf_i"], "inner")
+    value = F.col("__sf_xlo") + (F.col("__sf_pos") - F.col("__sf_lo")) * (
+        F.col("__sf_xhi") - F.col("__sf_xlo"))
+    return (edges.groupBy(*group_cols)
+            .agg(F.sort_array(F.collect_list(F.struct("__sf_i", value.alias("v")))).alias("__sf_q"))
+            .select(*group_cols, F.transform("__sf_q", lambda e: e["v"]).alias("quantiles")))
+
+
 def exact_split(df: DataFrame, seed: int, ratio: float, label_col: str = "split",
                 first: str = "train", second: str = "valid") -> DataFrame:
     """Label exactly ``floor(n * ratio)`` rows ``first`` and the rest ``second``.

@@ -247,14 +247,16 @@ def sequence_length_psi(spark: SparkSession, data_dir: str,
         .otherwise("actual")
     lengths = df.select(F.lit(0).alias("__sf_g"), sample.alias("sample"),
                         F.size("tokens").cast("double").alias("n"))
-    counts = lengths.groupBy("__sf_g").agg(
+    counts = lengths.agg(
         F.count_if(F.col("sample") == "expected").alias("expected_rows"),
         F.count_if(F.col("sample") == "actual").alias("actual_rows"))
     edges = M.quantile_edges(lengths.where(F.col("sample") == "expected"), ["__sf_g"], "n")
     shares = M.bin_shares(lengths, edges, ["__sf_g"], "n")
-    value = M.psi_from_shares(shares, ["__sf_g"])
-    return counts.join(value, "__sf_g", "left").select(
-        F.col("expected_rows").cast("long"), F.col("actual_rows").cast("long"), "psi")
+    # One group, so the index is a single number: read it and put it beside the counts.
+    value = M.psi_from_shares(shares, ["__sf_g"]).collect()
+    psi = value[0]["psi"] if value else None
+    return counts.select(F.col("expected_rows").cast("long"), F.col("actual_rows").cast("long"),
+                         F.lit(psi).cast("double").alias("psi"))
 
 
 # DuckDB statements stating what the jobs above return, over the input

@@ -78,9 +78,22 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def read_source(spark: SparkSession, path: str, schema: T.StructType | None = None,
                 drop_cols: tuple[str, ...] = ()) -> DataFrame:
-    """Read a Parquet source and drop the listed columns that exist in it."""
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    df = reader.parquet(path)
+    """Read a Parquet source and drop the listed columns that exist in it.
+
+    With a declared ``schema`` the file's own columns (from its footer) must
+    be exactly the declared ones, so a missing or extra column fails here
+    instead of turning into a silent column of nulls; the declared types are
+    then applied to the scan.
+    """
+    if schema is None:
+        df = spark.read.parquet(path)
+    else:
+        found = set(spark.read.parquet(path).columns)
+        declared = set(schema.fieldNames())
+        if found != declared:
+            raise ValueError(f"{path}: columns {sorted(found)} differ from the declared "
+                             f"{sorted(declared)}")
+        df = spark.read.schema(schema).parquet(path)
     present = [c for c in drop_cols if c in df.columns]
     return df.drop(*present) if present else df
 

@@ -8,8 +8,10 @@ from seqframe.session import build_session, ensure_checkpoint_dir
 
 @pytest.fixture(scope="session")
 def spark():
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = build_session("local[4]", app_name="seqframe-tests", shuffle_partitions=8)
-    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    session.conf.set("spark.seqframe.outputDir", scratch + "/out")
+    ensure_checkpoint_dir(session, scratch + "/checkpoint")
     yield session
     session.stop()
 
