@@ -19,8 +19,8 @@ sort key, so results agree with lists prepared by Python tooling:
   sorted order; a JSON null value gives a NULL token. A key repeated inside an
   object keeps its last value. Names are kept exactly after JSON unescaping.
 
-Everything runs as built-in Spark SQL expressions on the variant type, so it
-stays inside the JVM. The ``status`` column records why a row gave no tokens.
+Everything runs as built-in Spark SQL expressions (the JSON reader into
+variant values and higher-order array functions), so it stays in the JVM. The ``status`` column records why a row gave no tokens.
 """
 
 from __future__ import annotations
@@ -82,49 +82,72 @@ def _no_trailing_text(t: str, b: str) -> str:
     )"""
 
 
+# Reader options matching a strict JSON parser: no single quotes, comments,
+# unquoted names or stray escapes.
+_READ_OPTIONS = ("map('allowSingleQuotes', 'false', 'allowComments', 'false', "
+                 "'allowUnquotedFieldNames', 'false', 'allowBackslashEscapingAnyCharacter', 'false', "
+                 "'mode', 'PERMISSIVE')")
+_WS = "' \\t\\n\\r'"
+
+
 def parse_app_lists(df: DataFrame, input_col: str = config.INPUT_COL,
                     tokens_col: str = "tokens", status_col: str | None = "parse_status",
                     sort_key: str = config.SORT_KEY, extract_key: str = config.EXTRACT_KEY,
                     descending: bool = True) -> DataFrame:
     """Add the parsed token list (and optionally the parse status) to ``df``.
 
-    The raw column is kept; callers drop or replace it as they need. Each
-    intermediate is its own projection so that no costly step is evaluated
-    twice for a row.
+    The raw column is kept; callers drop or replace it as they need. The
+    common case - a well-formed array of objects - costs one streaming JSON
+    read into an array of structs of the two keys, typed as variants (values
+    keep their JSON type)
+    and a cheap check that nothing follows the closing bracket. The full
+    variant parse and the bracket walk run only for the rare rows that need
+    them to tell malformed text from a valid non-list. Each intermediate is
+    its own projection so that no costly step is evaluated twice for a row.
     """
     configure(df.sparkSession)
     raw = f"`{input_col}`"
     sk, ek = _lit(sort_key), _lit(extract_key)
-    v, e, t, b, k, f = ("__sf_v", "__sf_e", "__sf_t", "__sf_b", "__sf_k", "__sf_f")
-
-    out = df.withColumn(v, F.expr(f"try_parse_json({raw})"))
-    out = out.withColumns({
-        e: F.expr(f"try_variant_get({v}, '$', 'array<map<string,variant>>')"),
-        t: F.expr(f"CASE WHEN {v} IS NOT NULL THEN {_blank_strings(raw)} END"),
-    })
+    e, tail, k, f = ("__sf_e", "__sf_tail", "__sf_k", "__sf_f")
+
+    fields = [extract_key] if sort_key == extract_key else [extract_key, sort_key]
+    schema = "array<struct<" + ", ".join(
+        "`" + name.replace("`", "``") + "`: variant" for name in fields) + ">>"
+    name_f = "`" + extract_key.replace("`", "``") + "`"
+    key_f = "`" + sort_key.replace("`", "``") + "`"
+    out = df.withColumn(e, F.expr(f"from_json({raw}, {_lit(schema)}, {_READ_OPTIONS})"))
+    # True when the text is one array with nothing after it. A text whose
+    # only ']' is its last non-blank character cannot hold trailing text;
+    # anything else is checked bracket by bracket. (The reader also accepts
+    # a bare object as a one-element array; such text does not end with ']'.)
+    blanked = _blank_strings(raw)
+    brackets = f"regexp_replace({blanked}, {_lit(r'[^\[\]{}]')}, '')"
+    out = out.withColumn(tail, F.expr(f"""
+        CASE WHEN {e} IS NULL THEN NULL
+             WHEN NOT endswith(trim(TRAILING {_WS} FROM {raw}), ']') THEN false
+             WHEN length({raw}) - length(replace({raw}, ']', '')) = 1 THEN true
+             ELSE {_no_trailing_text(blanked, brackets)} END"""))
     # One struct per element: sort-key class (N numeric, S string, B bad),
-    # numeric and string keys, position, whether the name key exists, name.
-    out = out.withColumns({
-        b: F.expr(f"regexp_replace({t}, {_lit(r'[^\[\]{}]')}, '')"),
-        k: F.expr(f"""
+    # the key, position, whether the name key exists, and the name. The
+    # reader keeps the last value of a repeated key, reads a JSON null as a
+    # variant null and a missing key as SQL NULL.
+    out = out.withColumn(k, F.expr(f"""
         transform({e}, (x, i) -> named_struct(
           'cls', CASE
                    WHEN x IS NULL THEN 'B'
-                   WHEN x[{sk}] IS NULL THEN 'N'
-                   WHEN is_variant_null(x[{sk}]) THEN 'B'
-                   ELSE CASE schema_of_variant(x[{sk}])
+                   WHEN x.{key_f} IS NULL THEN 'N'
+                   WHEN is_variant_null(x.{key_f}) THEN 'B'
+                   ELSE CASE schema_of_variant(x.{key_f})
                           WHEN 'STRING' THEN 'S'
                           WHEN 'BOOLEAN' THEN 'N'
                           WHEN 'BIGINT' THEN 'N'
                           WHEN 'DOUBLE' THEN 'N'
-                          ELSE IF(schema_of_variant(x[{sk}]) RLIKE '^(DECIMAL|INT|SMALLINT|TINYINT|FLOAT)',
+                          ELSE IF(schema_of_variant(x.{key_f}) RLIKE '^(DECIMAL|INT|SMALLINT|TINYINT|FLOAT)',
                                   'N', 'B') END
                  END,
-          'key', x[{sk}],
-          'pos', i,
-          'has', map_contains_key(x, {ek}),
-          'name', CAST(x[{ek}] AS STRING)))"""),
-    })
+          'key', x.{key_f}, 'pos', i,
+          'has', x IS NOT NULL AND x.{name_f} IS NOT NULL,
+          'name', CAST(x.{name_f} AS STRING)))"""))
     # Flags over the elements in one pass: any bad key, any string key, any
     # numeric key, any element carrying the name key.
     out = out.withColumn(f, F.expr(f"""
@@ -135,8 +158,11 @@ def parse_app_lists(df: DataFrame, input_col: str = config.INPUT_COL,
       CASE
         WHEN {raw} IS NULL THEN 'null'
         WHEN {raw} = '' THEN 'blank'
-        WHEN {v} IS NULL OR NOT {_no_trailing_text(t, b)} THEN 'malformed'
-        WHEN {e} IS NULL OR exists({e}, x -> x IS NULL) THEN 'not_list'
+        WHEN {e} IS NULL OR NOT {tail} THEN
+          CASE WHEN try_parse_json({raw}) IS NULL
+                    OR NOT {_no_trailing_text(blanked, brackets)} THEN 'malformed'
+               ELSE 'not_list' END
+        WHEN exists({e}, x -> x IS NULL) THEN 'not_list'
         WHEN size({k}) >= 2 AND ({f}.b OR ({f}.s AND {f}.n)) THEN 'unsortable'
         WHEN NOT {f}.h THEN 'empty'
         ELSE 'ok' END"""
@@ -160,7 +186,7 @@ def parse_app_lists(df: DataFrame, input_col: str = config.INPUT_COL,
         out = out.withColumnRenamed("__sf_status", status_col)
     else:
         out = out.drop("__sf_status")
-    return out.drop(v, e, t, b, k, f)
+    return out.drop(e, tail, k, f)
 
 
 def token_count(tokens: str | Column) -> Column:

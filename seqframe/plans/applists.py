@@ -14,7 +14,8 @@ from seqframe import config
 from seqframe.functions.applist_json import UNUSABLE, parse_app_lists as parse_lists
 from seqframe.operators import sequences as seq
 from seqframe.operators.snapshots import latest_per_key, repeat_report
-from seqframe.operators.vocab import build_vocab, encode_tokens, token_counts, top_tokens
+from seqframe.operators.vocab import encode_tokens, token_counts, top_tokens
+from seqframe.plans.preprocess import preprocessed, stored_tokens
 from seqframe.session import output_path, spread
 from seqframe.sources.sinks import write_table
 from seqframe.sources.tables import APP_SOURCES, read_app_sources, read_table, table_path, read_source, SCHEMAS
@@ -80,7 +81,7 @@ def validate_app_lists(spark: SparkSession, data_dir: str, quarantine_path: str
 
 def app_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each app name over all parsed lists of the three sources."""
-    return token_counts(parsed_sources(spark, data_dir))
+    return token_counts(stored_tokens(spark, data_dir))
 
 
 def top_app_tokens(spark: SparkSession, data_dir: str, min_count: int = config.MIN_APP_COUNT,
@@ -92,7 +93,7 @@ def top_app_tokens(spark: SparkSession, data_dir: str, min_count: int = config.M
 def app_vocab(spark: SparkSession, data_dir: str, min_count: int = config.MIN_APP_COUNT,
               max_vocab_size: int = config.MAX_VOCAB_SIZE) -> DataFrame:
     """The vocabulary (token, id, count) over the three sources."""
-    return build_vocab(top_app_tokens(spark, data_dir, min_count, max_vocab_size))
+    return preprocessed(spark, data_dir, min_count, max_vocab_size)[1]
 
 
 def build_app_vocab(spark: SparkSession, data_dir: str, output_dir: str | None = None,
@@ -113,10 +114,8 @@ def encode_app_sequences(spark: SparkSession, data_dir: str,
                          min_count: int = config.MIN_APP_COUNT,
                          max_vocab_size: int = config.MAX_VOCAB_SIZE) -> DataFrame:
     """Every union row with its token list replaced by vocabulary ids."""
-    vocab = app_vocab(spark, data_dir, min_count, max_vocab_size)
-    parsed = parsed_sources(spark, data_dir)
-    return (encode_tokens(parsed, vocab, "tokens", config.OUTPUT_COL)
-            .select("apply_no", "collected_at", config.OUTPUT_COL))
+    encoded, _ = preprocessed(spark, data_dir, min_count, max_vocab_size)
+    return encoded.select("apply_no", "collected_at", config.OUTPUT_COL)
 
 
 def encode_with_saved_vocab(spark: SparkSession, data_dir: str,
@@ -179,7 +178,7 @@ def duplicate_app_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequence_length_profile(spark: SparkSession, data_dir: str,
                             max_len: int = config.MAX_LEN) -> DataFrame:
     """Parsed list lengths per source: nulls, empties, mean, max and truncated lists."""
-    df = parsed_sources(spark, data_dir, with_source=True)
+    df = stored_tokens(spark, data_dir)
     n = seq.list_length("tokens")
     return (df.select("source", n.alias("n"))
             .groupBy("source")
@@ -194,9 +193,8 @@ def sequence_length_profile(spark: SparkSession, data_dir: str,
 
 def vocab_coverage_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of app occurrences outside the vocabulary, per source."""
-    vocab = app_vocab(spark, data_dir)
-    parsed = parsed_sources(spark, data_dir, with_source=True)
-    enc = encode_tokens(parsed, vocab, "tokens", "ids")
+    encoded, _ = preprocessed(spark, data_dir)
+    enc = encoded.withColumnRenamed(config.OUTPUT_COL, "ids")
     return (enc.groupBy("source")
             .agg(F.count(F.lit(1)).cast("long").alias("rows"),
                  F.coalesce(F.sum(F.size(F.coalesce("ids", F.array().cast("array<int>")))),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seqframe import config
 from seqframe.functions.applist_json import parse_app_lists as parse_lists
 from seqframe.operators.approx import approx_auc, heavy_hitters
-from seqframe.plans.applists import parsed_sources
+from seqframe.plans.preprocess import stored_tokens
 from seqframe.plans.evaluation import MODEL, _score_samples, oot_pairs
 from seqframe.session import spread
 from seqframe.sources.tables import read_table
@@ -17,7 +17,7 @@ from seqframe.sources.tables import read_table
 def approx_top_app_tokens(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
     """About the ``top`` most frequent app names, each count within 0.00025 of all
     occurrences, from mergeable per-partition summaries."""
-    tokens = parsed_sources(spark, data_dir).select(F.explode_outer("tokens").alias("token")) \
+    tokens = stored_tokens(spark, data_dir).select(F.explode_outer("tokens").alias("token")) \
         .where(F.col("token").isNotNull())
     return heavy_hitters(tokens, "token", top)
 

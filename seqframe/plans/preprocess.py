@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from seqframe import BUILD_ID, config
 from seqframe.functions.applist_json import parse_app_lists
 from seqframe.operators.vocab import build_vocab, encode_tokens, token_counts, top_tokens
-from seqframe.session import build_session, output_path
+from seqframe.session import build_session, input_fingerprint, output_path
 from seqframe.sources.sinks import table_exists, write_table, write_vocab_mapping
-from seqframe.sources.tables import read_app_sources
+from seqframe.sources.tables import APP_SOURCES, read_app_sources, table_path
 
 
 def param_key(**params) -> str:
@@ -49,7 +49,7 @@ def run_preprocess(spark: SparkSession, data_dir: str, output_dir: str,
     if reuse and table_exists(spark, paths["encoded"]) and table_exists(spark, paths["vocab"]):
         return paths
     union = read_app_sources(spark, data_dir, with_source=True, extra_paths=extra_paths)
-    parsed = parse_app_lists(union, status_col=None).drop("app_name") \
+    parsed = parse_app_lists(union, status_col="parse_status").drop("app_name") \
         .withColumnRenamed("tokens", "app_name")
     write_table(parsed, paths["tokens"])
     tokens = spark.read.parquet(paths["tokens"])
@@ -65,13 +65,35 @@ def run_preprocess(spark: SparkSession, data_dir: str, output_dir: str,
 def preprocessed(spark: SparkSession, data_dir: str, min_count: int = config.MIN_APP_COUNT,
                  max_vocab_size: int = config.MAX_VOCAB_SIZE,
                  reuse: bool = True) -> tuple[DataFrame, DataFrame]:
-    """The encoded table (with ``source``) and the vocabulary, built once per parameter set."""
-    key = param_key(data_dir=data_dir, min_count=min_count, max_vocab_size=max_vocab_size)
-    out = output_path(spark, "preprocess_app_lists", key)
-    paths = run_preprocess(spark, data_dir, out, min_count, max_vocab_size, reuse=reuse)
+    """The encoded table and the vocabulary, built once per parameter set and input.
+
+    The encoded table keeps ``source`` and ``parse_status`` beside the token
+    list (``app_name``) and the ids. Outputs are keyed by the parameters, the
+    code version and the size and age of the input files, so a repeated call
+    reads the written tables instead of parsing the raw lists again.
+    """
+    paths = _store(spark, data_dir, min_count, max_vocab_size)
+    if not reuse or not (table_exists(spark, paths["encoded"]) and table_exists(spark, paths["vocab"])):
+        run_preprocess(spark, data_dir, paths["root"], min_count, max_vocab_size)
     return spark.read.parquet(paths["encoded"]), spark.read.parquet(paths["vocab"])
 
 
+def stored_tokens(spark: SparkSession, data_dir: str, min_count: int = config.MIN_APP_COUNT,
+                  max_vocab_size: int = config.MAX_VOCAB_SIZE) -> DataFrame:
+    """The parsed token lists of all sources as written by the preprocessing job."""
+    encoded, _ = preprocessed(spark, data_dir, min_count, max_vocab_size)
+    return encoded.select("apply_no", "collected_at", "source", "parse_status",
+                          F.col("app_name").alias("tokens"))
+
+
+def _store(spark: SparkSession, data_dir: str, min_count: int, max_vocab_size: int) -> dict:
+    sources = [table_path(data_dir, name) for _, name in APP_SOURCES]
+    key = param_key(data_dir=data_dir, min_count=min_count, max_vocab_size=max_vocab_size,
+                    inputs=input_fingerprint(spark, sources))
+    root = output_path(spark, "preprocess_app_lists", key)
+    return {"root": root, "encoded": root + "/encoded", "vocab": root + "/vocab"}
+
+
 def preprocess_app_lists(spark: SparkSession, data_dir: str,
                          min_count: int = config.MIN_APP_COUNT,
                          max_vocab_size: int = config.MAX_VOCAB_SIZE) -> DataFrame:

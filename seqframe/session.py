@@ -115,3 +115,28 @@ def spread(df):
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> list[tuple[str, int, int]]:
+    """(path, bytes, newest modification time) of each input, from the file system.
+
+    Keys of reusable outputs include it, so changed inputs are never served
+    tables built from their older contents.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for path in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(conf)
+        if not fs.exists(hpath):
+            out.append((path, -1, -1))
+            continue
+        size, newest = 0, 0
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            status = files.next()
+            size += status.getLen()
+            newest = max(newest, status.getModificationTime())
+        out.append((path, int(size), int(newest)))
+    return out
