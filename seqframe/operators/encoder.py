@@ -7,7 +7,7 @@ inference ships it once to every task and evaluates whole Arrow batches
 with NumPy (no shuffle):
 
 * ``embed``: the sequence vector is the mean of the embeddings of the
-  framed, unmasked positions (the output read at the CLS position of a
+  framed app positions (known apps and the unknown-app id) (the output read at the CLS position of a
   pooled encoder);
 * ``masked_predictions``: for each masked position, scores over the
   vocabulary are the dot products of the row's context vector with every
@@ -32,9 +32,16 @@ from seqframe import config
 def fit_embeddings(sequences: DataFrame, ids_col: str, vector_size: int = 32, window: int = 5,
                    max_iter: int = 1, seed: int = config.SEED, min_count: int = 1,
                    partitions: int = 1) -> DataFrame:
-    """Train id embeddings; returns (id int, vector array<float>)."""
+    """Train id embeddings; returns (id int, vector array<float>).
+
+    App ids and the unknown-app id are words; padding and framing ids are
+    not. Without any word the table is empty (every vector stays zero).
+    """
     words = sequences.select(F.transform(
-        F.filter(ids_col, lambda x: x >= config.FIRST_APP_ID), lambda x: x.cast("string")).alias("w"))
+        F.filter(ids_col, lambda x: (x == config.UNK_ID) | (x >= config.FIRST_APP_ID)),
+        lambda x: x.cast("string")).alias("w"))
+    if words.where(F.size("w") > 0).limit(1).count() == 0:
+        return sequences.sparkSession.createDataFrame([], "id int, vector array<float>")
     model = Word2Vec(vectorSize=vector_size, windowSize=window, maxIter=max_iter, seed=seed,
                      minCount=min_count, inputCol="w", numPartitions=partitions).fit(words)
     return model.getVectors().select(
@@ -61,6 +68,10 @@ def _list_matrix(arr: pa.Array, width: int) -> np.ndarray:
     return flat.reshape(len(arr), width)
 
 
+def _is_word(ids: np.ndarray) -> np.ndarray:
+    return (ids == config.UNK_ID) | (ids >= config.FIRST_APP_ID)
+
+
 def _context(ids: np.ndarray, keep: np.ndarray, emb: np.ndarray) -> np.ndarray:
     vecs = emb[ids] * keep[..., None]
     n = np.maximum(keep.sum(axis=1, keepdims=True), 1)
@@ -79,7 +90,7 @@ def embed(df: DataFrame, emb_bc, key_cols: list[str], max_len: int = config.MAX_
                 continue
             ids = _list_matrix(batch.column(ids_col), max_len).astype(np.int64)
             mask = _list_matrix(batch.column(mask_col), max_len)
-            keep = (mask == 1) & (ids >= config.FIRST_APP_ID) & (ids < emb.shape[0])
+            keep = (mask == 1) & _is_word(ids) & (ids < emb.shape[0])
             ctx = _context(np.clip(ids, 0, emb.shape[0] - 1), keep, emb).astype(np.float32)
             cols = {c: batch.column(c) for c in key_cols}
             cols["embedding"] = pa.array(list(ctx), type=pa.list_(pa.float32()))
@@ -110,7 +121,7 @@ def masked_predictions(df: DataFrame, emb_bc, key_cols: list[str],
             mask = _list_matrix(batch.column("attention_mask"), max_len)
             labels = _list_matrix(batch.column("labels"), max_len).astype(np.int64)
             selected = labels != config.IGNORE_LABEL
-            keep = (mask == 1) & ~selected & (ids >= config.FIRST_APP_ID) & (ids < v)
+            keep = (mask == 1) & ~selected & _is_word(ids) & (ids < v)
             ctx = _context(np.clip(ids, 0, v - 1), keep, emb)
             rows, pos = np.nonzero(selected)
             if len(rows) == 0:
