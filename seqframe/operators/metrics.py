@@ -21,8 +21,11 @@ def score_curve(pairs: DataFrame, group_cols: list[str], score_col: str = "prob"
     """Per group and distinct score: positives, negatives and their running counts
     (scores at or below), plus the group totals P and N."""
     if not group_cols:
-        curve = score_curve(pairs.withColumn("__sf_g", F.lit(0)), ["__sf_g"], score_col, label_col)
-        return curve.drop("__sf_g")
+        # A data-derived constant key (scores are non-null here), so joins
+        # stay hash joins instead of key-less joins.
+        keyed = pairs.where(F.col(score_col).isNotNull()).withColumn(
+            "__sf_g", F.col(score_col).isNotNull())
+        return score_curve(keyed, ["__sf_g"], score_col, label_col).drop("__sf_g")
     per_score = (pairs.groupBy(*group_cols, score_col)
                  .agg(F.sum(F.when(F.col(label_col) == 1, 1).otherwise(0)).cast("long").alias("pos"),
                       F.sum(F.when(F.col(label_col) == 1, 0).otherwise(1)).cast("long").alias("neg")))

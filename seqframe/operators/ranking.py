@@ -14,20 +14,39 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKETS = 64
+MIN_BUCKETS = 64
+MAX_BUCKETS = 10_000
+ROWS_PER_BUCKET = 1_000_000
+# Up to this many distinct (group, value) pairs, quantiles use ``percentile``.
+SMALL_DISTINCT = 1_000_000
+
+
+def bucket_count(rows: int) -> int:
+    """Buckets for ``rows`` rows: about a million rows per window task."""
+    return int(min(MAX_BUCKETS, max(MIN_BUCKETS, math.ceil(rows / ROWS_PER_BUCKET))))
 
 
 def running_totals(df: DataFrame, group_cols: list[str], order_col: str,
-                   sum_cols: list[str], buckets: int = BUCKETS,
-                   keep_bucket: bool = False) -> DataFrame:
+                   sum_cols: list[str], buckets: int | None = None,
+                   keep_bucket: bool = False, bucket_col: str | None = None) -> DataFrame:
     """Add ``cum_<c>``: the sum of ``c`` over rows with ``order_col`` <= this row's.
 
     Rows must be unique per (group, order value), as after a ``groupBy``.
-    With ``keep_bucket`` the bucket number is kept as ``__sf_bucket``.
+    ``bucket_col`` may name an existing order-preserving bucket column (for
+    uniformly spread keys such as hashes); otherwise buckets come from
+    approximate quantiles, their number from the row count (about a million
+    rows per window task). With ``keep_bucket`` the bucket number is kept as
+    ``__sf_bucket``.
     """
+    if bucket_col is not None:
+        return _bucketed_totals(df.withColumn("__sf_bucket", F.col(bucket_col)), df.columns,
+                                group_cols, order_col, sum_cols, keep_bucket)
+    if buckets is None:
+        buckets = bucket_count(df.count())
     fractions = [i / buckets for i in range(1, buckets)]
+    accuracy = max(10000, 10 * buckets)
     bounds = (df.groupBy(*group_cols)
-              .agg(F.percentile_approx(order_col, fractions, 10000).alias("__sf_bounds")))
+              .agg(F.percentile_approx(order_col, fractions, accuracy).alias("__sf_bounds")))
     if group_cols:
         keyed = df.join(bounds, group_cols, "left")
     else:
@@ -38,6 +57,11 @@ def running_totals(df: DataFrame, group_cols: list[str], order_col: str,
     keyed = keyed.withColumn(
         "__sf_bucket",
         F.size(F.filter("__sf_bounds", lambda b: b < F.col(order_col)))).drop("__sf_bounds")
+    return _bucketed_totals(keyed, df.columns, group_cols, order_col, sum_cols, keep_bucket)
+
+
+def _bucketed_totals(keyed: DataFrame, columns: list[str], group_cols: list[str], order_col: str,
+                     sum_cols: list[str], keep_bucket: bool) -> DataFrame:
     within = Window.partitionBy(*group_cols, "__sf_bucket").orderBy(order_col) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = keyed.select("*", *[F.sum(c).over(within).alias(f"__sf_local_{c}") for c in sum_cols])
@@ -49,8 +73,8 @@ def running_totals(df: DataFrame, group_cols: list[str], order_col: str,
         F.coalesce(F.sum(f"__sf_tot_{c}").over(before), F.lit(0)).alias(f"__sf_off_{c}")
         for c in sum_cols])
     out = local.join(offsets, [*group_cols, "__sf_bucket"], "left")
-    extra = ["__sf_bucket"] if keep_bucket else []
-    return out.select(*df.columns, *extra, *[
+    extra = ["__sf_bucket"] if keep_bucket and "__sf_bucket" not in columns else []
+    return out.select(*columns, *extra, *[
         (F.col(f"__sf_local_{c}") + F.col(f"__sf_off_{c}")).alias(f"cum_{c}") for c in sum_cols])
 
 
@@ -66,11 +90,21 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
     (array<double>, in the order of ``fractions``).
     """
     if not group_cols:
-        one = exact_quantiles(df.withColumn("__sf_g", F.lit(0)), ["__sf_g"], value_col, fractions)
-        return one.drop("__sf_g")
+        # A data-derived constant key (all rows are non-null here), so the
+        # joins below stay hash joins instead of key-less joins.
+        keyed = df.where(F.col(value_col).isNotNull()).withColumn(
+            "__sf_g", F.col(value_col).isNotNull())
+        return exact_quantiles(keyed, ["__sf_g"], value_col, fractions).drop("__sf_g")
     vals = (df.where(F.col(value_col).isNotNull())
             .groupBy(*group_cols, F.col(value_col).cast("double").alias("__sf_x"))
             .agg(F.count(F.lit(1)).alias("__sf_c")))
+    distinct = vals.count()
+    if distinct <= SMALL_DISTINCT:
+        # Few distinct values in all: Spark's exact ``percentile`` (one
+        # value-to-count buffer per group, here of bounded size) is cheaper.
+        return vals.groupBy(*group_cols).agg(
+            F.percentile("__sf_x", [float(q) for q in fractions], F.col("__sf_c"))
+            .alias("quantiles"))
     cum = running_totals(vals, group_cols, "__sf_x", ["__sf_c"], keep_bucket=True) \
         .withColumn("__sf_start", F.col("cum___sf_c") - F.col("__sf_c"))
     sizes = vals.groupBy(*group_cols).agg(F.sum("__sf_c").alias("__sf_n"))
@@ -125,7 +159,11 @@ def exact_split(df: DataFrame, seed: int, ratio: float, label_col: str = "split"
         side = first if cut >= n else second
         return keyed.drop("__sf_key").withColumn(label_col, F.lit(side))
     counts = keyed.groupBy("__sf_key").agg(F.count(F.lit(1)).alias("n"))
-    cum = running_totals(counts, [], "__sf_key", ["n"])
+    # The hash spreads keys uniformly, so its top bits are order-preserving
+    # buckets of about a million keys each.
+    bits = max(6, min(24, math.ceil(math.log2(max(n, 1) / ROWS_PER_BUCKET)) if n > 1 else 6))
+    counts = counts.withColumn("__sf_hb", F.shiftright("__sf_key", 64 - bits))
+    cum = running_totals(counts, [], "__sf_key", ["n"], bucket_col="__sf_hb")
     pivot = (cum.where((F.col("cum_n") >= cut) & (F.col("cum_n") - F.col("n") < cut))
              .select("__sf_key", (F.lit(cut) - (F.col("cum_n") - F.col("n"))).alias("take"), "n")
              .collect())[0]

@@ -56,27 +56,25 @@ def validated_app_lists(spark: SparkSession, data_dir: str) -> DataFrame:
                      seq.list_length("tokens").alias("n_tokens"), "app_name")
 
 
-def validate_app_lists(spark: SparkSession, data_dir: str, quarantine_path: str | None = None,
-                       report: bool = True) -> DataFrame:
+def validate_app_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Classify each raw list; unusable ones go to a quarantine table with their text.
 
-    Statuses: null, blank, malformed, not_list, unsortable, empty, ok. The
-    quarantine table holds the malformed, not_list and unsortable rows with
-    their raw ``app_name``; a per-source/status count table is written next to
-    it. Returns the classification of every row.
+    Statuses: null, blank, malformed, not_list, unsortable, empty, ok. One
+    parse pass writes every row's status, partitioned by status, keeping the
+    raw text only on unusable rows; the quarantine table (malformed, not_list
+    and unsortable rows with their raw ``app_name``) and the per-source and
+    status counts are then read from the matching partitions alone.
     """
-    checked = validated_app_lists(spark, data_dir).persist()
-    if quarantine_path is None:
-        quarantine_path = output_path(spark, "validate_app_lists")
-    write_table(checked.where(F.col("status").isin(*UNUSABLE)), quarantine_path + "/quarantine")
-    if report:
-        write_table(checked.groupBy("source", "status").agg(F.count(F.lit(1)).alias("rows")),
-                    quarantine_path + "/status_counts")
-    checked.unpersist()
-    out = read_app_sources(spark, data_dir, with_source=True)
-    out = parse_lists(out, status_col="status")
-    return out.select("source", "apply_no", "collected_at", "status",
-                      seq.list_length("tokens").alias("n_tokens"))
+    if output_dir is None:
+        output_dir = output_path(spark, "validate_app_lists")
+    checked = validated_app_lists(spark, data_dir).withColumn(
+        "app_name", F.when(F.col("status").isin(*UNUSABLE), F.col("app_name")))
+    write_table(checked, output_dir + "/checked", partition_by=["status"])
+    written = spark.read.parquet(output_dir + "/checked")
+    write_table(written.where(F.col("status").isin(*UNUSABLE)), output_dir + "/quarantine")
+    write_table(written.groupBy("source", "status").agg(F.count(F.lit(1)).alias("rows")).coalesce(1),
+                output_dir + "/status_counts")
+    return written.select("source", "apply_no", "collected_at", "status", "n_tokens")
 
 
 def app_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,13 +235,15 @@ def scoring_inputs(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def sequence_length_psi(spark: SparkSession, data_dir: str,
                         cutoff: str = config.OOT_CUTOFF) -> DataFrame:
-    """PSI of parsed list length, before the cutoff (expected) against after it."""
+    """PSI of parsed main-table list length, before the cutoff (expected) against after it."""
     from seqframe.operators import metrics as M
-    main = spread(read_table(spark, data_dir, "applist_main")).where(F.col("app_name").isNotNull())
-    df = parse_lists(main, status_col=None)
+    df = stored_tokens(spark, data_dir).where(
+        (F.col("source") == "main") & F.col("tokens").isNotNull())
     sample = F.when(F.col("collected_at") < F.to_timestamp(F.lit(cutoff)), "expected") \
         .otherwise("actual")
-    lengths = df.select(F.lit(0).alias("__sf_g"), sample.alias("sample"),
+    # One population: the key is a data-derived constant (lists are
+    # non-null here), so joins on it stay hash joins.
+    lengths = df.select(F.col("tokens").isNotNull().alias("__sf_g"), sample.alias("sample"),
                         F.size("tokens").cast("double").alias("n"))
     counts = lengths.agg(
         F.count_if(F.col("sample") == "expected").alias("expected_rows"),

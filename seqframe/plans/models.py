@@ -113,11 +113,9 @@ def _head_dir(spark: SparkSession, data_dir: str) -> str:
 
 def _embedded_examples(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
     ex = build_cls_examples(spark, data_dir).where(F.col("split") == split)
-    ex = ex.withColumn("__sf_row", F.monotonically_increasing_id())
-    vecs = enc.embed(ex, _encoder(spark, data_dir), ["__sf_row", "order_id"])
-    return ex.drop("input_ids", "attention_mask").join(
-        vecs.drop("order_id"), "__sf_row").drop("__sf_row") \
-        .withColumn("features", array_to_vector("embedding"))
+    keys = ["order_id", "apply_time", "split", "label", "weight"]
+    vecs = enc.embed(ex, _encoder(spark, data_dir), keys)
+    return vecs.withColumn("features", array_to_vector("embedding"))
 
 
 def fit_classifier_head(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,11 +157,12 @@ def score_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_oot_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the OOT examples with encoder and head, save the scores, report AUC and KS."""
     oot = _embedded_examples(spark, data_dir, "oot")
-    scored = _positive_prob(_head(spark, data_dir).transform(oot)).select("order_id", "prob", "label")
+    scored = _positive_prob(_head(spark, data_dir).transform(oot)).select(
+        "order_id", "split", "prob", "label")
     path = output_path(spark, "evaluate_oot_model", param_key(data_dir=data_dir)) + "/scores"
     write_table(scored, path)
-    saved = spark.read.parquet(path).withColumn("__sf_g", F.lit("oot"))
-    return M.auc_ks(saved, ["__sf_g"]).select("pairs", "positives", "auc", "ks")
+    saved = spark.read.parquet(path)
+    return M.auc_ks(saved, ["split"]).select("split", "pairs", "positives", "auc", "ks")
 
 
 def train_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

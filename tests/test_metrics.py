@@ -73,3 +73,22 @@ def test_heavy_hitters_bound(spark):
     exact = Counter(values)
     for t, c in got.items():
         assert 0 <= exact[t] - c <= len(values) / 201
+
+
+@pytest.mark.parametrize("small", [True, False])
+def test_exact_quantiles_match_numpy(spark, monkeypatch, small):
+    import random
+
+    import numpy as np
+
+    from seqframe.operators import ranking
+    if not small:
+        monkeypatch.setattr(ranking, "SMALL_DISTINCT", -1)
+    rnd = random.Random(3)
+    values = [(g, float(rnd.randint(0, 50))) for g in range(3) for _ in range(rnd.randint(1, 200))]
+    df = spark.createDataFrame(values, "g int, v double")
+    fractions = [0.1, 0.25, 0.5, 0.9]
+    got = {r.g: r.quantiles for r in ranking.exact_quantiles(df, ["g"], "v", fractions).collect()}
+    for g, qs in got.items():
+        want = np.percentile([v for gg, v in values if gg == g], [q * 100 for q in fractions])
+        assert np.allclose(qs, want)
