@@ -128,7 +128,7 @@ def fit_classifier_head(spark: SparkSession, data_dir: str) -> DataFrame:
     if not table_exists(spark, path + "/coefficients"):
         train = _embedded_examples(spark, data_dir, "train")
         lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
-                                regParam=0.01, maxIter=100)
+                                regParam=0.01, maxIter=50)
         model = lr.fit(train)
         model.write().overwrite().save(path + "/model")
         coef = model.coefficients.toArray().tolist()
@@ -184,7 +184,7 @@ def train_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         CountVectorizer(inputCol="apps", outputCol="app_set", binary=True, minDF=1.0),
         VectorAssembler(inputCols=["app_set", "n_framed", "n_unknown"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
-                           regParam=0.05, elasticNetParam=0.0, maxIter=100)])
+                           regParam=0.05, elasticNetParam=0.0, maxIter=50)])
     train = ex.where(F.col("split") == "train")
     model = pipeline.fit(train)
     path = output_path(spark, "train_risk_classifier", param_key(data_dir=data_dir))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seqframe.session import spread
+from seqframe.session import configure, spread
 
 APP_LIST_SCHEMA = T.StructType([
     T.StructField("apply_no", T.LongType()),
@@ -69,7 +69,8 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema."""
+    """Read one input table with its declared schema (and the required session settings)."""
+    configure(spark)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
@@ -120,6 +121,7 @@ def read_app_sources(spark: SparkSession, base_dir: str, with_source: bool = Fal
     read as they are. With ``with_source`` a ``source`` column tells the
     table each row came from.
     """
+    configure(spark)
     frames = []
     for source, name in APP_SOURCES:
         df = read_source(spark, table_path(base_dir, name), SCHEMAS[name], ("rn",))

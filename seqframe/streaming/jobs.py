@@ -27,16 +27,21 @@ from seqframe.sources.tables import APP_SOURCES, SCHEMAS, read_table, table_path
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str,
-                max_files_per_trigger: int = 1) -> DataFrame:
+                max_files_per_trigger: int = 1, spread: bool = False) -> DataFrame:
     """A table as a file stream with its declared schema.
 
     New files of the table arriving in ``data_dir`` (named ``<name>.parquet``
-    or ``<name>-<part>.parquet``) are picked up in arrival order.
+    or ``<name>-<part>.parquet``) are picked up in arrival order. With
+    ``spread`` each micro-batch is dealt round-robin over all task slots:
+    per-row JSON parsing costs far more than moving the rows, and a batch of
+    a few large files would otherwise run on a few cores.
     """
-    return (spark.readStream.schema(SCHEMAS[name])
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("pathGlobFilter", f"{name}{{.parquet,-*.parquet}}")
-            .parquet(data_dir))
+    configure(spark)
+    df = (spark.readStream.schema(SCHEMAS[name])
+          .option("maxFilesPerTrigger", max_files_per_trigger)
+          .option("pathGlobFilter", f"{name}{{.parquet,-*.parquet}}")
+          .parquet(data_dir))
+    return df.repartition(spark.sparkContext.defaultParallelism) if spread else df
 
 
 def _run(writer, available_now: bool = True, timeout: float | None = None):
@@ -60,7 +65,7 @@ def stream_encode_app_lists(spark: SparkSession, data_dir: str,
     configure(spark)
     table, ckpt = _paths(spark, "stream_encode_app_lists", data_dir)
     vocab = read_table(spark, data_dir, vocab_table)
-    parsed = parse_app_lists(read_stream(spark, data_dir, "applist_main"), status_col=None)
+    parsed = parse_app_lists(read_stream(spark, data_dir, "applist_main", spread=True), status_col=None)
     encoded = encode_tokens(parsed, vocab, "tokens", config.OUTPUT_COL).select(
         "apply_no", "collected_at", config.OUTPUT_COL)
     _run(encoded.writeStream.format("parquet").option("checkpointLocation", ckpt)
@@ -82,7 +87,7 @@ def stream_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     configure(spark)
     table, ckpt = _paths(spark, "stream_token_counts", data_dir)
-    parsed = parse_app_lists(read_stream(spark, data_dir, "applist_main"), status_col=None)
+    parsed = parse_app_lists(read_stream(spark, data_dir, "applist_main", spread=True), status_col=None)
     counts = (parsed.select(F.explode_outer("tokens").alias("token"))
               .where(F.col("token").isNotNull())
               .groupBy("token").agg(F.count(F.lit(1)).alias("count")))
@@ -158,7 +163,7 @@ def stream_validate_app_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     base = output_path(spark, "stream_validate_app_lists", param_key(data_dir=data_dir))
     ckpt = base + "/checkpoint"
-    checked = parse_app_lists(read_stream(spark, data_dir, "applist_main"), status_col="status")
+    checked = parse_app_lists(read_stream(spark, data_dir, "applist_main", spread=True), status_col="status")
     rows = checked.select(F.lit("main").alias("source"), "apply_no", "collected_at", "status",
                           list_length("tokens").alias("n_tokens"), "app_name")
 
