@@ -64,21 +64,35 @@ def mask_tokens(df: DataFrame, vocab_size: int, seed: int = config.SEED,
             .drop("__sf_key", "__sf_n", "__sf_m"))
 
 
+def framed_length(mask_col: str = "attention_mask"):
+    """Framed positions of a right-padded mask: the index of its first 0, or its size."""
+    first_pad = F.array_position(F.col(mask_col), 0)
+    return F.when(first_pad > 0, first_pad - 1).otherwise(F.size(mask_col))
+
+
 def mask_rates(df: DataFrame, group_cols: list[str], ids_col: str = "input_ids",
                mask_col: str = "attention_mask", labels_col: str = "labels") -> DataFrame:
-    """Examples, selectable, selected, masked, replaced and kept positions per group."""
-    pairs = F.arrays_zip(F.col(ids_col).alias("inp"), F.col(labels_col).alias("lab"))
-    sel = F.filter(pairs, lambda p: p["lab"] != config.IGNORE_LABEL)
-    n = F.size(F.filter(mask_col, lambda m: m == 1))
-    per_row = df.select(
-        *group_cols,
-        F.greatest(n - 2, F.lit(0)).alias("selectable"),
-        F.size(sel).alias("selected"),
-        F.size(F.filter(sel, lambda p: p["inp"] == config.MASK_ID)).alias("masked"),
-        F.size(F.filter(sel, lambda p: (p["inp"] != config.MASK_ID) & (p["inp"] != p["lab"])))
-        .alias("replaced"),
-        F.size(F.filter(sel, lambda p: (p["inp"] != config.MASK_ID) & (p["inp"] == p["lab"])))
-        .alias("kept"))
-    return per_row.groupBy(*group_cols).agg(
+    """Examples, selectable, selected, masked, replaced and kept positions per group.
+
+    Selected positions are counted from an exploded (position, input, label)
+    view with a plain filter and aggregation, which Spark compiles to code;
+    per-row counts come from the mask's first padding index.
+    """
+    rows = df.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("examples"),
-        *[F.sum(c).cast("long").alias(c) for c in ("selectable", "selected", "masked", "replaced", "kept")])
+        F.sum(F.greatest(framed_length(mask_col) - 2, F.lit(0))).cast("long").alias("selectable"))
+    pos = (df.select(*group_cols, F.explode(F.arrays_zip(
+                F.col(ids_col).alias("inp"), F.col(labels_col).alias("lab"))).alias("z"))
+           .where(F.col("z.lab") != config.IGNORE_LABEL))
+    inp, lab = F.col("z.inp"), F.col("z.lab")
+    sel = pos.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("selected"),
+        F.count_if(inp == config.MASK_ID).alias("masked"),
+        F.count_if((inp != config.MASK_ID) & (inp != lab)).alias("replaced"),
+        F.count_if((inp != config.MASK_ID) & (inp == lab)).alias("kept"))
+    if not group_cols:
+        raise ValueError("mask_rates needs at least one grouping column")
+    out = rows.join(sel, group_cols, "left")
+    return out.select(*group_cols, "examples", "selectable",
+                      *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                        for c in ("selected", "masked", "replaced", "kept")])

@@ -160,3 +160,13 @@ def score_bands(pairs: DataFrame, group_cols: list[str], score_col: str = "prob"
             .select(*group_cols, "bin", "pairs", "positives",
                     (F.col("positives") / F.col("pairs")).alias("positive_rate"),
                     "min_prob", "max_prob"))
+
+
+def weighted_log_loss(df: DataFrame, group_cols: list[str], loss_col: str = "loss",
+                      weight_col: str | None = None) -> DataFrame:
+    """Mean loss per group: plain, or ``sum(w * loss) / max(sum(w), 1e-8)`` with weights."""
+    if weight_col is None:
+        value = F.avg(loss_col)
+    else:
+        value = F.sum(F.col(weight_col) * F.col(loss_col)) / F.greatest(F.sum(weight_col), F.lit(1e-8))
+    return df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("rows"), value.alias("log_loss"))

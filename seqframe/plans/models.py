@@ -11,6 +11,8 @@ All fitted artefacts are written below the job's output folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
@@ -57,20 +59,25 @@ def pretrain_mlm_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
     _, vocab = preprocessed(spark, data_dir)
     vocab_size = vocab.count()
     train = examples.where((F.col("split") == "train") & (F.col("epoch") == 1)) \
-        .select(_restored_ids().alias("ids"))
+        .select(_restored_ids().alias("ids")).persist()
     valid = examples.where(F.col("split") == "valid")
-    results = []
-    for passes in CANDIDATE_PASSES:
-        table = enc.fit_embeddings(train, "ids", VECTOR_SIZE, max_iter=passes,
-                                   partitions=max(1, spark.sparkContext.defaultParallelism // 2))
+    parts = max(1, spark.sparkContext.defaultParallelism // len(CANDIDATE_PASSES))
+
+    def candidate(passes: int):
+        # Candidates are independent Spark jobs; they run side by side.
+        table = enc.fit_embeddings(train, "ids", VECTOR_SIZE, max_iter=passes, partitions=parts)
         path = f"{out}/candidate_{passes}"
         write_table(table.coalesce(1), path)
         emb_bc = spark.sparkContext.broadcast(
             enc.embedding_matrix(spark.read.parquet(path), vocab_size, VECTOR_SIZE))
         preds = enc.masked_predictions(valid, emb_bc, ["apply_no", "collected_at"])
         row = preds.agg(F.avg("loss").alias("loss"), F.count(F.lit(1)).alias("n")).collect()[0]
-        results.append((passes, row["loss"], row["n"], path))
+        return passes, row["loss"], row["n"], path
+
+    with ThreadPoolExecutor(max_workers=len(CANDIDATE_PASSES)) as pool:
+        results = list(pool.map(candidate, CANDIDATE_PASSES))
     best = min(results, key=lambda r: (float("inf") if r[1] is None else r[1], r[0]))
+    train.unpersist()
     write_table(spark.read.parquet(best[3]).coalesce(1), out + "/best")
     report = spark.createDataFrame(
         [(p, loss, n, p == best[0]) for p, loss, n, _ in results],
@@ -155,14 +162,19 @@ def score_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_oot_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the OOT examples with encoder and head, save the scores, report AUC and KS."""
+    """Score the OOT examples with encoder and head, save the scores, report AUC, KS
+    and log loss."""
     oot = _embedded_examples(spark, data_dir, "oot")
     scored = _positive_prob(_head(spark, data_dir).transform(oot)).select(
         "order_id", "split", "prob", "label")
     path = output_path(spark, "evaluate_oot_model", param_key(data_dir=data_dir)) + "/scores"
     write_table(scored, path)
     saved = spark.read.parquet(path)
-    return M.auc_ks(saved, ["split"]).select("split", "pairs", "positives", "auc", "ks")
+    p = F.least(F.greatest(F.col("prob"), F.lit(1e-12)), F.lit(1 - 1e-12))
+    losses = saved.withColumn("loss", -F.when(F.col("label") == 1, F.log(p)).otherwise(F.log(1 - p)))
+    loss = M.weighted_log_loss(losses, ["split"]).select("split", "log_loss")
+    return M.auc_ks(saved, ["split"]).join(loss, "split").select(
+        "split", "pairs", "positives", "auc", "ks", "log_loss")
 
 
 def train_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

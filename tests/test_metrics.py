@@ -92,3 +92,15 @@ def test_exact_quantiles_match_numpy(spark, monkeypatch, small):
     for g, qs in got.items():
         want = np.percentile([v for gg, v in values if gg == g], [q * 100 for q in fractions])
         assert np.allclose(qs, want)
+
+
+def test_weighted_log_loss_cases(spark):
+    df = spark.createDataFrame([("m", [0.0, 0.0], 1, 1.0), ("m", [0.0, math.log(3)], 1, 3.0)],
+                               "g string, z array<double>, y int, w double")
+    df = df.withColumn("loss", two_logit_loss("z", "y"))
+    plain = M.weighted_log_loss(df, ["g"]).collect()[0].log_loss
+    weighted = M.weighted_log_loss(df, ["g"], weight_col="w").collect()[0].log_loss
+    zero = M.weighted_log_loss(df.withColumn("w", df.w * 0), ["g"], weight_col="w").collect()[0].log_loss
+    assert math.isclose(plain, 0.490415, abs_tol=1e-6)
+    assert math.isclose(weighted, 0.389048, abs_tol=1e-6)
+    assert zero == 0.0
