@@ -17,7 +17,7 @@ from seqframe.operators.snapshots import latest_per_key, repeat_report
 from seqframe.operators.vocab import encode_tokens, token_counts, top_tokens
 from seqframe.plans.preprocess import preprocessed, stored_tokens
 from seqframe.session import output_path, spread
-from seqframe.sources.sinks import write_table
+from seqframe.sources.sinks import run_once, write_table
 from seqframe.sources.tables import APP_SOURCES, read_app_sources, read_table, table_path, read_source, SCHEMAS
 
 
@@ -65,15 +65,18 @@ def validate_app_lists(spark: SparkSession, data_dir: str, output_dir: str | Non
     and unsortable rows with their raw ``app_name``) and the per-source and
     status counts are then read from the matching partitions alone.
     """
-    if output_dir is None:
-        output_dir = output_path(spark, "validate_app_lists")
     checked = validated_app_lists(spark, data_dir).withColumn(
         "app_name", F.when(F.col("status").isin(*UNUSABLE), F.col("app_name")))
-    write_table(checked, output_dir + "/checked", partition_by=["status"])
-    written = spark.read.parquet(output_dir + "/checked")
-    write_table(written.where(F.col("status").isin(*UNUSABLE)), output_dir + "/quarantine")
-    write_table(written.groupBy("source", "status").agg(F.count(F.lit(1)).alias("rows")).coalesce(1),
-                output_dir + "/status_counts")
+
+    def build(folder: str) -> None:
+        write_table(checked, folder + "/checked", partition_by=["status"])
+        written = spark.read.parquet(folder + "/checked")
+        write_table(written.where(F.col("status").isin(*UNUSABLE)), folder + "/quarantine")
+        counts = written.groupBy("source", "status").agg(F.count(F.lit(1)).alias("rows"))
+        write_table(counts.coalesce(1), folder + "/status_counts")
+
+    folder = run_once(spark, output_dir or output_path(spark, "validate_app_lists"), build)
+    written = spark.read.parquet(folder + "/checked")
     return written.select("source", "apply_no", "collected_at", "status", "n_tokens")
 
 
@@ -99,13 +102,14 @@ def build_app_vocab(spark: SparkSession, data_dir: str, output_dir: str | None =
                     max_vocab_size: int = config.MAX_VOCAB_SIZE) -> DataFrame:
     """Build the vocabulary, write it as a table and as a YAML token-to-id mapping."""
     from seqframe.sources.sinks import write_vocab_mapping
-    if output_dir is None:
-        output_dir = output_path(spark, "build_app_vocab")
     vocab = app_vocab(spark, data_dir, min_count, max_vocab_size)
-    write_table(vocab.coalesce(1), output_dir + "/vocab")
-    written = spark.read.parquet(output_dir + "/vocab")
-    write_vocab_mapping(written, output_dir + "/vocab.yaml")
-    return written
+
+    def build(folder: str) -> None:
+        write_table(vocab.coalesce(1), folder + "/vocab")
+        write_vocab_mapping(spark.read.parquet(folder + "/vocab"), folder + "/vocab.yaml")
+
+    folder = run_once(spark, output_dir or output_path(spark, "build_app_vocab"), build)
+    return spark.read.parquet(folder + "/vocab")
 
 
 def encode_app_sequences(spark: SparkSession, data_dir: str,
@@ -151,13 +155,12 @@ def latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_app_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One row per application: its most recent snapshot over all sources.
 
-    The result is written as a table bucketed on ``apply_no`` and read back.
+    The result is written as a table hash-partitioned on ``apply_no`` and read back.
     """
-    if output_dir is None:
-        output_dir = output_path(spark, "latest_app_list")
     latest = latest_snapshots(spark, data_dir)
-    write_table(latest.repartition("apply_no"), output_dir)
-    return spark.read.parquet(output_dir)
+    folder = run_once(spark, output_dir or output_path(spark, "latest_app_list"),
+                      lambda f: write_table(latest.repartition("apply_no"), f + "/latest"))
+    return spark.read.parquet(folder + "/latest")
 
 
 def duplicate_app_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,8 +223,6 @@ def scoring_inputs(spark: SparkSession, data_dir: str, output_dir: str | None =
     The latest list is parsed, encoded against the saved vocabulary, framed
     and padded; the result is written as a table keyed by ``apply_no``.
     """
-    if output_dir is None:
-        output_dir = output_path(spark, "scoring_inputs")
     latest = latest_snapshots(spark, data_dir)
     parsed = parse_lists(latest, status_col=None)
     vocab = read_table(spark, data_dir, vocab_table)
@@ -229,8 +230,9 @@ def scoring_inputs(spark: SparkSession, data_dir: str, output_dir: str | None =
     out = enc.select("apply_no", "collected_at",
                      seq.input_ids("ids", max_len).alias("input_ids"),
                      seq.framed_attention_mask("ids", max_len).alias("attention_mask"))
-    write_table(out, output_dir)
-    return spark.read.parquet(output_dir)
+    folder = run_once(spark, output_dir or output_path(spark, "scoring_inputs"),
+                      lambda f: write_table(out.repartition("apply_no"), f + "/inputs"))
+    return spark.read.parquet(folder + "/inputs")
 
 
 def sequence_length_psi(spark: SparkSession, data_dir: str,

@@ -16,7 +16,7 @@ from seqframe.functions.scores import is_two_logits, logits_to_prob, predict, tw
 from seqframe.operators import metrics as M
 from seqframe.plans.labels import binary_labels
 from seqframe.session import output_path
-from seqframe.sources.sinks import write_table
+from seqframe.sources.sinks import run_once, write_table
 from seqframe.sources.tables import read_table
 
 MODEL = ["model_version"]
@@ -55,12 +55,11 @@ def oot_pairs(spark: SparkSession, data_dir: str, cutoff: str = config.OOT_CUTOF
 def evaluate_logged_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                            cutoff: str = config.OOT_CUTOFF) -> DataFrame:
     """AUC and KS per model on the OOT pairs; the pairs are written with their keys."""
-    if output_dir is None:
-        output_dir = output_path(spark, "evaluate_logged_scores")
     pairs = oot_pairs(spark, data_dir, cutoff).select(
         "score_id", "apply_no", "model_version", "prob", "label")
-    write_table(pairs, output_dir + "/oot_pairs")
-    saved = spark.read.parquet(output_dir + "/oot_pairs")
+    folder = run_once(spark, output_dir or output_path(spark, "evaluate_logged_scores"),
+                      lambda f: write_table(pairs, f + "/oot_pairs"))
+    saved = spark.read.parquet(folder + "/oot_pairs")
     return M.auc_ks(saved, MODEL).select("model_version", "pairs", "positives", "auc", "ks")
 
 

@@ -23,9 +23,9 @@ from seqframe.operators.masking import mask_rates, mask_tokens
 from seqframe.operators.ranking import exact_split
 from seqframe.plans.applists import encode_app_sequences, app_vocab, framed_inputs
 from seqframe.plans.labels import binary_labels, count_weight, label_join, oot_label, year_weight
-from seqframe.plans.preprocess import param_key, preprocessed
+from seqframe.plans.preprocess import APP_TABLES, inputs_of, param_key, preprocessed
 from seqframe.session import build_session, output_path
-from seqframe.sources.sinks import table_exists, write_table
+from seqframe.sources.sinks import reuse_or_run, write_table
 from seqframe.sources.tables import read_table
 
 
@@ -70,10 +70,10 @@ def build_mlm_examples(spark: SparkSession, data_dir: str, seed: int = config.SE
     """Train (one example per epoch) and valid (epoch 0) masked-token examples."""
     params = dict(data_dir=data_dir, seed=seed, train_ratio=train_ratio, max_len=max_len,
                   mlm_prob=mlm_prob, epochs=epochs, min_count=min_count,
-                  max_vocab_size=max_vocab_size)
-    if output_dir is None:
-        output_dir = output_path(spark, "build_mlm_examples", param_key(**params))
-    if not table_exists(spark, output_dir):
+                  max_vocab_size=max_vocab_size, inputs=inputs_of(spark, data_dir, APP_TABLES))
+    base = output_dir or output_path(spark, "build_mlm_examples", param_key(**params))
+
+    def build(folder: str) -> None:
         encoded, vocab = preprocessed(spark, data_dir, min_count, max_vocab_size)
         vocab_size = vocab.count()
         rows = encoded.select("apply_no", "collected_at", config.OUTPUT_COL)
@@ -89,8 +89,10 @@ def build_mlm_examples(spark: SparkSession, data_dir: str, seed: int = config.SE
                                epoch_col="epoch")
         write_table(examples.select("apply_no", "collected_at", "split", "epoch", "input_ids",
                                     "attention_mask", "labels"),
-                    output_dir, partition_by=["split"])
-    return spark.read.parquet(output_dir).select(
+                    folder + "/examples", partition_by=["split"])
+
+    folder = reuse_or_run(spark, base, build)
+    return spark.read.parquet(folder + "/examples").select(
         "apply_no", "collected_at", "split", "epoch", "input_ids", "attention_mask", "labels")
 
 
@@ -115,11 +117,11 @@ def build_cls_examples(spark: SparkSession, data_dir: str, cutoff: str = config.
     """
     params = dict(data_dir=data_dir, cutoff=cutoff, max_len=max_len,
                   use_sample_weight=use_sample_weight, use_time_weight=use_time_weight,
-                  min_count=min_count, max_vocab_size=max_vocab_size)
-    if output_dir is None:
-        output_dir = output_path(spark, "build_cls_examples", param_key(**params))
-    examples_path = output_dir + "/examples"
-    if not table_exists(spark, examples_path):
+                  min_count=min_count, max_vocab_size=max_vocab_size,
+                  inputs=inputs_of(spark, data_dir, APP_TABLES + ("loan_outcome",)))
+    base = output_dir or output_path(spark, "build_cls_examples", param_key(**params))
+
+    def build(folder: str) -> None:
         encoded, _ = preprocessed(spark, data_dir, min_count, max_vocab_size)
         labels = binary_labels(read_table(spark, data_dir, "loan_outcome")) \
             .where(F.col("apply_time").isNotNull())
@@ -135,10 +137,12 @@ def build_cls_examples(spark: SparkSession, data_dir: str, cutoff: str = config.
             seq.input_ids(config.OUTPUT_COL, max_len).alias("input_ids"),
             seq.framed_attention_mask(config.OUTPUT_COL, max_len).alias("attention_mask"),
             F.col("dpd5_ever").cast("int").alias("label"), weight.cast("double").alias("weight"))
-        write_table(examples, examples_path, partition_by=["split"])
-        summary = split_rates(spark.read.parquet(examples_path))
-        write_table(summary.coalesce(1), output_dir + "/split_summary")
-    return spark.read.parquet(examples_path).select(
+        write_table(examples, folder + "/examples", partition_by=["split"])
+        summary = split_rates(spark.read.parquet(folder + "/examples"))
+        write_table(summary.coalesce(1), folder + "/split_summary")
+
+    folder = reuse_or_run(spark, base, build)
+    return spark.read.parquet(folder + "/examples").select(
         "order_id", "apply_time", "split", "input_ids", "attention_mask", "label", "weight")
 
 

@@ -25,9 +25,9 @@ from seqframe.operators import encoder as enc
 from seqframe.operators import metrics as M
 from seqframe.plans.applists import encode_app_sequences, framed_inputs
 from seqframe.plans.examples import build_cls_examples, build_mlm_examples
-from seqframe.plans.preprocess import param_key, preprocessed
+from seqframe.plans.preprocess import APP_TABLES, inputs_of, param_key, preprocessed
 from seqframe.session import output_path
-from seqframe.sources.sinks import table_exists, write_table
+from seqframe.sources.sinks import complete_run, reuse_or_run, run_once, write_table
 
 VECTOR_SIZE = 32
 CANDIDATE_PASSES = (1, 2, 3)
@@ -39,10 +39,11 @@ def _restored_ids():
                       lambda x, y: F.when(y != config.IGNORE_LABEL, y).otherwise(x))
 
 
-def _encoder_dir(spark: SparkSession, data_dir: str) -> str:
+def _encoder_base(spark: SparkSession, data_dir: str) -> str:
     return output_path(spark, "pretrain_mlm_encoder",
                        param_key(data_dir=data_dir, vector_size=VECTOR_SIZE,
-                                 passes=list(CANDIDATE_PASSES)))
+                                 passes=list(CANDIDATE_PASSES),
+                                 inputs=inputs_of(spark, data_dir, APP_TABLES)))
 
 
 def pretrain_mlm_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +53,12 @@ def pretrain_mlm_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
     and whether it was kept; the kept embedding table is written as
     ``<output>/best``.
     """
-    out = _encoder_dir(spark, data_dir)
-    if table_exists(spark, out + "/report") and table_exists(spark, out + "/best"):
-        return spark.read.parquet(out + "/report")
+    folder = reuse_or_run(spark, _encoder_base(spark, data_dir),
+                          lambda out: _pretrain(spark, data_dir, out))
+    return spark.read.parquet(folder + "/report")
+
+
+def _pretrain(spark: SparkSession, data_dir: str, out: str) -> None:
     examples = build_mlm_examples(spark, data_dir)
     _, vocab = preprocessed(spark, data_dir)
     vocab_size = vocab.count()
@@ -83,13 +87,12 @@ def pretrain_mlm_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
         [(p, loss, n, p == best[0]) for p, loss, n, _ in results],
         "passes int, valid_loss double, masked_positions long, kept boolean")
     write_table(report.coalesce(1), out + "/report")
-    return spark.read.parquet(out + "/report")
 
 
 def _encoder(spark: SparkSession, data_dir: str):
     pretrain_mlm_encoder(spark, data_dir)
     _, vocab = preprocessed(spark, data_dir)
-    table = spark.read.parquet(_encoder_dir(spark, data_dir) + "/best")
+    table = spark.read.parquet(complete_run(spark, _encoder_base(spark, data_dir)) + "/best")
     matrix = enc.embedding_matrix(table, vocab.count(), VECTOR_SIZE)
     return spark.sparkContext.broadcast(matrix)
 
@@ -113,9 +116,10 @@ def masked_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
                      F.avg((F.col("pred_id") == F.col("label")).cast("double")).alias("accuracy"))
 
 
-def _head_dir(spark: SparkSession, data_dir: str) -> str:
-    return output_path(spark, "fit_classifier_head", param_key(data_dir=data_dir,
-                                                                vector_size=VECTOR_SIZE))
+def _head_base(spark: SparkSession, data_dir: str) -> str:
+    return output_path(spark, "fit_classifier_head", param_key(
+        data_dir=data_dir, vector_size=VECTOR_SIZE,
+        inputs=inputs_of(spark, data_dir, APP_TABLES + ("loan_outcome",))))
 
 
 def _embedded_examples(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
@@ -131,23 +135,24 @@ def fit_classifier_head(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the fitted coefficients (one row per input dimension, then the
     intercept); the model is saved below the job's output folder.
     """
-    path = _head_dir(spark, data_dir)
-    if not table_exists(spark, path + "/coefficients"):
+    def build(path: str) -> None:
         train = _embedded_examples(spark, data_dir, "train")
         lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
                                 regParam=0.01, maxIter=50)
         model = lr.fit(train)
-        model.write().overwrite().save(path + "/model")
+        model.write().save(path + "/model")
         coef = model.coefficients.toArray().tolist()
         rows = [(i, float(c)) for i, c in enumerate(coef)] + [(-1, float(model.intercept))]
         write_table(spark.createDataFrame(rows, "dim int, coefficient double").coalesce(1),
                     path + "/coefficients")
-    return spark.read.parquet(path + "/coefficients")
+
+    folder = reuse_or_run(spark, _head_base(spark, data_dir), build)
+    return spark.read.parquet(folder + "/coefficients")
 
 
 def _head(spark: SparkSession, data_dir: str) -> LogisticRegressionModel:
     fit_classifier_head(spark, data_dir)
-    return LogisticRegressionModel.load(_head_dir(spark, data_dir) + "/model")
+    return LogisticRegressionModel.load(complete_run(spark, _head_base(spark, data_dir)) + "/model")
 
 
 def _positive_prob(df: DataFrame) -> DataFrame:
@@ -167,9 +172,9 @@ def evaluate_oot_model(spark: SparkSession, data_dir: str) -> DataFrame:
     oot = _embedded_examples(spark, data_dir, "oot")
     scored = _positive_prob(_head(spark, data_dir).transform(oot)).select(
         "order_id", "split", "prob", "label")
-    path = output_path(spark, "evaluate_oot_model", param_key(data_dir=data_dir)) + "/scores"
-    write_table(scored, path)
-    saved = spark.read.parquet(path)
+    folder = run_once(spark, output_path(spark, "evaluate_oot_model"),
+                      lambda f: write_table(scored, f + "/scores"))
+    saved = spark.read.parquet(folder + "/scores")
     p = F.least(F.greatest(F.col("prob"), F.lit(1e-12)), F.lit(1 - 1e-12))
     losses = saved.withColumn("loss", -F.when(F.col("label") == 1, F.log(p)).otherwise(F.log(1 - p)))
     loss = M.weighted_log_loss(losses, ["split"]).select("split", "log_loss")
@@ -199,8 +204,8 @@ def train_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
                            regParam=0.05, elasticNetParam=0.0, maxIter=50)])
     train = ex.where(F.col("split") == "train")
     model = pipeline.fit(train)
-    path = output_path(spark, "train_risk_classifier", param_key(data_dir=data_dir))
-    model.write().overwrite().save(path + "/model")
-    scored = _positive_prob(PipelineModel.load(path + "/model").transform(
+    folder = run_once(spark, output_path(spark, "train_risk_classifier"),
+                      lambda f: model.write().save(f + "/model"))
+    scored = _positive_prob(PipelineModel.load(folder + "/model").transform(
         ex.where(F.col("split") == "oot")))
     return scored.select("order_id", "label", "prob")

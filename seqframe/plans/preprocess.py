@@ -29,7 +29,7 @@ from seqframe import BUILD_ID, config
 from seqframe.functions.applist_json import parse_app_lists
 from seqframe.operators.vocab import build_vocab, encode_tokens, token_counts, top_tokens
 from seqframe.session import build_session, input_fingerprint, output_path
-from seqframe.sources.sinks import table_exists, write_table, write_vocab_mapping
+from seqframe.sources.sinks import mark_complete, reuse_or_run, run_once, write_table, write_vocab_mapping
 from seqframe.sources.tables import APP_SOURCES, read_app_sources, table_path
 
 
@@ -39,15 +39,17 @@ def param_key(**params) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
+def _paths(folder: str) -> dict[str, str]:
+    return {"root": folder, "tokens": folder + "/tokens", "vocab": folder + "/vocab",
+            "mapping": folder + "/vocab.yaml", "encoded": folder + "/encoded"}
+
+
 def run_preprocess(spark: SparkSession, data_dir: str, output_dir: str,
                    min_count: int = config.MIN_APP_COUNT,
                    max_vocab_size: int = config.MAX_VOCAB_SIZE,
-                   extra_paths: tuple[str, ...] = (), reuse: bool = False) -> dict[str, str]:
-    """Run all stages; returns the paths of the vocabulary, mapping and encoded table."""
-    paths = {"tokens": output_dir + "/tokens", "vocab": output_dir + "/vocab",
-             "mapping": output_dir + "/vocab.yaml", "encoded": output_dir + "/encoded"}
-    if reuse and table_exists(spark, paths["encoded"]) and table_exists(spark, paths["vocab"]):
-        return paths
+                   extra_paths: tuple[str, ...] = ()) -> dict[str, str]:
+    """Run all stages into the new folder ``output_dir``; returns the table paths."""
+    paths = _paths(output_dir)
     union = read_app_sources(spark, data_dir, with_source=True, extra_paths=extra_paths)
     parsed = parse_app_lists(union, status_col="parse_status").drop("app_name") \
         .withColumnRenamed("tokens", "app_name")
@@ -72,9 +74,13 @@ def preprocessed(spark: SparkSession, data_dir: str, min_count: int = config.MIN
     code version and the size and age of the input files, so a repeated call
     reads the written tables instead of parsing the raw lists again.
     """
-    paths = _store(spark, data_dir, min_count, max_vocab_size)
-    if not reuse or not (table_exists(spark, paths["encoded"]) and table_exists(spark, paths["vocab"])):
-        run_preprocess(spark, data_dir, paths["root"], min_count, max_vocab_size)
+    base = _store(spark, data_dir, min_count, max_vocab_size)
+
+    def build(folder: str) -> None:
+        run_preprocess(spark, data_dir, folder, min_count, max_vocab_size)
+
+    folder = reuse_or_run(spark, base, build) if reuse else run_once(spark, base, build)
+    paths = _paths(folder)
     return spark.read.parquet(paths["encoded"]), spark.read.parquet(paths["vocab"])
 
 
@@ -86,12 +92,18 @@ def stored_tokens(spark: SparkSession, data_dir: str, min_count: int = config.MI
                           F.col("app_name").alias("tokens"))
 
 
-def _store(spark: SparkSession, data_dir: str, min_count: int, max_vocab_size: int) -> dict:
-    sources = [table_path(data_dir, name) for _, name in APP_SOURCES]
+APP_TABLES = tuple(name for _, name in APP_SOURCES)
+
+
+def inputs_of(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> list:
+    """Size and age of the named input tables, for keying reusable outputs."""
+    return input_fingerprint(spark, [table_path(data_dir, name) for name in tables])
+
+
+def _store(spark: SparkSession, data_dir: str, min_count: int, max_vocab_size: int) -> str:
     key = param_key(data_dir=data_dir, min_count=min_count, max_vocab_size=max_vocab_size,
-                    inputs=input_fingerprint(spark, sources))
-    root = output_path(spark, "preprocess_app_lists", key)
-    return {"root": root, "encoded": root + "/encoded", "vocab": root + "/vocab"}
+                    inputs=inputs_of(spark, data_dir, APP_TABLES))
+    return output_path(spark, "preprocess_app_lists", key)
 
 
 def preprocess_app_lists(spark: SparkSession, data_dir: str,
@@ -113,6 +125,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(app_name="preprocess_app_lists")
     paths = run_preprocess(spark, args.data_dir, args.output_dir, args.min_count,
                            args.max_vocab, tuple(args.extra_source))
+    mark_complete(spark, args.output_dir)
     print(json.dumps(paths))
 
 

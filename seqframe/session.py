@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -99,11 +98,6 @@ def output_path(spark: SparkSession, job: str, *parts: str) -> str:
     return "/".join([output_root(spark), job, *parts])
 
 
-def fresh_run_path(spark: SparkSession, job: str) -> str:
-    """A new, unique folder for one run of a job (never reused, never removed)."""
-    return output_path(spark, job, "run-" + uuid.uuid4().hex[:12])
-
-
 def spread(df):
     """Round-robin ``df`` over all task slots when its scan yields fewer splits.
 

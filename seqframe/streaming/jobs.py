@@ -2,8 +2,9 @@
 
 Each job reads its tables as file streams, keeps its progress in a
 checkpoint folder and writes to a sink that is exactly-once on restart:
-the Parquet file sink (append), or ``foreachBatch`` writes keyed by the batch
-id, so a replayed batch overwrites its own output instead of adding to it.
+the Parquet file sink (append), or ``foreachBatch`` writes into folders named
+by the batch id, where a replayed batch finds its complete copy and writes
+nothing (a partial copy from a stopped attempt is never read).
 No watermark is set: late rows are never dropped. ``available_now`` runs
 every job to the end of its input, so the same code serves backfills and
 tests; a long-running deployment passes a processing-time trigger instead.
@@ -22,7 +23,7 @@ from seqframe.operators.vocab import encode_tokens
 from seqframe.operators.sequences import list_length
 from seqframe.plans.preprocess import param_key
 from seqframe.session import configure, output_path
-from seqframe.sources.sinks import latest_version, write_table
+from seqframe.sources.sinks import batch_folders, latest_batch, write_batch
 from seqframe.sources.tables import APP_SOURCES, SCHEMAS, read_table, table_path
 
 
@@ -73,9 +74,9 @@ def stream_encode_app_lists(spark: SparkSession, data_dir: str,
     return spark.read.schema(encoded.schema).parquet(table)
 
 
-def _overwrite_each_batch(path: str):
+def _version_each_batch(spark: SparkSession, path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/v={batch_id:012d}")
+        write_batch(spark, batch, path, "v=", batch_id)
     return write
 
 
@@ -92,7 +93,7 @@ def stream_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
               .where(F.col("token").isNotNull())
               .groupBy("token").agg(F.count(F.lit(1)).alias("count")))
     _run(counts.writeStream.outputMode("complete").option("checkpointLocation", ckpt)
-         .foreachBatch(_overwrite_each_batch(table)))
+         .foreachBatch(_version_each_batch(spark, table)))
     return _latest(spark, table, "token string, count long")
 
 
@@ -108,13 +109,13 @@ def stream_score_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     monitor = agg.select("model_version", "day", "rows", "bad_rows",
                          F.when(F.col("__sf_n") > 0, F.col("__sf_sum") / F.col("__sf_n")).alias("mean_prob"))
     _run(monitor.writeStream.outputMode("complete").option("checkpointLocation", ckpt)
-         .foreachBatch(_overwrite_each_batch(table)))
+         .foreachBatch(_version_each_batch(spark, table)))
     return _latest(spark, table,
                    "model_version string, day date, rows long, bad_rows long, mean_prob double")
 
 
 def _latest(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    path = latest_version(spark, table)
+    path = latest_batch(spark, table)
     if path is None:
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path)
@@ -138,15 +139,14 @@ def stream_latest_app_list(spark: SparkSession, data_dir: str) -> DataFrame:
     winners = latest_per_key(streams)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = latest_version(spark, table, before=batch_id)
-        out = f"{table}/v={batch_id:012d}"
+        prev = latest_batch(spark, table, before=batch_id)
         if prev is None:
             merged = batch
         else:
             current = spark.read.parquet(prev)
             keys = batch.select("apply_no")
             merged = current.join(keys, "apply_no", "left_anti").unionByName(batch)
-        write_table(merged.repartition("apply_no"), out)
+        write_batch(spark, merged.repartition("apply_no"), table, "v=", batch_id)
 
     _run(winners.writeStream.outputMode("update").option("checkpointLocation", ckpt)
          .foreachBatch(merge))
@@ -158,7 +158,7 @@ def stream_validate_app_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate arriving main-table lists; unusable ones go to quarantine with their text.
 
     Each batch is written under its batch id in the quarantine and validated
-    tables, so a replayed batch replaces its own rows.
+    tables; a replayed batch finds its complete copy and writes nothing.
     """
     configure(spark)
     base = output_path(spark, "stream_validate_app_lists", param_key(data_dir=data_dir))
@@ -170,19 +170,15 @@ def stream_validate_app_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     def route(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         bad = F.col("status").isin(*UNUSABLE)
-        batch.where(bad).write.mode("overwrite").parquet(f"{base}/quarantine/batch={batch_id:012d}")
-        batch.where(~bad).drop("app_name").write.mode("overwrite").parquet(
-            f"{base}/validated/batch={batch_id:012d}")
+        write_batch(spark, batch.where(bad), f"{base}/quarantine", "batch=", batch_id)
+        write_batch(spark, batch.where(~bad).drop("app_name"), f"{base}/validated", "batch=", batch_id)
         batch.unpersist()
 
     _run(rows.writeStream.option("checkpointLocation", ckpt).foreachBatch(route))
     cols = ["source", "apply_no", "collected_at", "status", "n_tokens"]
-    schema = "source string, apply_no long, collected_at timestamp, status string, n_tokens int, batch long"
-    parts = []
-    for sub in ("quarantine", "validated"):
-        path = f"{base}/{sub}"
-        if latest_version(spark, path, prefix="batch=") is not None:
-            parts.append(spark.read.parquet(path).select(*cols))
-    if not parts:
-        return spark.createDataFrame([], schema).select(*cols)
-    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    paths = [p for sub in ("quarantine", "validated")
+             for p in batch_folders(spark, f"{base}/{sub}", "batch=").values()]
+    if not paths:
+        schema = "source string, apply_no long, collected_at timestamp, status string, n_tokens int"
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(*paths).select(*cols)

@@ -10,6 +10,7 @@ import yaml
 from pyspark.sql import functions as F
 
 from seqframe.plans import applists, approximate, evaluation, preprocess
+from seqframe.sources.sinks import complete_run
 from seqframe.sources.tables import read_app_sources
 from tests.pyref import parse
 
@@ -38,10 +39,11 @@ def test_preprocess_outputs(spark, sf001):
 
 
 def test_vocab_mapping_round_trip(spark, sf001):
-    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    vocab = applists.build_app_vocab(spark, sf001, output_dir=out)
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    vocab = applists.build_app_vocab(spark, sf001, output_dir=base)
     rows = sorted((r.id, r.token) for r in vocab.collect())
     assert [i for i, _ in rows] == list(range(len(rows)))
+    out = complete_run(spark, base).replace("file:", "")
     part = [f for f in os.listdir(out + "/vocab.yaml") if f.startswith("part-")]
     text = "".join(open(os.path.join(out, "vocab.yaml", f), encoding="utf-8").read() for f in sorted(part))
     mapping = yaml.safe_load(text)
