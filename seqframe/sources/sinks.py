@@ -39,6 +39,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a completed Parquet table (with its success marker) is at ``path``."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")

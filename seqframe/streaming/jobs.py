@@ -23,7 +23,7 @@ from seqframe.operators.vocab import encode_tokens
 from seqframe.operators.sequences import list_length
 from seqframe.plans.preprocess import param_key
 from seqframe.session import configure, output_path
-from seqframe.sources.sinks import batch_folders, latest_batch, write_batch
+from seqframe.sources.sinks import batch_folders, is_folder, latest_batch, write_batch
 from seqframe.sources.tables import APP_SOURCES, SCHEMAS, read_table, table_path
 
 
@@ -31,17 +31,21 @@ def read_stream(spark: SparkSession, data_dir: str, name: str,
                 max_files_per_trigger: int = 1, spread: bool = False) -> DataFrame:
     """A table as a file stream with its declared schema.
 
-    New files of the table arriving in ``data_dir`` (named ``<name>.parquet``
-    or ``<name>-<part>.parquet``) are picked up in arrival order. With
+    When ``<data_dir>/<name>.parquet`` is a folder, new part files arriving
+    in it are picked up; when it is a single file, new files named
+    ``<name>.parquet`` or ``<name>-<part>.parquet`` in ``data_dir`` are. With
     ``spread`` each micro-batch is dealt round-robin over all task slots:
     per-row JSON parsing costs far more than moving the rows, and a batch of
     a few large files would otherwise run on a few cores.
     """
     configure(spark)
-    df = (spark.readStream.schema(SCHEMAS[name])
-          .option("maxFilesPerTrigger", max_files_per_trigger)
-          .option("pathGlobFilter", f"{name}{{.parquet,-*.parquet}}")
-          .parquet(data_dir))
+    reader = (spark.readStream.schema(SCHEMAS[name])
+              .option("maxFilesPerTrigger", max_files_per_trigger))
+    path = table_path(data_dir, name)
+    if is_folder(spark, path):
+        df = reader.parquet(path)
+    else:
+        df = reader.option("pathGlobFilter", f"{name}{{.parquet,-*.parquet}}").parquet(data_dir)
     return df.repartition(spark.sparkContext.defaultParallelism) if spread else df
 
 

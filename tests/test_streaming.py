@@ -37,3 +37,21 @@ def test_stream_score_monitor(spark, sf001):
     out = jobs.stream_score_monitor(spark, sf001)
     total = out.agg(F.sum("rows")).collect()[0][0]
     assert total == spark.read.parquet(f"{sf001}/score_log.parquet").count()
+
+
+def test_restart_picks_up_new_files_once(spark, sf001):
+    """Uploads arriving after a stop are processed once; earlier ones are not redone."""
+    import tempfile
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    main = spark.read.parquet(f"{sf001}/applist_main.parquet")
+    first, second = main.randomSplit([0.5, 0.5], seed=7)
+    first.write.parquet(f"{folder}/applist_main.parquet")
+    spark.read.parquet(f"{sf001}/saved_vocab.parquet").write.parquet(f"{folder}/saved_vocab.parquet")
+    assert jobs.stream_encode_app_lists(spark, folder).count() == first.count()
+    jobs.stream_token_counts(spark, folder)
+    second.write.mode("append").parquet(f"{folder}/applist_main.parquet")
+    want = _rows(applists.encode_with_saved_vocab(spark, folder))
+    assert len(want) == main.count()
+    assert _rows(jobs.stream_encode_app_lists(spark, folder)) == want
+    counts = _rows(jobs.stream_token_counts(spark, folder))
+    assert counts == _rows(token_counts(applists.parse_app_lists(spark, folder)))
