@@ -128,3 +128,54 @@ def test_length_psi_against_numpy(spark, sf001):
     got = applists.sequence_length_psi(spark, sf001).collect()[0]
     assert got.expected_rows == len(exp) and got.actual_rows == len(act)
     assert math.isclose(got.psi, want, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def _python_lists(spark, data_dir):
+    out = []
+    for r in read_app_sources(spark, data_dir, with_source=True).collect():
+        out.append((r.source, parse(r.app_name)[1]))
+    return out
+
+
+def test_top_tokens_and_vocab_match_python(spark, sf001):
+    counts = Counter()
+    for _, tokens in _python_lists(spark, sf001):
+        counts.update(t for t in (tokens or []) if t is not None)
+    specials = {"[PAD]", "[UNK]", "[CLS]", "[SEP]", "[MASK]"}
+    ranked = sorted(((t, c) for t, c in counts.items() if c >= 50 and t not in specials),
+                    key=lambda tc: (-tc[1], tc[0].encode("utf-8")))[:20 - 5]
+    got = applists.top_app_tokens(spark, sf001, min_count=50, max_vocab_size=20).collect()
+    assert [(r.token, r["count"], r.rank) for r in sorted(got, key=lambda r: r.rank)] == \
+        [(t, c, i + 1) for i, (t, c) in enumerate(ranked)]
+    vocab = {r.token: r.id for r in applists.app_vocab(spark, sf001, 50, 20).collect()}
+    assert vocab == {**{t: i for i, t in enumerate(["[PAD]", "[UNK]", "[CLS]", "[SEP]", "[MASK]"])},
+                     **{t: i + 5 for i, (t, _) in enumerate(ranked)}}
+
+
+def test_profiles_match_python(spark, sf001):
+    lists = _python_lists(spark, sf001)
+    vocab = {r.token: r.id for r in applists.app_vocab(spark, sf001).collect()}
+    profile = {r.source: r for r in applists.sequence_length_profile(spark, sf001).collect()}
+    coverage = {r.source: r for r in applists.vocab_coverage_by_source(spark, sf001).collect()}
+    for source in ("main", "backfill", "partner"):
+        mine = [tokens for s, tokens in lists if s == source]
+        lengths = [len(t) for t in mine if t is not None]
+        p = profile[source]
+        assert (p.rows, p.null_lists, p.empty_lists, p.max_len, p.truncated) == (
+            len(mine), sum(t is None for t in mine), sum(n == 0 for n in lengths),
+            max(lengths), sum(n > 198 for n in lengths))
+        assert math.isclose(p.mean_len, sum(lengths) / len(lengths))
+        ids = [vocab.get(t, 1) if t is not None else 1 for tokens in mine if tokens for t in tokens]
+        c = coverage[source]
+        assert (c.rows, c.tokens, c.unk_tokens) == (len(mine), len(ids), sum(i == 1 for i in ids))
+
+
+def test_vocab_drift_statuses(spark, sf001):
+    saved = {r.token: r.id for r in spark.read.parquet(f"{sf001}/saved_vocab.parquet").collect()}
+    new = {r.token: r.id for r in applists.app_vocab(spark, sf001).collect()}
+    got = {r.token: (r.saved_id, r.new_id, r.status) for r in applists.vocab_drift(spark, sf001).collect()}
+    assert set(got) == set(saved) | set(new)
+    for token, (s_id, n_id, status) in got.items():
+        assert (s_id, n_id) == (saved.get(token), new.get(token))
+        assert status == ("kept" if token in saved and token in new else
+                          "added" if token in new else "dropped")
