@@ -18,7 +18,7 @@ from seqframe.operators.vocab import encode_tokens, token_counts, top_tokens
 from seqframe.plans.preprocess import preprocessed, stored_tokens
 from seqframe.session import output_path, spread
 from seqframe.sources.sinks import run_once, write_table
-from seqframe.sources.tables import APP_SOURCES, read_app_sources, read_table, table_path, read_source, SCHEMAS
+from seqframe.sources.tables import APP_SOURCES, read_app_sources, read_table
 
 
 def union_app_sources(spark: SparkSession, data_dir: str) -> DataFrame:
