@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 MIN_BUCKETS = 64
 MAX_BUCKETS = 10_000
 ROWS_PER_BUCKET = 1_000_000
+# Groups whose bucket edges are shipped to every task as a literal table.
+MAX_EDGE_GROUPS = 1_000
 # Up to this many distinct (group, value) pairs, quantiles use ``percentile``.
 SMALL_DISTINCT = 1_000_000
 
@@ -47,13 +49,20 @@ def running_totals(df: DataFrame, group_cols: list[str], order_col: str,
     accuracy = max(10000, 10 * buckets)
     bounds = (df.groupBy(*group_cols)
               .agg(F.percentile_approx(order_col, fractions, accuracy).alias("__sf_bounds")))
-    if group_cols:
-        keyed = df.join(bounds, group_cols, "left")
+    # The edges are fixed once: approximate quantiles may differ between
+    # evaluations, and the windows and the per-bucket totals must see the
+    # same buckets. Up to MAX_EDGE_GROUPS groups they are read and shipped to
+    # every task as a small table; beyond that they are checkpointed.
+    rows = bounds.limit(MAX_EDGE_GROUPS + 1).collect()
+    if group_cols and len(rows) <= MAX_EDGE_GROUPS:
+        fixed = df.sparkSession.createDataFrame(rows, bounds.schema)
+        keyed = df.join(F.broadcast(fixed), group_cols, "left")
+    elif group_cols:
+        keyed = df.join(bounds.checkpoint(eager=True), group_cols, "left")
     else:
-        # One bounded row of bucket edges: ship it as a literal.
-        row = bounds.collect()[0]["__sf_bounds"] or []
-        keyed = df.withColumn("__sf_bounds", F.array(*[F.lit(b) for b in row])
-                              if row else F.array().cast(f"array<{dict(df.dtypes)[order_col]}>"))
+        edges = (rows[0]["__sf_bounds"] if rows else None) or []
+        keyed = df.withColumn("__sf_bounds", F.array(*[F.lit(b) for b in edges])
+                              if edges else F.array().cast(f"array<{dict(df.dtypes)[order_col]}>"))
     keyed = keyed.withColumn(
         "__sf_bucket",
         F.size(F.filter("__sf_bounds", lambda b: b < F.col(order_col)))).drop("__sf_bounds")

@@ -91,3 +91,13 @@ def test_time_weight_monotone(spark, sf001):
     by_year = sorted((r.year, r.weight) for r in rows)
     assert all(w > 0 for _, w in by_year)
     assert all(a[1] <= b[1] for a, b in zip(by_year, by_year[1:]))
+
+
+def test_running_totals_with_checkpointed_edges(spark, monkeypatch):
+    from seqframe.operators import ranking
+    monkeypatch.setattr(ranking, "MAX_EDGE_GROUPS", 0)
+    df = spark.createDataFrame([(g, float(i), 2) for g in range(4) for i in range(50)],
+                               "g int, x double, v int")
+    out = ranking.running_totals(df, ["g"], "x", ["v"], buckets=8)
+    assert out.where(F.col("cum_v") != 2 * (F.col("x") + 1)).count() == 0
+    assert out.count() == 200
