@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seqframe.operators.ranking import fixed_table
+
 
 def _misra_gries(k: int):
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,7 +57,7 @@ def approx_auc(pairs: DataFrame, group_cols: list[str], score_col: str = "prob",
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = pairs.groupBy(*group_cols).agg(
         F.percentile_approx(score_col, fractions, accuracy).alias("__sf_b"))
-    binned = pairs.join(bounds, group_cols, "inner").withColumn(
+    binned = pairs.join(fixed_table(bounds), group_cols, "inner").withColumn(
         "__sf_bucket", F.size(F.filter("__sf_b", lambda b: b < F.col(score_col))))
     per = binned.groupBy(*group_cols, "__sf_bucket").agg(
         F.count_if(F.col(label_col) == 1).alias("pos"),

@@ -53,13 +53,10 @@ def running_totals(df: DataFrame, group_cols: list[str], order_col: str,
     # evaluations, and the windows and the per-bucket totals must see the
     # same buckets. Up to MAX_EDGE_GROUPS groups they are read and shipped to
     # every task as a small table; beyond that they are checkpointed.
-    rows = bounds.limit(MAX_EDGE_GROUPS + 1).collect()
-    if group_cols and len(rows) <= MAX_EDGE_GROUPS:
-        fixed = df.sparkSession.createDataFrame(rows, bounds.schema)
-        keyed = df.join(F.broadcast(fixed), group_cols, "left")
-    elif group_cols:
-        keyed = df.join(bounds.checkpoint(eager=True), group_cols, "left")
+    if group_cols:
+        keyed = df.join(fixed_table(bounds), group_cols, "left")
     else:
+        rows = bounds.collect()
         edges = (rows[0]["__sf_bounds"] if rows else None) or []
         keyed = df.withColumn("__sf_bounds", F.array(*[F.lit(b) for b in edges])
                               if edges else F.array().cast(f"array<{dict(df.dtypes)[order_col]}>"))
@@ -69,6 +66,21 @@ def running_totals(df: DataFrame, group_cols: list[str], order_col: str,
     return _bucketed_totals(keyed, df.columns, group_cols, order_col, sum_cols, keep_bucket)
 
 
+def fixed_table(small: DataFrame, limit: int | None = None) -> DataFrame:
+    """Evaluate a small per-group table once and return it fixed.
+
+    Up to ``limit`` rows (MAX_EDGE_GROUPS by default) it comes back as a
+    local table with a broadcast hint; a larger one is checkpointed to the
+    shared checkpoint folder. Either way every later use, including
+    recomputation after a lost executor, sees the same rows.
+    """
+    limit = MAX_EDGE_GROUPS if limit is None else limit
+    rows = small.limit(limit + 1).collect()
+    if len(rows) <= limit:
+        return F.broadcast(small.sparkSession.createDataFrame(rows, small.schema))
+    return small.checkpoint(eager=True)
+
+
 def _bucketed_totals(keyed: DataFrame, columns: list[str], group_cols: list[str], order_col: str,
                      sum_cols: list[str], keep_bucket: bool) -> DataFrame:
     within = Window.partitionBy(*group_cols, "__sf_bucket").orderBy(order_col) \
