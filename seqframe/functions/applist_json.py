@@ -20,7 +20,8 @@ sort key, so results agree with lists prepared by Python tooling:
   object keeps its last value. Names are kept exactly after JSON unescaping.
 
 Everything runs as built-in Spark SQL expressions (the JSON reader into
-variant values and higher-order array functions), so it stays in the JVM. The ``status`` column records why a row gave no tokens.
+variant values and higher-order array functions), so it stays in the JVM.
+The ``status`` column records why a row gave no tokens.
 """
 
 from __future__ import annotations

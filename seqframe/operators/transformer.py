@@ -1,0 +1,260 @@
+"""Batch inference of the RoPE Transformer sequence encoder inside Spark tasks.
+
+For users holding trained weights (a mapping of names to NumPy arrays,
+e.g. an ``.npz`` file on shared storage): the weights are broadcast once and
+whole Arrow batches are evaluated with NumPy, in sub-batches trimmed to their
+longest row, so memory per task stays bounded and the output of a row never
+depends on its batch or padding.
+
+The function evaluated (dropout off):
+
+1. token embedding, LayerNorm, then a linear projection when the embedding
+   and hidden sizes differ (no position embedding);
+2. per layer: ``h = LN1(x + Attn(x))`` then ``x = h + W2(GELU(W1(LN2(h))))``;
+   attention has biased Q, K, V and output projections, scores scaled by
+   ``1/sqrt(head_dim)``, padded keys masked out, and rotary position encoding
+   (base 10000, positions from 0, dimension ``i`` paired with
+   ``i + head_dim/2``) on Q and K; there is no final LayerNorm;
+3. heads: a linear classifier on position 0, and a masked-token head
+   (dense to the embedding size, GELU, LayerNorm, then the transposed token
+   embedding plus a bias).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+from seqframe import config
+
+SIZES = {"emb_size": 128, "hidden_size": 256, "num_layers": 4, "num_heads": 4,
+         "ffn_size": 1024, "eps": 1e-12, "num_labels": 2}
+
+
+def init_weights(vocab_size: int, seed: int = config.SEED, std: float = 0.02,
+                 **sizes) -> dict[str, np.ndarray]:
+    """Seeded weights of the default shapes (normal(0, std) matrices, zero biases,
+    unit LayerNorm scales, a zero padding embedding)."""
+    s = {**SIZES, **sizes}
+    rng = np.random.default_rng(seed)
+    e, h, f = s["emb_size"], s["hidden_size"], s["ffn_size"]
+
+    def mat(*shape):
+        return rng.normal(0.0, std, shape).astype(np.float32)
+
+    w = {"emb": mat(vocab_size, e), "emb_ln_g": np.ones(e, np.float32),
+         "emb_ln_b": np.zeros(e, np.float32)}
+    w["emb"][config.PAD_ID] = 0.0
+    if e != h:
+        w["proj_w"], w["proj_b"] = mat(e, h), np.zeros(h, np.float32)
+    for i in range(s["num_layers"]):
+        for name in ("q", "k", "v", "o"):
+            w[f"l{i}.{name}_w"], w[f"l{i}.{name}_b"] = mat(h, h), np.zeros(h, np.float32)
+        w[f"l{i}.ff1_w"], w[f"l{i}.ff1_b"] = mat(h, f), np.zeros(f, np.float32)
+        w[f"l{i}.ff2_w"], w[f"l{i}.ff2_b"] = mat(f, h), np.zeros(h, np.float32)
+        for ln in ("ln1", "ln2"):
+            w[f"l{i}.{ln}_g"], w[f"l{i}.{ln}_b"] = np.ones(h, np.float32), np.zeros(h, np.float32)
+    w["cls_w"], w["cls_b"] = mat(h, s["num_labels"]), np.zeros(s["num_labels"], np.float32)
+    w["mlm_w"], w["mlm_b"] = mat(h, e), np.zeros(e, np.float32)
+    w["mlm_ln_g"], w["mlm_ln_b"] = np.ones(e, np.float32), np.zeros(e, np.float32)
+    w["mlm_bias"] = np.zeros(vocab_size, np.float32)
+    w["__sizes__"] = np.array([s["emb_size"], s["hidden_size"], s["num_layers"],
+                               s["num_heads"], s["ffn_size"], s["num_labels"]], np.int64)
+    w["__eps__"] = np.array([s["eps"]], np.float64)
+    return w
+
+
+def _sizes(w: dict) -> dict:
+    e, h, n, heads, f, labels = (int(v) for v in w["__sizes__"])
+    return {"emb_size": e, "hidden_size": h, "num_layers": n, "num_heads": heads,
+            "ffn_size": f, "num_labels": labels, "eps": float(w["__eps__"][0])}
+
+
+def erf(x: np.ndarray) -> np.ndarray:
+    """Abramowitz and Stegun 7.1.26 (absolute error below 1.5e-7)."""
+    sign = np.sign(x)
+    a = np.abs(x)
+    t = 1.0 / (1.0 + 0.3275911 * a)
+    poly = t * (0.254829592 + t * (-0.284496736 + t * (1.421413741
+                                                       + t * (-1.453152027 + t * 1.061405429))))
+    return sign * (1.0 - poly * np.exp(-a * a))
+
+
+def gelu(x: np.ndarray) -> np.ndarray:
+    """GELU in its erf form."""
+    return 0.5 * x * (1.0 + erf(x / np.sqrt(2.0)))
+
+
+def layer_norm(x: np.ndarray, g: np.ndarray, b: np.ndarray, eps: float) -> np.ndarray:
+    mu = x.mean(axis=-1, keepdims=True)
+    var = ((x - mu) ** 2).mean(axis=-1, keepdims=True)
+    return (x - mu) / np.sqrt(var + eps) * g + b
+
+
+def rotary(x: np.ndarray) -> np.ndarray:
+    """Rotary position encoding of (batch, heads, length, head_dim) queries or keys."""
+    length, dim = x.shape[-2], x.shape[-1]
+    half = dim // 2
+    inv = 1.0 / (10000.0 ** (np.arange(0, half, dtype=np.float64) * 2.0 / dim))
+    angles = np.arange(length, dtype=np.float64)[:, None] * inv[None, :]
+    cos = np.concatenate([np.cos(angles)] * 2, axis=-1)
+    sin = np.concatenate([np.sin(angles)] * 2, axis=-1)
+    rotated = np.concatenate([-x[..., half:], x[..., :half]], axis=-1)
+    return x * cos + rotated * sin
+
+
+def encode(w: dict, ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
+    """Hidden states (batch, length, hidden) of id and mask matrices (batch, length)."""
+    s = _sizes(w)
+    eps, heads = s["eps"], s["num_heads"]
+    x = layer_norm(w["emb"][ids].astype(np.float64), w["emb_ln_g"], w["emb_ln_b"], eps)
+    if "proj_w" in w:
+        x = x @ w["proj_w"] + w["proj_b"]
+    b, length, hidden = x.shape
+    hd = hidden // heads
+    key_mask = np.where(mask[:, None, None, :] > 0, 0.0, np.finfo(np.float64).min)
+    for i in range(s["num_layers"]):
+        def split(y):
+            return y.reshape(b, length, heads, hd).transpose(0, 2, 1, 3)
+        q = rotary(split(x @ w[f"l{i}.q_w"] + w[f"l{i}.q_b"]))
+        k = rotary(split(x @ w[f"l{i}.k_w"] + w[f"l{i}.k_b"]))
+        v = split(x @ w[f"l{i}.v_w"] + w[f"l{i}.v_b"])
+        scores = q @ k.transpose(0, 1, 3, 2) / np.sqrt(hd) + key_mask
+        scores = scores - scores.max(axis=-1, keepdims=True)
+        probs = np.exp(scores)
+        probs /= probs.sum(axis=-1, keepdims=True)
+        att = (probs @ v).transpose(0, 2, 1, 3).reshape(b, length, hidden)
+        h = layer_norm(x + att @ w[f"l{i}.o_w"] + w[f"l{i}.o_b"],
+                       w[f"l{i}.ln1_g"], w[f"l{i}.ln1_b"], eps)
+        inner = layer_norm(h, w[f"l{i}.ln2_g"], w[f"l{i}.ln2_b"], eps)
+        x = h + gelu(inner @ w[f"l{i}.ff1_w"] + w[f"l{i}.ff1_b"]) @ w[f"l{i}.ff2_w"] + w[f"l{i}.ff2_b"]
+    return x
+
+
+def class_probs(w: dict, hidden: np.ndarray) -> np.ndarray:
+    """Softmax over the classifier logits at position 0."""
+    logits = hidden[:, 0, :] @ w["cls_w"] + w["cls_b"]
+    logits = logits - logits.max(axis=-1, keepdims=True)
+    e = np.exp(logits)
+    return e / e.sum(axis=-1, keepdims=True)
+
+
+def token_logits(w: dict, hidden: np.ndarray) -> np.ndarray:
+    """Masked-token logits over the vocabulary for hidden states (..., hidden)."""
+    s = _sizes(w)
+    x = layer_norm(gelu(hidden @ w["mlm_w"] + w["mlm_b"]), w["mlm_ln_g"], w["mlm_ln_b"], s["eps"])
+    return x @ w["emb"].T + w["mlm_bias"]
+
+
+def _matrix(arr: pa.Array, width: int) -> np.ndarray:
+    arr = arr.combine_chunks() if isinstance(arr, pa.ChunkedArray) else arr
+    return arr.flatten().to_numpy(zero_copy_only=False).reshape(len(arr), width)
+
+
+def _chunks(batch: pa.RecordBatch, max_len: int, rows: int, vocab_size: int):
+    """Sub-batches of (offset, ids, mask), trimmed to their longest framed row.
+
+    Ids beyond the embedding table are read as the unknown-app id.
+    """
+    ids = _matrix(batch.column("input_ids"), max_len).astype(np.int64)
+    ids = np.where((ids >= 0) & (ids < vocab_size), ids, config.UNK_ID)
+    mask = _matrix(batch.column("attention_mask"), max_len).astype(np.int64)
+    for start in range(0, batch.num_rows, rows):
+        m = mask[start:start + rows]
+        width = max(1, int(m.sum(axis=1).max()))
+        yield start, ids[start:start + rows, :width], m[:, :width]
+
+
+def transformer_embed(df: DataFrame, weights_bc, key_cols: list[str],
+                      max_len: int = config.MAX_LEN, rows: int = 64) -> DataFrame:
+    """The encoder output at position 0 ([CLS]) of every framed row, keys kept."""
+    schema = T.StructType([df.schema[c] for c in key_cols]
+                          + [T.StructField("embedding", T.ArrayType(T.FloatType()))])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        w = weights_bc.value
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            out = [encode(w, ids, mask)[:, 0, :]
+                   for _, ids, mask in _chunks(batch, max_len, rows, len(w["emb"]))]
+            vecs = np.concatenate(out).astype(np.float32)
+            cols = {c: batch.column(c) for c in key_cols}
+            cols["embedding"] = pa.array(list(vecs), type=pa.list_(pa.float32()))
+            yield pa.RecordBatch.from_pydict(cols)
+
+    return df.select(*key_cols, "input_ids", "attention_mask").mapInArrow(run, schema)
+
+
+def transformer_scores(df: DataFrame, weights_bc, key_cols: list[str],
+                       max_len: int = config.MAX_LEN, rows: int = 64) -> DataFrame:
+    """Positive-class probability from the encoder and its linear head."""
+    schema = T.StructType([df.schema[c] for c in key_cols]
+                          + [T.StructField("prob", T.DoubleType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        w = weights_bc.value
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            chunks = _chunks(batch, max_len, rows, len(w["emb"]))
+            probs = np.concatenate([class_probs(w, encode(w, ids, mask))[:, 1]
+                                    for _, ids, mask in chunks])
+            cols = {c: batch.column(c) for c in key_cols}
+            cols["prob"] = pa.array(probs.astype(np.float64))
+            yield pa.RecordBatch.from_pydict(cols)
+
+    return df.select(*key_cols, "input_ids", "attention_mask").mapInArrow(run, schema)
+
+
+def transformer_masked_predictions(df: DataFrame, weights_bc, key_cols: list[str],
+                                   max_len: int = config.MAX_LEN, rows: int = 64) -> DataFrame:
+    """Predicted id and cross-entropy at every masked position (labels != -100).
+
+    Vocabulary logits are computed only for the selected positions.
+    """
+    schema = T.StructType([df.schema[c] for c in key_cols] + [
+        T.StructField("pos", T.IntegerType()), T.StructField("label", T.IntegerType()),
+        T.StructField("pred_id", T.IntegerType()), T.StructField("loss", T.DoubleType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        w = weights_bc.value
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            labels = _matrix(batch.column("labels"), max_len).astype(np.int64)
+            parts = []
+            for start, ids, mask in _chunks(batch, max_len, rows, len(w["emb"])):
+                lab = labels[start:start + len(ids), :ids.shape[1]]
+                r, p = np.nonzero(lab != config.IGNORE_LABEL)
+                if len(r) == 0:
+                    continue
+                logits = token_logits(w, encode(w, ids, mask)[r, p])
+                top = logits.max(axis=1, keepdims=True)
+                lse = np.log(np.exp(logits - top).sum(axis=1)) + top[:, 0]
+                y = lab[r, p]
+                loss = lse - logits[np.arange(len(r)), y]
+                parts.append((r + start, p, y, logits.argmax(axis=1), loss))
+            if not parts:
+                continue
+            r, p, y, pred, loss = (np.concatenate(x) for x in zip(*parts))
+            cols = {c: batch.column(c).take(pa.array(r)) for c in key_cols}
+            cols.update(pos=pa.array(p.astype(np.int32)), label=pa.array(y.astype(np.int32)),
+                        pred_id=pa.array(pred.astype(np.int32)), loss=pa.array(loss.astype(np.float64)))
+            yield pa.RecordBatch.from_pydict(cols)
+
+    return df.select(*key_cols, "input_ids", "attention_mask", "labels").mapInArrow(run, schema)
+
+
+def load_weights(spark, path: str) -> dict[str, np.ndarray]:
+    """Weights saved with ``numpy.savez`` (names as in ``init_weights``), read
+    through Spark so any shared file system works. A checkpoint of the
+    default shapes is about 18 MB."""
+    import io
+    (_, content), = spark.sparkContext.binaryFiles(path).collect()
+    with np.load(io.BytesIO(content)) as data:
+        return {k: data[k] for k in data.files}

@@ -45,7 +45,8 @@ def _framed(spark):
 def test_mask_extremes(spark):
     framed = _framed(spark)
     none = mask_tokens(framed, 100, mlm_prob=0.0).collect()
-    for r, f in zip(sorted(none, key=lambda r: r.apply_no), sorted(framed.collect(), key=lambda r: r.apply_no)):
+    by_key = sorted(framed.collect(), key=lambda r: r.apply_no)
+    for r, f in zip(sorted(none, key=lambda r: r.apply_no), by_key):
         assert r.input_ids == f.input_ids and set(r.labels) == {-100}
     every = mask_tokens(framed, 100, mlm_prob=1.0).collect()
     for r in every:

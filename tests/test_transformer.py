@@ -1,0 +1,129 @@
+"""The vectorised encoder against a naive per-row, per-position evaluation."""
+
+import math
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from seqframe.operators import transformer as tf
+
+SMALL = dict(emb_size=8, hidden_size=12, num_layers=2, num_heads=3, ffn_size=16)
+
+
+def _naive(w, ids, mask):
+    """One row, explicit loops over layers, heads and positions."""
+    s = tf._sizes(w)
+    eps, heads = s["eps"], s["num_heads"]
+
+    def ln(v, g, b):
+        mu = sum(v) / len(v)
+        var = sum((t - mu) ** 2 for t in v) / len(v)
+        return [(t - mu) / math.sqrt(var + eps) * gg + bb for t, gg, bb in zip(v, g, b)]
+
+    def lin(v, m, b):
+        return [sum(v[i] * m[i][j] for i in range(len(v))) + b[j] for j in range(len(b))]
+
+    def gelu(t):
+        return 0.5 * t * (1 + math.erf(t / math.sqrt(2)))
+
+    xs = [ln(list(w["emb"][t]), w["emb_ln_g"], w["emb_ln_b"]) for t in ids]
+    if "proj_w" in w:
+        xs = [lin(v, w["proj_w"], w["proj_b"]) for v in xs]
+    hidden = len(xs[0])
+    hd = hidden // heads
+
+    def rope(vec, pos):
+        out = list(vec)
+        half = hd // 2
+        for j in range(half):
+            theta = pos / (10000 ** (2 * j / hd))
+            a, b = vec[j], vec[j + half]
+            out[j] = a * math.cos(theta) - b * math.sin(theta)
+            out[j + half] = b * math.cos(theta) + a * math.sin(theta)
+        return out
+
+    for layer in range(s["num_layers"]):
+        q = [lin(v, w[f"l{layer}.q_w"], w[f"l{layer}.q_b"]) for v in xs]
+        k = [lin(v, w[f"l{layer}.k_w"], w[f"l{layer}.k_b"]) for v in xs]
+        v_ = [lin(v, w[f"l{layer}.v_w"], w[f"l{layer}.v_b"]) for v in xs]
+        att = [[0.0] * hidden for _ in xs]
+        for h in range(heads):
+            sl = slice(h * hd, (h + 1) * hd)
+            for i in range(len(xs)):
+                qi = rope(q[i][sl], i)
+                scores = []
+                for j in range(len(xs)):
+                    if mask[j]:
+                        kj = rope(k[j][sl], j)
+                        scores.append(sum(a * b for a, b in zip(qi, kj)) / math.sqrt(hd))
+                    else:
+                        scores.append(None)
+                top = max(t for t in scores if t is not None)
+                ex = [math.exp(t - top) if t is not None else 0.0 for t in scores]
+                z = sum(ex)
+                for d in range(hd):
+                    att[i][h * hd + d] = sum(ex[j] / z * v_[j][sl][d] for j in range(len(xs)))
+        new = []
+        for i, x in enumerate(xs):
+            o = lin(att[i], w[f"l{layer}.o_w"], w[f"l{layer}.o_b"])
+            h1 = ln([a + b for a, b in zip(x, o)], w[f"l{layer}.ln1_g"], w[f"l{layer}.ln1_b"])
+            inner = ln(h1, w[f"l{layer}.ln2_g"], w[f"l{layer}.ln2_b"])
+            ff = lin([gelu(t) for t in lin(inner, w[f"l{layer}.ff1_w"], w[f"l{layer}.ff1_b"])],
+                     w[f"l{layer}.ff2_w"], w[f"l{layer}.ff2_b"])
+            new.append([a + b for a, b in zip(h1, ff)])
+        xs = new
+    return np.array(xs)
+
+
+def test_matches_naive_evaluation():
+    w = tf.init_weights(30, seed=1, std=0.5, **SMALL)
+    ids = np.array([[2, 7, 9, 1, 3, 0, 0], [2, 5, 3, 0, 0, 0, 0]])
+    mask = (np.arange(7)[None, :] < np.array([[5], [3]])).astype(int)
+    fast = tf.encode(w, ids, mask)
+    for row in range(2):
+        slow = _naive(w, ids[row], mask[row])
+        n = mask[row].sum()
+        assert np.allclose(fast[row, :n], slow[:n], atol=1e-5)
+
+
+def test_padding_does_not_change_outputs():
+    w = tf.init_weights(30, seed=2, std=0.5, **SMALL)
+    ids = np.array([[2, 7, 9, 3]])
+    mask = np.ones((1, 4), dtype=int)
+    padded = np.concatenate([ids, np.zeros((1, 6), dtype=int)], axis=1)
+    pmask = np.concatenate([mask, np.zeros((1, 6), dtype=int)], axis=1)
+    assert np.allclose(tf.encode(w, ids, mask), tf.encode(w, padded, pmask)[:, :4], atol=1e-9)
+
+
+def test_gelu_close_to_exact():
+    xs = np.linspace(-6, 6, 101)
+    exact = np.array([0.5 * x * (1 + math.erf(x / math.sqrt(2))) for x in xs])
+    assert np.max(np.abs(tf.gelu(xs) - exact)) < 1e-6
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_spark_jobs_match_direct_evaluation(spark, parts):
+    w = tf.init_weights(30, seed=3, std=0.5, **SMALL)
+    rows = []
+    for i in range(9):
+        n = 2 + i % 5
+        ids = [2] + [5 + (i * 7 + j) % 25 for j in range(n - 2)] + [3] + [0] * (10 - n)
+        labels = [-100] * 10
+        labels[1] = ids[1]
+        rows.append((i, ids, [1] * n + [0] * (10 - n), labels))
+    df = spark.createDataFrame(rows, "k long, input_ids array<int>, attention_mask array<int>, "
+                                     "labels array<int>").repartition(parts)
+    bc = spark.sparkContext.broadcast(w)
+    emb = {r.k: r.embedding for r in tf.transformer_embed(df, bc, ["k"], max_len=10, rows=4).collect()}
+    probs = {r.k: r.prob for r in tf.transformer_scores(df, bc, ["k"], max_len=10, rows=4).collect()}
+    preds = {r.k: r for r in tf.transformer_masked_predictions(df, bc, ["k"], max_len=10, rows=4).collect()}
+    for k, ids, mask, labels in rows:
+        n = sum(mask)
+        hidden = tf.encode(w, np.array([ids[:n]]), np.array([mask[:n]]))
+        assert np.allclose(emb[k], hidden[0, 0], atol=1e-5)
+        assert math.isclose(probs[k], tf.class_probs(w, hidden)[0, 1], abs_tol=1e-9)
+        logits = tf.token_logits(w, hidden[0, 1])
+        assert preds[k].pred_id == int(np.argmax(logits))
+        want = float(np.log(np.exp(logits - logits.max()).sum()) + logits.max() - logits[labels[1]])
+        assert math.isclose(preds[k].loss, want, rel_tol=1e-9, abs_tol=1e-9)
