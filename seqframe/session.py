@@ -48,22 +48,6 @@ def build_session(master: str | None = None, app_name: str = "seqframe",
     return configure(spark)
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    Jobs write intermediate and result tables below it so that every executor
-    (and a restarted job) sees them. The folder must be set by the cluster or
-    the caller; nothing falls back to a machine-local temporary folder.
-    """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder")
-    return path
-
-
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or set ``fallback`` when none is set."""
     path = spark.conf.get("spark.checkpoint.dir", None)

@@ -44,11 +44,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a completed Parquet table (with its success marker) is at ``path``."""
-    return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
-
-
 def mark_complete(spark: SparkSession, folder: str) -> None:
     fs, _, jvm = _fs(spark, folder)
     fs.create(jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/" + COMPLETE_MARKER), False).close()
