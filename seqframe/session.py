@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on. Duplicate keys in a JSON object keep their last
@@ -37,6 +38,9 @@ def build_session(master: str | None = None, app_name: str = "seqframe",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    elif not SparkConf().contains("spark.master"):
+        # Run directly with ``python -m``: use the local cores.
+        builder = builder.master("local[*]")
     for key, value in {**RECOMMENDED_CONF, **REQUIRED_CONF}.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
