@@ -57,6 +57,11 @@ def _children(spark: SparkSession, base: str) -> list[tuple[str, str]]:
             for s in fs.listStatus(hpath) if s.isDirectory()]
 
 
+def list_folders(spark: SparkSession, base: str) -> list[tuple[str, str]]:
+    """(name, path) of the folders directly below ``base``."""
+    return _children(spark, base)
+
+
 def complete_run(spark: SparkSession, base: str) -> str | None:
     """The newest complete ``run-*`` folder below ``base``, if any."""
     runs = sorted(name for name, _ in _children(spark, base) if name.startswith("run-"))

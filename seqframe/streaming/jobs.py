@@ -12,6 +12,8 @@ tests; a long-running deployment passes a processing-time trigger instead.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,8 @@ from seqframe.operators.vocab import encode_tokens
 from seqframe.operators.sequences import list_length
 from seqframe.plans.preprocess import param_key
 from seqframe.session import configure, output_path
-from seqframe.sources.sinks import batch_folders, is_folder, latest_batch, write_batch
+from seqframe.sources.sinks import (batch_folders, is_folder, latest_batch, list_folders,
+                                    write_batch, write_table)
 from seqframe.sources.tables import APP_SOURCES, SCHEMAS, read_table, table_path
 
 
@@ -58,8 +61,8 @@ def _run(writer, available_now: bool = True, timeout: float | None = None):
     return query
 
 
-def _paths(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:
-    base = output_path(spark, job, param_key(data_dir=data_dir))
+def _paths(spark: SparkSession, job: str, data_dir: str, **params) -> tuple[str, str]:
+    base = output_path(spark, job, param_key(data_dir=data_dir, **params))
     return base + "/table", base + "/checkpoint"
 
 
@@ -125,37 +128,68 @@ def _latest(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def stream_latest_app_list(spark: SparkSession, data_dir: str) -> DataFrame:
+KEY_BUCKETS = 64
+
+
+def _bucket_versions(spark: SparkSession, table: str, before: int | None = None) -> dict[int, str]:
+    """For each key bucket, its folder in the newest complete version (below ``before``)."""
+    latest: dict[int, tuple[int, str]] = {}
+    for batch, folder in batch_folders(spark, table, "v=").items():
+        if before is not None and batch >= before:
+            continue
+        for name, path in list_folders(spark, folder):
+            if name.startswith("bucket="):
+                b = int(name[len("bucket="):])
+                if b not in latest or batch > latest[b][0]:
+                    latest[b] = (batch, path)
+    return {b: path for b, (_, path) in latest.items()}
+
+
+def stream_latest_app_list(spark: SparkSession, data_dir: str,
+                           buckets: int = KEY_BUCKETS) -> DataFrame:
     """Latest list per application, upserted as uploads arrive from all sources.
 
     A streaming ``min`` over the winner ordering keeps each key's current
-    winner in state; update mode emits only keys touched by the batch, which
-    are merged into the keyed table (an anti-join of the previous version
-    plus the new winners), written as a new version per batch id.
+    winner in state; update mode emits only the keys a batch touched. The
+    keyed table is split into hash buckets of ``apply_no``; each batch
+    rewrites only the buckets it touches (previous rows of those buckets,
+    minus the touched keys, plus their new winners) into a new version, and
+    readers take every bucket from its newest complete version.
     """
     configure(spark)
-    table, ckpt = _paths(spark, "stream_latest_app_list", data_dir)
+    table, ckpt = _paths(spark, "stream_latest_app_list", data_dir, buckets=buckets)
     streams = None
     for source, name in APP_SOURCES:
         s = read_stream(spark, data_dir, name).select(
             "apply_no", "collected_at", "app_name", F.lit(source).alias("source"))
         streams = s if streams is None else streams.unionByName(s)
     winners = latest_per_key(streams)
+    bucket = F.pmod(F.xxhash64("apply_no"), F.lit(buckets)).cast("int")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = latest_batch(spark, table, before=batch_id)
-        if prev is None:
-            merged = batch
-        else:
-            current = spark.read.parquet(prev)
-            keys = batch.select("apply_no")
-            merged = current.join(keys, "apply_no", "left_anti").unionByName(batch)
-        write_batch(spark, merged.repartition("apply_no"), table, "v=", batch_id)
+        if batch_id in batch_folders(spark, table, "v="):
+            return
+        batch = batch.withColumn("bucket", bucket).persist()
+        touched = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
+        previous = _bucket_versions(spark, table, before=batch_id)
+        paths = [previous[b] for b in touched if b in previous]
+        merged = batch
+        if paths:
+            current = spark.read.schema(_LATEST_SCHEMA).parquet(*paths).withColumn("bucket", bucket)
+            merged = current.join(batch.select("apply_no"), "apply_no", "left_anti").unionByName(batch)
+        write_table(merged, f"{table}/v={batch_id:012d}-{uuid.uuid4().hex[:8]}",
+                    partition_by=["bucket"])
+        batch.unpersist()
 
     _run(winners.writeStream.outputMode("update").option("checkpointLocation", ckpt)
          .foreachBatch(merge))
-    return _latest(spark, table,
-                   "apply_no long, collected_at timestamp, app_name string, source string")
+    paths = list(_bucket_versions(spark, table).values())
+    if not paths:
+        return spark.createDataFrame([], _LATEST_SCHEMA)
+    return spark.read.schema(_LATEST_SCHEMA).parquet(*paths)
+
+
+_LATEST_SCHEMA = "apply_no long, collected_at timestamp, app_name string, source string"
 
 
 def stream_validate_app_lists(spark: SparkSession, data_dir: str) -> DataFrame:

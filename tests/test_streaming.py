@@ -46,10 +46,14 @@ def test_restart_picks_up_new_files_once(spark, sf001):
     main = spark.read.parquet(f"{sf001}/applist_main.parquet")
     first, second = main.randomSplit([0.5, 0.5], seed=7)
     first.write.parquet(f"{folder}/applist_main.parquet")
-    spark.read.parquet(f"{sf001}/saved_vocab.parquet").write.parquet(f"{folder}/saved_vocab.parquet")
+    for name in ("saved_vocab", "applist_backfill", "applist_partner"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
     assert jobs.stream_encode_app_lists(spark, folder).count() == first.count()
     jobs.stream_token_counts(spark, folder)
+    jobs.stream_latest_app_list(spark, folder, buckets=4)
     second.write.mode("append").parquet(f"{folder}/applist_main.parquet")
+    latest = _rows(jobs.stream_latest_app_list(spark, folder, buckets=4))
+    assert latest == _rows(applists.latest_snapshots(spark, folder))
     want = _rows(applists.encode_with_saved_vocab(spark, folder))
     assert len(want) == main.count()
     assert _rows(jobs.stream_encode_app_lists(spark, folder)) == want
