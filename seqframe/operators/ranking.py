@@ -44,7 +44,12 @@ def running_totals(df: DataFrame, group_cols: list[str], order_col: str,
         return _bucketed_totals(df.withColumn("__sf_bucket", F.col(bucket_col)), df.columns,
                                 group_cols, order_col, sum_cols, keep_bucket)
     if buckets is None:
-        buckets = bucket_count(df.count())
+        rows = df.count()
+        if rows <= ROWS_PER_BUCKET:
+            # Small enough for one window task per group: no edges needed.
+            return _bucketed_totals(df.withColumn("__sf_bucket", F.lit(0)), df.columns,
+                                    group_cols, order_col, sum_cols, keep_bucket)
+        buckets = bucket_count(rows)
     fractions = [i / buckets for i in range(1, buckets)]
     accuracy = max(10000, 10 * buckets)
     bounds = (df.groupBy(*group_cols)

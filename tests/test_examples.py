@@ -102,3 +102,11 @@ def test_running_totals_with_checkpointed_edges(spark, monkeypatch):
     out = ranking.running_totals(df, ["g"], "x", ["v"], buckets=8)
     assert out.where(F.col("cum_v") != 2 * (F.col("x") + 1)).count() == 0
     assert out.count() == 200
+
+
+def test_running_totals_with_fixed_edges(spark):
+    from seqframe.operators import ranking
+    df = spark.createDataFrame([(g, float(i), 1) for g in range(3) for i in range(120)],
+                               "g int, x double, v int")
+    out = ranking.running_totals(df, ["g"], "x", ["v"], buckets=6)
+    assert out.where(F.col("cum_v") != F.col("x") + 1).count() == 0
