@@ -33,8 +33,13 @@ def _parsed_main(spark: SparkSession, data_dir: str, descending: bool) -> DataFr
 
 
 def parse_app_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each main-table list as app names, most recently updated first."""
-    return _parsed_main(spark, data_dir, True)
+    """Each main-table list as app names, most recently updated first.
+
+    The preprocessing job parses every source with these rules and writes
+    the result; the main-table rows are read from there.
+    """
+    return (stored_tokens(spark, data_dir).where(F.col("source") == "main")
+            .select("apply_no", "collected_at", "tokens"))
 
 
 def parse_app_lists_ascending(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqframe import config
-from seqframe.functions.applist_json import parse_app_lists as parse_lists
 from seqframe.operators.approx import approx_auc, heavy_hitters
 from seqframe.plans.preprocess import stored_tokens
 from seqframe.plans.evaluation import MODEL, _score_samples, oot_pairs
-from seqframe.session import spread
-from seqframe.sources.tables import read_table
 
 
 def approx_top_app_tokens(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
@@ -44,8 +41,7 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_apps(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct app names per upload month (main table)."""
-    main = spread(read_table(spark, data_dir, "applist_main"))
-    parsed = parse_lists(main, status_col=None)
+    parsed = stored_tokens(spark, data_dir).where(F.col("source") == "main")
     tokens = parsed.select(F.trunc("collected_at", "month").alias("month"),
                            F.explode_outer("tokens").alias("token"))
     return tokens.groupBy("month").agg(

@@ -179,3 +179,15 @@ def test_vocab_drift_statuses(spark, sf001):
         assert (s_id, n_id) == (saved.get(token), new.get(token))
         assert status == ("kept" if token in saved and token in new else
                           "added" if token in new else "dropped")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_parse_jobs_match_python(spark, data_root, scale):
+    data_dir = f"{data_root}/{scale}"
+    main = spark.read.parquet(f"{data_dir}/applist_main.parquet").collect()
+    for job, descending in ((applists.parse_app_lists, True),
+                            (applists.parse_app_lists_ascending, False)):
+        got = sorted(repr((r.apply_no, str(r.collected_at), r.tokens)) for r in job(spark, data_dir).collect())
+        want = sorted(repr((r.apply_no, str(r.collected_at).replace("+00:00", ""),
+                            parse(r.app_name, descending=descending)[1])) for r in main)
+        assert got == want
