@@ -187,7 +187,8 @@ def test_parse_jobs_match_python(spark, data_root, scale):
     main = spark.read.parquet(f"{data_dir}/applist_main.parquet").collect()
     for job, descending in ((applists.parse_app_lists, True),
                             (applists.parse_app_lists_ascending, False)):
-        got = sorted(repr((r.apply_no, str(r.collected_at), r.tokens)) for r in job(spark, data_dir).collect())
+        rows = job(spark, data_dir).collect()
+        got = sorted(repr((r.apply_no, str(r.collected_at), r.tokens)) for r in rows)
         want = sorted(repr((r.apply_no, str(r.collected_at).replace("+00:00", ""),
                             parse(r.app_name, descending=descending)[1])) for r in main)
         assert got == want
