@@ -2,8 +2,9 @@
 
 Each position draws its randomness from a 64-bit hash of (seed, epoch, row
 key, position, purpose) instead of a random stream, so a row gets the same
-mask on every run, retry and partitioning, and different rows, positions and
-epochs get independent draws.
+mask on every run, retry and partitioning, and rows with different contents,
+positions and epochs get independent draws. Identical rows share a key and
+so a mask; numbering copies would need a shuffle of the whole table.
 """
 
 from __future__ import annotations
@@ -56,7 +57,7 @@ def mask_tokens(df: DataFrame, vocab_size: int, seed: int = config.SEED,
         ELSE named_struct('inp', x, 'lab', {config.IGNORE_LABEL}) END)"""
     out = df.withColumns({
         "__sf_key": F.expr(f"xxhash64({key_sql})"),
-        "__sf_n": F.size(F.filter(mask_col, lambda m: m == 1)),
+        "__sf_n": framed_length(mask_col),
     })
     out = out.withColumn("__sf_m", F.expr(corrupt))
     return (out.withColumn(ids_col, F.transform("__sf_m", lambda s: s["inp"]))
