@@ -15,7 +15,7 @@ from seqframe.functions.applist_json import UNUSABLE, parse_app_lists as parse_l
 from seqframe.operators import sequences as seq
 from seqframe.operators.snapshots import latest_per_key, repeat_report
 from seqframe.operators.vocab import encode_tokens, token_counts, top_tokens
-from seqframe.plans.preprocess import preprocessed, stored_tokens
+from seqframe.plans.preprocess import preprocessed, stored_checks, stored_tokens
 from seqframe.session import output_path, spread
 from seqframe.sources.sinks import run_once, write_table
 from seqframe.sources.tables import APP_SOURCES, read_app_sources, read_table
@@ -47,31 +47,17 @@ def parse_app_lists_ascending(spark: SparkSession, data_dir: str) -> DataFrame:
     return _parsed_main(spark, data_dir, False)
 
 
-def parsed_sources(spark: SparkSession, data_dir: str, with_source: bool = False,
-                   with_status: bool = False) -> DataFrame:
-    """The union of all sources with their parsed token lists."""
-    df = read_app_sources(spark, data_dir, with_source=with_source)
-    return parse_lists(df, status_col="parse_status" if with_status else None)
-
-
-def validated_app_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw list of every source with its parse status and token count."""
-    df = parsed_sources(spark, data_dir, with_source=True, with_status=True)
-    return df.select("source", "apply_no", "collected_at", F.col("parse_status").alias("status"),
-                     seq.list_length("tokens").alias("n_tokens"), "app_name")
-
-
 def validate_app_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Classify each raw list; unusable ones go to a quarantine table with their text.
 
-    Statuses: null, blank, malformed, not_list, unsortable, empty, ok. One
-    parse pass writes every row's status, partitioned by status, keeping the
-    raw text only on unusable rows; the quarantine table (malformed, not_list
-    and unsortable rows with their raw ``app_name``) and the per-source and
-    status counts are then read from the matching partitions alone.
+    Statuses: null, blank, malformed, not_list, unsortable, empty, ok. The
+    preprocessing job records every row's status (and keeps the raw text of
+    unusable rows), so this job reads that table: it writes the
+    classification partitioned by status, the quarantine table (malformed,
+    not_list and unsortable rows with their raw ``app_name``) from those
+    partitions alone, and the counts per source and status.
     """
-    checked = validated_app_lists(spark, data_dir).withColumn(
-        "app_name", F.when(F.col("status").isin(*UNUSABLE), F.col("app_name")))
+    checked = stored_checks(spark, data_dir)
 
     def build(folder: str) -> None:
         write_table(checked, folder + "/checked", partition_by=["status"])

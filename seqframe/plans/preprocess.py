@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqframe import BUILD_ID, config
-from seqframe.functions.applist_json import parse_app_lists
+from seqframe.functions.applist_json import UNUSABLE, parse_app_lists
 from seqframe.operators.vocab import build_vocab, encode_tokens, token_counts, top_tokens
 from seqframe.session import build_session, input_fingerprint, output_path
 from seqframe.sources.sinks import mark_complete, reuse_or_run, run_once, write_table, write_vocab_mapping
@@ -51,8 +51,11 @@ def run_preprocess(spark: SparkSession, data_dir: str, output_dir: str,
     """Run all stages into the new folder ``output_dir``; returns the table paths."""
     paths = _paths(output_dir)
     union = read_app_sources(spark, data_dir, with_source=True, extra_paths=extra_paths)
-    parsed = parse_app_lists(union, status_col="parse_status").drop("app_name") \
-        .withColumnRenamed("tokens", "app_name")
+    # The raw text is kept only where the list was unusable, for quarantine.
+    parsed = parse_app_lists(union, status_col="parse_status")
+    parsed = (parsed.withColumn("raw_text", F.when(F.col("parse_status").isin(*UNUSABLE),
+                                                   F.col("app_name")))
+              .drop("app_name").withColumnRenamed("tokens", "app_name"))
     write_table(parsed, paths["tokens"])
     tokens = spark.read.parquet(paths["tokens"])
     vocab = build_vocab(top_tokens(token_counts(tokens, "app_name"), min_count, max_vocab_size))
@@ -92,6 +95,17 @@ def stored_tokens(spark: SparkSession, data_dir: str, min_count: int = config.MI
                           F.col("app_name").alias("tokens"))
 
 
+def stored_checks(spark: SparkSession, data_dir: str, min_count: int = config.MIN_APP_COUNT,
+                  max_vocab_size: int = config.MAX_VOCAB_SIZE) -> DataFrame:
+    """Parse status and length of every list, with the raw text of unusable ones."""
+    encoded, _ = preprocessed(spark, data_dir, min_count, max_vocab_size)
+    n = F.when(F.col("app_name").isNull(), F.lit(None).cast("int")) \
+        .otherwise(F.size("app_name").cast("int"))
+    return encoded.select("source", "apply_no", "collected_at",
+                          F.col("parse_status").alias("status"), n.alias("n_tokens"),
+                          F.col("raw_text").alias("app_name"))
+
+
 APP_TABLES = tuple(name for _, name in APP_SOURCES)
 
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from seqframe.operators import sequences as seq
 from seqframe.operators.vocab import (build_vocab, encode_tokens, encode_tokens_by_join,
                                       token_counts, top_tokens)
+from seqframe.functions.applist_json import parse_app_lists
 from seqframe.plans import applists
+from seqframe.sources.tables import read_app_sources
 from tests.pyref import parse
 
 
@@ -44,7 +46,8 @@ def test_counts_match_python(spark, sf001):
 
 def test_encoding_paths_agree_on_tables(spark, sf001):
     vocab = applists.app_vocab(spark, sf001, min_count=2, max_vocab_size=300)
-    parsed = applists.parsed_sources(spark, sf001).withColumn("rid", F.monotonically_increasing_id())
+    raw = read_app_sources(spark, sf001)
+    parsed = parse_app_lists(raw).withColumn("rid", F.monotonically_increasing_id())
     parsed = parsed.select("rid", "tokens").persist()
     a = {r.rid: r.ids for r in encode_tokens(parsed, vocab, "tokens", "ids").collect()}
     b = {r.rid: r.ids for r in encode_tokens_by_join(parsed, vocab, "tokens", "ids").collect()}
