@@ -146,15 +146,16 @@ def parse_app_lists(df: DataFrame, input_col: str = config.INPUT_COL,
                           ELSE IF(schema_of_variant(x.{key_f}) RLIKE '^(DECIMAL|INT|SMALLINT|TINYINT|FLOAT)',
                                   'N', 'B') END
                  END,
-          'key', x.{key_f}, 'pos', i,
+          'key', x.{key_f}, 'pos', i, 'gone', x IS NULL,
           'has', x IS NOT NULL AND x.{name_f} IS NOT NULL,
           'name', CAST(x.{name_f} AS STRING)))"""))
-    # Flags over the elements in one pass: any bad key, any string key, any
-    # numeric key, any element carrying the name key.
+    # Flags over the elements in one pass: a null element, any bad key, any
+    # string key, any numeric key, any element carrying the name key.
     out = out.withColumn(f, F.expr(f"""
-        aggregate({k}, named_struct('b', false, 's', false, 'n', false, 'h', false),
-          (a, x) -> named_struct('b', a.b OR x.cls = 'B', 's', a.s OR x.cls = 'S',
-                                 'n', a.n OR x.cls = 'N', 'h', a.h OR x.has))"""))
+        aggregate({k}, named_struct('z', false, 'b', false, 's', false, 'n', false, 'h', false),
+          (a, x) -> named_struct('z', a.z OR x.gone, 'b', a.b OR x.cls = 'B',
+                                 's', a.s OR x.cls = 'S', 'n', a.n OR x.cls = 'N',
+                                 'h', a.h OR x.has))"""))
     status_expr = f"""
       CASE
         WHEN {raw} IS NULL THEN 'null'
@@ -163,7 +164,7 @@ def parse_app_lists(df: DataFrame, input_col: str = config.INPUT_COL,
           CASE WHEN try_parse_json({raw}) IS NULL
                     OR NOT {_no_trailing_text(blanked, brackets)} THEN 'malformed'
                ELSE 'not_list' END
-        WHEN exists({e}, x -> x IS NULL) THEN 'not_list'
+        WHEN {f}.z THEN 'not_list'
         WHEN size({k}) >= 2 AND ({f}.b OR ({f}.s AND {f}.n)) THEN 'unsortable'
         WHEN NOT {f}.h THEN 'empty'
         ELSE 'ok' END"""
