@@ -7,6 +7,10 @@ distributed skip-gram over the training sequences; candidate checkpoints
 validation examples and the best one is kept. Classification heads are
 MLlib logistic regressions fitted on the weighted training examples only.
 All fitted artefacts are written below the job's output folder.
+
+Embedding, scoring and masked-token prediction also accept ``weights_path``,
+a trained RoPE Transformer checkpoint, evaluated inside the tasks by
+``seqframe.operators.transformer``.
 """
 
 from __future__ import annotations
