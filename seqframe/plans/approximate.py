@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seqframe import config
 from seqframe.operators.approx import approx_auc, heavy_hitters
 from seqframe.plans.preprocess import stored_tokens
-from seqframe.plans.evaluation import MODEL, _score_samples, oot_pairs
+from seqframe.plans.evaluation import MODEL, _score_samples, stored_oot_pairs
 
 
 def approx_top_app_tokens(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
@@ -36,7 +36,7 @@ def approx_quantile_edges(spark: SparkSession, data_dir: str, bins: int = config
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC per model on the OOT pairs from 2,000 equal-frequency score buckets."""
-    return approx_auc(oot_pairs(spark, data_dir), MODEL)
+    return approx_auc(stored_oot_pairs(spark, data_dir), MODEL)
 
 
 def approx_distinct_apps(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

@@ -16,7 +16,7 @@ from seqframe.functions.scores import is_two_logits, logits_to_prob, predict, tw
 from seqframe.operators import metrics as M
 from seqframe.plans.labels import binary_labels
 from seqframe.session import output_path
-from seqframe.sources.sinks import run_once, write_table
+from seqframe.sources.sinks import reuse_or_run, run_once, write_table
 from seqframe.sources.tables import read_table
 
 MODEL = ["model_version"]
@@ -49,9 +49,28 @@ def scored_pairs(spark: SparkSession, data_dir: str, cutoff: str | None = config
 
 
 def oot_pairs(spark: SparkSession, data_dir: str, cutoff: str = config.OOT_CUTOFF) -> DataFrame:
+    """The OOT pairs with a usable probability (joined on the fly)."""
     return scored_pairs(spark, data_dir, cutoff).where(F.col("prob").isNotNull())
 
 
+def stored_oot_pairs(spark: SparkSession, data_dir: str,
+                     cutoff: str = config.OOT_CUTOFF) -> DataFrame:
+    """The OOT pairs, joined once per input and cutoff and then read back.
+
+    The metric jobs share them: the score-to-outcome join, the expensive
+    part at scale, runs once. Reuse is keyed by the cutoff, the code version
+    and the size and age of both input tables.
+    """
+    from seqframe.plans.preprocess import inputs_of, param_key
+    key = param_key(data_dir=data_dir, cutoff=cutoff,
+                    inputs=inputs_of(spark, data_dir, ("score_log", "loan_outcome")))
+    pairs = oot_pairs(spark, data_dir, cutoff).select(
+        "score_id", "apply_no", "model_version", "prob", "label")
+    folder = reuse_or_run(spark, output_path(spark, "oot_pairs", key),
+                          lambda f: write_table(pairs, f + "/pairs"))
+    return spark.read.parquet(folder + "/pairs")
+
+
 def evaluate_logged_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                            cutoff: str = config.OOT_CUTOFF) -> DataFrame:
     """AUC and KS per model on the OOT pairs; the pairs are written with their keys."""
@@ -65,22 +84,22 @@ def evaluate_logged_scores(spark: SparkSession, data_dir: str, output_dir: str |
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC AUC per model on the OOT pairs."""
-    return M.auc_ks(oot_pairs(spark, data_dir), MODEL).select("model_version", "auc")
+    return M.auc_ks(stored_oot_pairs(spark, data_dir), MODEL).select("model_version", "auc")
 
 
 def ks_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """KS separation per model on the OOT pairs."""
-    return M.auc_ks(oot_pairs(spark, data_dir), MODEL).select("model_version", "ks")
+    return M.auc_ks(stored_oot_pairs(spark, data_dir), MODEL).select("model_version", "ks")
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, precision, recall and F1 of 0.5-threshold predictions per model."""
-    return M.confusion_metrics(oot_pairs(spark, data_dir), MODEL)
+    return M.confusion_metrics(stored_oot_pairs(spark, data_dir), MODEL)
 
 
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model with the highest OOT AUC (ties to the smallest name)."""
-    auc = M.auc_ks(oot_pairs(spark, data_dir), MODEL).select("model_version", "auc")
+    auc = M.auc_ks(stored_oot_pairs(spark, data_dir), MODEL).select("model_version", "auc")
     return auc.orderBy(F.col("auc").desc(), F.col("model_version").asc()).limit(1)
 
 
@@ -136,7 +155,7 @@ def psi(spark: SparkSession, data_dir: str, cutoff: str = config.OOT_CUTOFF) ->
 
 def score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal-frequency score bands per model on the OOT pairs."""
-    return M.score_bands(oot_pairs(spark, data_dir), MODEL)
+    return M.score_bands(stored_oot_pairs(spark, data_dir), MODEL)
 
 
 def score_psi_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,5 +41,6 @@ def test_python_only_where_meant(spark, sf001):
 
 
 def test_filters_reach_the_scan(spark, sf001):
-    plan = _plan(evaluation.roc_auc(spark, sf001))
-    assert "PushedFilters: [In(dpd5_ever, [0,1])" in plan or "In(dpd5_ever" in plan
+    plan = _plan(evaluation.oot_pairs(spark, sf001))
+    assert "PushedFilters: [In(dpd5_ever, [0,1])" in plan
+    assert "GreaterThanOrEqual(apply_time" in plan
