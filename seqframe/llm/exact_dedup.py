@@ -20,8 +20,12 @@ from seqframe.llm.batches import read_corpus
 from seqframe.session import output_path
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on local disk, without reserving megabytes ahead for each small store.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 # Groups of at least this share of all documents are found first and joined
 # through a broadcast table, which thus has at most as many rows.
 HOT_GROUPS = 1000
@@ -49,8 +53,9 @@ def digest_state(arrivals: DataFrame, folder: str) -> DataFrame:
     the same state.
     """
     spark = arrivals.sparkSession
-    before = spark.conf.get(STATE_STORE_SETTING, None)
-    spark.conf.set(STATE_STORE_SETTING, STATE_STORE)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         groups = arrivals.groupBy("digest").agg(F.max("id").alias("keep"),
                                                 F.count(F.lit(1)).alias("copies"))
@@ -58,10 +63,11 @@ def digest_state(arrivals: DataFrame, folder: str) -> DataFrame:
                  .option("checkpointLocation", folder).trigger(availableNow=True).start())
         query.awaitTermination()
     finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE_SETTING)
-        else:
-            spark.conf.set(STATE_STORE_SETTING, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     state = spark.read.format("statestore").load(folder)
     keep, copies = state.schema["value"].dataType.names
     return state.select("key.digest", F.col("value")[keep].alias("keep"),
