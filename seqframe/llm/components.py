@@ -22,8 +22,8 @@ def components(links: DataFrame) -> DataFrame:
         lowest = pairs.groupBy("node").agg(F.min("near").alias("low"))
         return pairs.join(lowest, "node")
 
-    edges = links.where("a != b").select(F.greatest("a", "b").alias("hi"),
-                                         F.least("a", "b").alias("lo")).distinct()
+    edges = stored(links.where("a != b").select(F.greatest("a", "b").alias("hi"),
+                                                F.least("a", "b").alias("lo")).distinct(), "components")
     before = None
     while True:
         up = hang(edges.select(F.col("hi").alias("node"), F.col("lo").alias("near"))

@@ -149,7 +149,8 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     met = _in_parts(posted, ["key"], POSTED_PART).mapInArrow(_count_collisions, "a long, b long")
     families = components(met).withColumnRenamed("root", "family")
 
-    members = docs.join(families, "id").select("family", "id", "text")
+    # Merged by key at any size: the texts of a large corpus move once, as planned for.
+    members = docs.join(families.hint("merge"), "id").select("family", "id", "text")
     full = stored(members.mapInArrow(_full_sets, "family long, id long, shingles binary"), "near_dedup")
     linked = components(_in_parts(full, ["family"], FAMILY_PART).mapInArrow(_confirm, "a long, b long"))
 
