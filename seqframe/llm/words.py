@@ -34,6 +34,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def prefix_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash for each run of ``length`` bytes."""
+    power, inverse = _power_tables(len(data) + 1)
+    values = data.astype(np.uint64) + np.uint64(1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * power[:len(data)])])
+    return mix((sums[length:] - sums[:-length]) * inverse[:len(data) - length + 1])
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A hash per word, A-Z lower-cased, and where each text's words start."""
     data, starts = text_bytes(texts)
