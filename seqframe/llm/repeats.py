@@ -49,7 +49,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
         step = min(width, wanted - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
-    text = np.searchsorted(offsets, np.arange(len(least)), side="right") - 1
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(least)]
     inside = np.flatnonzero(np.arange(len(least)) + LENGTH <= offsets[text + 1])
     at = (least[inside] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
     if not len(inside):
