@@ -27,7 +27,7 @@ LENGTH = 50  # bytes of a repeated string
 GRAM = 20    # bytes of an anchor
 STEP = 8
 # Documents per bucket, on average.
-BUCKET_DOCUMENTS = 5000
+BUCKET_DOCUMENTS = 2500
 
 _HEAD = np.dtype([("anchor", "<i8"), ("id", "<i8"), ("start", "<i8"), ("size", "<i4"), ("lead", "<i4")])
 
@@ -93,7 +93,7 @@ def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
 
 
 def _shared(batches):
-    """Per document, its anchors that another document has, too."""
+    """Documents and their anchors that another document has, too."""
     for table, starts in whole_runs(batches, ["bucket"]):
         for a, b in zip(starts[:-1], starts[1:]):
             part = table.slice(a, b - a)
@@ -102,12 +102,8 @@ def _shared(batches):
             hashes, ids = hashes[order], ids[order]
             run = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
             both = np.minimum.reduceat(ids, run) != np.maximum.reduceat(ids, run)
-            mine = np.flatnonzero(np.repeat(both, np.diff(np.append(run, len(ids)))))
-            mine = mine[np.argsort(ids[mine], kind="stable")]
-            rows = _split(mine, ids)
-            yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in rows], pa.int64()),
-                                              pa.array([hashes[r].tobytes() for _, r in rows], pa.binary())],
-                                             ["id", "anchors"])
+            mine = np.repeat(both, np.diff(np.append(run, len(ids))))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[mine]), pa.array(hashes[mine])], ["id", "anchor"])
 
 
 def _contexts(buckets: int):
@@ -116,7 +112,7 @@ def _contexts(buckets: int):
         for part in text_slices(batches, "text"):
             data, offsets = text_bytes(part.column("text"))
             found = anchors(data, offsets)
-            shared = _joined(part.column("anchors").flatten(), np.int64)
+            shared = part.column("anchors").flatten().to_numpy()
             rows = np.flatnonzero(np.isin(found["hash"], shared))
             heads = np.zeros(len(rows), _HEAD)
             first = found["first"][rows]
@@ -203,24 +199,22 @@ def _covered(batches):
             first = np.flatnonzero(fresh)
             last = np.append(first[1:], len(hit)) - 1
             shift = heads["start"] - begin
-            ranges = np.column_stack([starts[hit[first]] + shift[context[first]],
-                                      starts[hit[last]] + shift[context[last]] + LENGTH])
-            ids = owners[hit[first]]
-            rows = _split(np.argsort(ids, kind="stable"), ids)
-            yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in rows], pa.int64()),
-                                              pa.array([ranges[r].tobytes() for _, r in rows], pa.binary())],
-                                             ["id", "ranges"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(owners[hit[first]]), pa.array(starts[hit[first]] + shift[context[first]]),
+                 pa.array(starts[hit[last]] + shift[context[last]] + LENGTH)], ["id", "start", "end"])
 
 
 def _remove(batches):
     for part in text_slices(batches, "text"):
         texts, kept, removed, spans = part.column("text").to_pylist(), [], [], []
-        for text, ranges in zip(texts, part.column("ranges").to_pylist()):
+        for i, text in enumerate(texts):
+            ranges = [part.column(c)[i].values for c in ("starts", "ends")]
+            ranges = None if ranges[0] is None else [r.to_numpy() for r in ranges]
             data = np.frombuffer((text or "").encode(), np.uint8)
             edges = np.zeros(len(data) + 1, np.int32)
-            for a, b in np.frombuffer(b"".join(ranges or ()), np.int64).reshape(-1, 2):
-                edges[a] += 1
-                edges[min(b, len(data))] -= 1
+            if ranges is not None:
+                np.add.at(edges, ranges[0], 1)
+                np.add.at(edges, ranges[1], -1)
             gone = np.cumsum(edges[:-1]) > 0
             kept.append(data[~gone].tobytes())
             removed.append(int(gone.sum()))
@@ -249,16 +243,17 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     shared = stored(others.mapInArrow(_posted(buckets), "bucket long, anchors binary, ids binary")
                     .repartition(buckets, "bucket").sortWithinPartitions("bucket")
-                    .mapInArrow(_shared, "id long, anchors binary"), "repeats")
-    wanted = shared.groupBy("id").agg(F.collect_list("anchors").alias("anchors"))
+                    .mapInArrow(_shared, "id long, anchor long"), "repeats")
+    wanted = shared.groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
     ranges = (others.join(wanted.hint("merge"), "id")
               .select("id", "text", "anchors")
               .mapInArrow(_contexts(buckets), "bucket long, heads binary, text binary")
               .repartition(buckets, "bucket").sortWithinPartitions("bucket")
-              .mapInArrow(_covered, "id long, ranges binary"))
-    whole = copies.select("id", F.unhex(F.concat(F.lit("00" * 8), F.lit("ffffffffffffff3f"))).alias("ranges"))
-    removed = stored(ranges.union(whole), "repeats").groupBy("id").agg(F.collect_list("ranges").alias("ranges"))
-    return (docs.join(removed.hint("merge"), "id", "left").select("id", "text", "ranges")
+              .mapInArrow(_covered, "id long, start long, end long"))
+    whole = copies.select("id", F.lit(0).cast("long").alias("start"), F.col("size").cast("long").alias("end"))
+    removed = (stored(ranges.union(whole), "repeats").groupBy("id")
+               .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
+    return (docs.join(removed.hint("merge"), "id", "left").select("id", "text", "starts", "ends")
             .mapInArrow(_remove, "id long, kept binary, n_removed long, n_spans long")
             .withColumnRenamed("id", key))
 
