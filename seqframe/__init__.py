@@ -10,18 +10,6 @@ laptop session or a large cluster.
 
 __version__ = "0.1.0"
 
-
-def _build_id() -> str:
-    """Hash of the package sources: written outputs are keyed by it, so a
-    changed job never reuses tables written by an older version of itself."""
-    import hashlib
-    import pathlib
-    digest = hashlib.sha1(__version__.encode())
-    root = pathlib.Path(__file__).parent
-    for path in sorted(root.rglob("*.py")):
-        digest.update(path.relative_to(root).as_posix().encode())
-        digest.update(path.read_bytes())
-    return digest.hexdigest()[:12]
-
-
-BUILD_ID = _build_id()
+# Raised by hand when a job's written tables or stream state change meaning:
+# tables and checkpoints written under another number are left alone.
+OUTPUT_FORMAT = 2

@@ -120,12 +120,13 @@ def parse_app_lists(df: DataFrame, input_col: str = config.INPUT_COL,
     # True when the text is one array with nothing after it. A text whose
     # only ']' is its last non-blank character cannot hold trailing text;
     # anything else is checked bracket by bracket. (The reader also accepts
-    # a bare object as a one-element array; such text does not end with ']'.)
+    # a bare object as a one-element array; such text does not start with '['.)
     blanked = _blank_strings(raw)
     brackets = f"regexp_replace({blanked}, {_lit(r'[^\[\]{}]')}, '')"
     out = out.withColumn(tail, F.expr(f"""
         CASE WHEN {e} IS NULL THEN NULL
-             WHEN NOT endswith(trim(TRAILING {_WS} FROM {raw}), ']') THEN false
+             WHEN NOT startswith(trim(LEADING {_WS} FROM {raw}), '[')
+                  OR NOT endswith(trim(TRAILING {_WS} FROM {raw}), ']') THEN false
              WHEN length({raw}) - length(replace({raw}, ']', '')) = 1 THEN true
              ELSE {_no_trailing_text(blanked, brackets)} END"""))
     # One struct per element: sort-key class (N numeric, S string, B bad),
@@ -170,6 +171,9 @@ def parse_app_lists(df: DataFrame, input_col: str = config.INPUT_COL,
         ELSE 'ok' END"""
     order = "-x.pos" if descending else "x.pos"
     asc = "false" if descending else "true"
+    # Integers that differ only beyond a double's precision.
+    exact = f"IF(abs(try_variant_get(x.key, '$', 'double')) >= {1 << 53}, " \
+            "coalesce(try_variant_get(x.key, '$', 'decimal(38,0)'), 0), 0)"
     tokens_expr = f"""
       CASE
         WHEN __sf_status = 'null' THEN CAST(NULL AS ARRAY<STRING>)
@@ -180,7 +184,7 @@ def parse_app_lists(df: DataFrame, input_col: str = config.INPUT_COL,
               {asc}), x -> x.has), x -> x.name)
         ELSE transform(filter(sort_array(
               transform({k}, x -> named_struct('key', coalesce(try_variant_get(x.key, '$', 'double'), 0D),
-                                               'pos', {order}, 'has', x.has, 'name', x.name)),
+                                               'exact', {exact}, 'pos', {order}, 'has', x.has, 'name', x.name)),
               {asc}), x -> x.has), x -> x.name) END"""
     out = (out.withColumn("__sf_status", F.expr(status_expr))
            .withColumn(tokens_col, F.expr(tokens_expr)))

@@ -51,14 +51,9 @@ def heavy_hitters(tokens: DataFrame, column: str = "token", top: int = 100,
 
 
 def approx_auc(pairs: DataFrame, group_cols: list[str], score_col: str = "prob",
-               label_col: str = "label", buckets: int = 2000,
-               accuracy: int = 20000) -> DataFrame:
-    """AUC per group from equal-frequency score buckets (one class gives 0.0)."""
-    fractions = [i / buckets for i in range(1, buckets)]
-    bounds = pairs.groupBy(*group_cols).agg(
-        F.percentile_approx(score_col, fractions, accuracy).alias("__sf_b"))
-    binned = pairs.join(fixed_table(bounds), group_cols, "inner").withColumn(
-        "__sf_bucket", F.size(F.filter("__sf_b", lambda b: b < F.col(score_col))))
+               label_col: str = "label", buckets: int = 100_000) -> DataFrame:
+    """AUC per group from equal intervals of a score between 0 and 1 (one class gives 0.0)."""
+    binned = pairs.withColumn("__sf_bucket", F.floor(F.col(score_col) * buckets))
     per = binned.groupBy(*group_cols, "__sf_bucket").agg(
         F.count_if(F.col(label_col) == 1).alias("pos"),
         F.count_if(F.col(label_col) != 1).alias("neg"))

@@ -35,11 +35,11 @@ def approx_quantile_edges(spark: SparkSession, data_dir: str, bins: int = config
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """AUC per model on the OOT pairs from 2,000 equal-frequency score buckets."""
+    """AUC per model on the OOT pairs from 100,000 equal score intervals."""
     return approx_auc(stored_oot_pairs(spark, data_dir), MODEL)
 
 
-def approx_distinct_apps(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_apps(spark: SparkSession, data_dir: str, rsd: float = 0.004) -> DataFrame:
     """HyperLogLog estimate of distinct app names per upload month (main table)."""
     parsed = stored_tokens(spark, data_dir).where(F.col("source") == "main")
     tokens = parsed.select(F.trunc("collected_at", "month").alias("month"),

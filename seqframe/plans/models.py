@@ -7,10 +7,6 @@ distributed skip-gram over the training sequences; candidate checkpoints
 validation examples and the best one is kept. Classification heads are
 MLlib logistic regressions fitted on the weighted training examples only.
 All fitted artefacts are written below the job's output folder.
-
-Embedding, scoring and masked-token prediction also accept ``weights_path``,
-a trained RoPE Transformer checkpoint, evaluated inside the tasks by
-``seqframe.operators.transformer``.
 """
 
 from __future__ import annotations
@@ -26,7 +22,6 @@ from pyspark.sql import functions as F
 
 from seqframe import config
 from seqframe.operators import encoder as enc
-from seqframe.operators import transformer as tf
 from seqframe.operators import metrics as M
 from seqframe.plans.applists import encode_app_sequences, framed_inputs
 from seqframe.plans.examples import build_cls_examples, build_mlm_examples
@@ -102,32 +97,20 @@ def _encoder(spark: SparkSession, data_dir: str):
     return spark.sparkContext.broadcast(matrix)
 
 
-def embed_sequences(spark: SparkSession, data_dir: str, weights_path: str | None = None) -> DataFrame:
+def embed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """One encoder vector per framed app sequence of the union.
 
-    By default the pre-trained pooled encoder; with ``weights_path`` (a
-    ``numpy.savez`` checkpoint of a trained Transformer encoder) its output at
-    the [CLS] position.
+    The vector is the mean of the sequence's pre-trained app-id embeddings.
     """
     framed = framed_inputs(encode_app_sequences(spark, data_dir))
     keys = ["apply_no", "collected_at"]
-    if weights_path:
-        return tf.transformer_embed(framed, _checkpoint(spark, weights_path), keys)
     return enc.embed(framed, _encoder(spark, data_dir), keys)
 
 
-def _checkpoint(spark: SparkSession, weights_path: str):
-    return spark.sparkContext.broadcast(tf.load_weights(spark, weights_path))
-
-
-def predict_masked_tokens(spark: SparkSession, data_dir: str,
-                          weights_path: str | None = None) -> DataFrame:
-    """Predicted app id and loss at every masked position of the validation examples
-    (with ``weights_path``, from a trained Transformer checkpoint)."""
+def predict_masked_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted app id and loss at every masked position of the validation examples."""
     valid = build_mlm_examples(spark, data_dir).where(F.col("split") == "valid")
     keys = ["apply_no", "collected_at"]
-    if weights_path:
-        return tf.transformer_masked_predictions(valid, _checkpoint(spark, weights_path), keys)
     return enc.masked_predictions(valid, _encoder(spark, data_dir), keys)
 
 
@@ -181,16 +164,8 @@ def _positive_prob(df: DataFrame) -> DataFrame:
     return df.withColumn("prob", vector_to_array("probability").getItem(1).cast("double"))
 
 
-def score_sequences(spark: SparkSession, data_dir: str, weights_path: str | None = None) -> DataFrame:
-    """Positive-class probability of every framed app sequence of the union.
-
-    By default the pooled encoder with the fitted head; with ``weights_path``
-    a trained Transformer checkpoint with its own linear head.
-    """
-    if weights_path:
-        framed = framed_inputs(encode_app_sequences(spark, data_dir))
-        return tf.transformer_scores(framed, _checkpoint(spark, weights_path),
-                                     ["apply_no", "collected_at"])
+def score_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive-class probability of every framed app sequence of the union."""
     vecs = embed_sequences(spark, data_dir).withColumn("features", array_to_vector("embedding"))
     scored = _positive_prob(_head(spark, data_dir).transform(vecs))
     return scored.select("apply_no", "collected_at", "prob")

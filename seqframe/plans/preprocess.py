@@ -25,7 +25,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqframe import BUILD_ID, config
+from seqframe import OUTPUT_FORMAT, config
 from seqframe.functions.applist_json import UNUSABLE, parse_app_lists
 from seqframe.operators.vocab import build_vocab, encode_tokens, token_counts, top_tokens
 from seqframe.session import build_session, input_fingerprint, output_path
@@ -34,8 +34,8 @@ from seqframe.sources.tables import APP_SOURCES, read_app_sources, table_path
 
 
 def param_key(**params) -> str:
-    """Short stable name for a parameter set and the code version, keying written outputs."""
-    text = json.dumps({**params, "__build__": BUILD_ID}, sort_keys=True, default=str)
+    """Short stable name for a parameter set and the output format, keying written outputs."""
+    text = json.dumps({**params, "__format__": OUTPUT_FORMAT}, sort_keys=True, default=str)
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 

@@ -124,6 +124,10 @@ def latest_batch(spark: SparkSession, base: str, prefix: str = "v=",
     return found[max(ids)] if ids else None
 
 
+# Characters that JSON allows as they are and YAML does not.
+_YAML_UNSAFE = r"[\x7F-\x9F\u2028\u2029\uFEFF\uFFFE\uFFFF]"
+
+
 def write_vocab_mapping(vocab: DataFrame, path: str) -> str:
     """Save the vocabulary as a UTF-8 YAML mapping of token to id, in id order.
 
@@ -131,10 +135,11 @@ def write_vocab_mapping(vocab: DataFrame, path: str) -> str:
     scalars with JSON escapes, which YAML reads back unchanged. The vocabulary
     is bounded by its cap, so one output file in id order is cheap.
     """
-    lines = vocab.select(
-        "id",
-        F.concat(F.expr("substr(to_json(array(token)), 2, length(to_json(array(token))) - 2)"),
-                 F.lit(": "), F.col("id").cast("string")).alias("value"))
+    token = F.expr("substr(to_json(array(token)), 2, length(to_json(array(token))) - 2)")
+    escaped = F.array_join(F.transform(F.split(token, ""), lambda c: F.when(
+        c.rlike(_YAML_UNSAFE), F.concat(F.lit("\\u"), F.lpad(F.hex(F.ascii(c)), 4, "0"))).otherwise(c)), "")
+    token = F.when(F.col("token").rlike(_YAML_UNSAFE), escaped).otherwise(token)
+    lines = vocab.select("id", F.concat(token, F.lit(": "), F.col("id").cast("string")).alias("value"))
     (lines.repartition(1).sortWithinPartitions("id").select("value")
      .write.mode("errorifexists").option("encoding", "UTF-8").text(path))
     return path

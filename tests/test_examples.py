@@ -110,3 +110,10 @@ def test_running_totals_with_fixed_edges(spark):
                                "g int, x double, v int")
     out = ranking.running_totals(df, ["g"], "x", ["v"], buckets=6)
     assert out.where(F.col("cum_v") != F.col("x") + 1).count() == 0
+
+
+def test_one_output_folder_keeps_cutoffs_apart(spark, sf0001, tmp_path):
+    from seqframe.plans.examples import build_cls_examples
+    sizes = [build_cls_examples(spark, sf0001, cutoff=c, output_dir=str(tmp_path)).where("split = 'oot'").count()
+             for c in ("2026-03-01 00:00:00", "2025-09-01 00:00:00")]
+    assert sizes[0] < sizes[1]

@@ -21,6 +21,8 @@ CASES = [
     ("", [], []), ("[]", [], []), ('[{"a":"x"', [], []), ("[{'a':'x'}]", [], []),
     ('[{"a":"x"}] tail', [], []), ('[{"a":"x"}][]', [], []), ('[{"a":"x]"}]]', [], []),
     ("null", [], []), ('{"a":"x"}', [], []), ("[1,2]", [], []), ("   ", [], []),
+    ('{"a":"x"} ]', [], []), (' {"a":"x","t":1}]', [], []),
+    ('[{"a":"x","t":1700000000000000001},{"a":"y","t":1700000000000000002}]', ["y", "x"], ["x", "y"]),
     (None, None, None),
 ]
 

@@ -1,5 +1,6 @@
 """Run folders: nothing is overwritten, only complete runs are reused."""
 
+import json
 import os
 import tempfile
 
@@ -42,3 +43,13 @@ def test_replayed_batches_write_once(spark):
     assert sorted(sinks.batch_folders(spark, base, "v=")) == [3, 5]
     assert len(os.listdir(base)) == 2
     assert sinks.latest_batch(spark, base, before=5) == sinks.batch_folders(spark, base, "v=")[3]
+
+
+def test_vocab_mapping_escapes_what_yaml_rejects(spark):
+    names = ["a b", "c\u0085d", "e\u007ff", 'g"h\\', "图"]
+    vocab = spark.createDataFrame(list(enumerate(names)), "id int, token string")
+    path = sinks.write_vocab_mapping(vocab, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/vocab")
+    text = "".join(r.value + "\n" for r in spark.read.text(path).collect())
+    assert not set(text) & set(" \u0085\u007f")
+    read = {json.loads(line.rpartition(": ")[0]): int(line.rpartition(": ")[2]) for line in text.splitlines()}
+    assert read == {name: i for i, name in enumerate(names)}
