@@ -28,9 +28,9 @@ from tokenizers.models import BPE
 from seqframe.llm.batches import read_corpus, text_slices
 
 # Distinct fragments, and distinct words, a worker remembers before it starts afresh.
-CACHE_ENTRIES, CACHE_WORDS = 1_500_000, 300_000
+CACHE_ENTRIES, CACHE_WORDS = 800_000, 150_000
 # Text encoded at once: the longer, the more often a fragment is met again.
-ENCODED_BYTES = 8 << 20
+ENCODED_BYTES = 4 << 20
 # Fragments that are normalised and split into words in one call.
 JOINED_FRAGMENTS = 2_000
 _END = ("", (float("inf"), 0))
@@ -161,7 +161,7 @@ class FragmentEncoder:
         return pc.binary_join(pa.ListArray.from_arrays(offsets.astype(np.int32), names), " ")
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def _encoder(definition: str) -> FragmentEncoder:
     return FragmentEncoder(definition)
 
@@ -188,6 +188,8 @@ def encode_texts(docs: DataFrame, definition: str, key: str = "doc_id",
             ids = encoder.encode(part.column("text"))
             yield pa.RecordBatch.from_arrays([part.column("key"), ids, encoder.decode(ids)],
                                              ["key", "ids", "decoded"])
+        # The worker stays for later tasks; what it no longer needs goes back.
+        pa.default_memory_pool().release_unused()
 
     schema = T.StructType([T.StructField("key", docs.schema[key].dataType),
                            T.StructField("ids", T.ArrayType(T.IntegerType())),

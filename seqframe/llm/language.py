@@ -132,7 +132,7 @@ class CrossParser:
         return counts * self._bits / np.maximum(sizes, 1)[:, None]
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def _parser(samples: tuple[tuple[str, bytes], ...]) -> CrossParser:
     return CrossParser(samples)
 
