@@ -71,7 +71,7 @@ def build_mlm_examples(spark: SparkSession, data_dir: str, seed: int = config.SE
     params = dict(data_dir=data_dir, seed=seed, train_ratio=train_ratio, max_len=max_len,
                   mlm_prob=mlm_prob, epochs=epochs, min_count=min_count,
                   max_vocab_size=max_vocab_size, inputs=inputs_of(spark, data_dir, APP_TABLES))
-    base = f"{output_dir or output_path(spark, \'build_mlm_examples\')}/{param_key(**params)}"
+    base = f"{output_dir or output_path(spark, 'build_mlm_examples')}/{param_key(**params)}"
 
     def build(folder: str) -> None:
         encoded, vocab = preprocessed(spark, data_dir, min_count, max_vocab_size)
@@ -119,7 +119,7 @@ def build_cls_examples(spark: SparkSession, data_dir: str, cutoff: str = config.
                   use_sample_weight=use_sample_weight, use_time_weight=use_time_weight,
                   min_count=min_count, max_vocab_size=max_vocab_size,
                   inputs=inputs_of(spark, data_dir, APP_TABLES + ("loan_outcome",)))
-    base = f"{output_dir or output_path(spark, \'build_cls_examples\')}/{param_key(**params)}"
+    base = f"{output_dir or output_path(spark, 'build_cls_examples')}/{param_key(**params)}"
 
     def build(folder: str) -> None:
         encoded, _ = preprocessed(spark, data_dir, min_count, max_vocab_size)
