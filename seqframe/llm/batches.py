@@ -14,7 +14,7 @@ from seqframe.session import output_path
 
 # Text handled at once inside a task. Temporary arrays take up to about forty
 # bytes per byte of text, so this bounds a Python worker's memory.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:

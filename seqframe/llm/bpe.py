@@ -10,7 +10,6 @@ and its ids are then looked up for every place where it stands.
 
 from __future__ import annotations
 
-import functools
 import itertools
 import json
 import os
@@ -27,7 +26,7 @@ from tokenizers.models import BPE
 
 from seqframe.llm.batches import read_corpus, text_slices
 
-# Distinct fragments, and distinct words, a worker remembers before it starts afresh.
+# Distinct fragments, and distinct words, a task remembers before it starts afresh.
 CACHE_ENTRIES, CACHE_WORDS = 800_000, 150_000
 # Text encoded at once: the longer, the more often a fragment is met again.
 ENCODED_BYTES = 4 << 20
@@ -161,11 +160,6 @@ class FragmentEncoder:
         return pc.binary_join(pa.ListArray.from_arrays(offsets.astype(np.int32), names), " ")
 
 
-@functools.lru_cache(maxsize=1)
-def _encoder(definition: str) -> FragmentEncoder:
-    return FragmentEncoder(definition)
-
-
 def read_tokenizer(path: str) -> str:
     """A tokenizer definition; a few megabytes, which tasks get with their closure's broadcast."""
     with open(path, encoding="utf-8") as f:
@@ -183,12 +177,14 @@ def encode_texts(docs: DataFrame, definition: str, key: str = "doc_id",
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches):
-        encoder = _encoder(shared.value)
+        encoder = FragmentEncoder(shared.value)
+        ids = None
         for part in text_slices(batches, "text", ENCODED_BYTES):
             ids = encoder.encode(part.column("text"))
             yield pa.RecordBatch.from_arrays([part.column("key"), ids, encoder.decode(ids)],
                                              ["key", "ids", "decoded"])
-        # The worker stays for later tasks; what it no longer needs goes back.
+        # The worker process stays for other jobs' tasks, the memory does not.
+        del encoder, ids
         pa.default_memory_pool().release_unused()
 
     schema = T.StructType([T.StructField("key", docs.schema[key].dataType),
