@@ -15,6 +15,7 @@ from seqframe.session import output_path
 # Text handled at once inside a task. Temporary arrays take up to about forty
 # bytes per byte of text, so this bounds a Python worker's memory.
 SLICE_BYTES = 1 << 20
+BATCH_ROWS = 1000
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -22,6 +23,15 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def small_batches(docs: DataFrame) -> DataFrame:
+    """Have Spark send texts to Python tasks in batches of at most ``BATCH_ROWS`` rows."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    conf = docs.sparkSession.conf
+    if not 0 < int(conf.get(name)) <= BATCH_ROWS:
+        conf.set(name, BATCH_ROWS)
+    return docs
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a step's result to the shared output folder and read it back.
 

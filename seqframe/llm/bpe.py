@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-from seqframe.llm.batches import read_corpus, text_slices
+from seqframe.llm.batches import read_corpus, small_batches, text_slices
 
 # Distinct fragments, and distinct words, a task remembers before it starts afresh.
 CACHE_ENTRIES, CACHE_WORDS = 800_000, 150_000
@@ -190,7 +190,7 @@ def encode_texts(docs: DataFrame, definition: str, key: str = "doc_id",
     schema = T.StructType([T.StructField("key", docs.schema[key].dataType),
                            T.StructField("ids", T.ArrayType(T.IntegerType())),
                            T.StructField("decoded", T.StringType())])
-    return (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    return (small_batches(docs).select(F.col(key).alias("key"), F.col(text).alias("text"))
             .mapInArrow(encode, schema).withColumnRenamed("key", key))
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqframe.llm.batches import read_corpus, text_bytes, text_slices
+from seqframe.llm.batches import read_corpus, small_batches, text_bytes, text_slices
 
 UNKNOWN = "und"
 # Labelled text learned per language: so many documents, and bytes in all.
@@ -181,7 +181,7 @@ def identify(docs: DataFrame, samples: tuple[tuple[str, bytes], ...], text: str
                  pa.array(np.where(known, score, 0.0))], ["row", "lang_pred", "score"])
 
     letters = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-    rows = docs.select(F.struct(*carry).alias("row"), F.col(text).alias("text"), letters.alias("letters"))
+    rows = small_batches(docs).select(F.struct(*carry).alias("row"), F.col(text).alias("text"), letters.alias("letters"))
     if not samples:
         return rows.select("row", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     kind = rows.schema["row"].dataType.simpleString()

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqframe.llm.batches import read_corpus, stored, text_slices, whole_runs
+from seqframe.llm.batches import read_corpus, small_batches, stored, text_slices, whole_runs
 from seqframe.llm.components import components, small_components
 from seqframe.llm.words import mix, shingle_sets
 
@@ -138,7 +138,7 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     a key are one document with its linked texts in common. Other columns are
     left out.
     """
-    docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    docs = small_batches(docs).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     prints = stored(docs.mapInArrow(
         _fingerprints, "id long, size long, identity binary, signature binary, posted array<long>"),
         "near_dedup")

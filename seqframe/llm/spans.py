@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqframe.llm.batches import text_slices
+from seqframe.llm.batches import small_batches, text_slices
 
 # A found span: its kind, code-point start and end, and whether a fixed pattern gave it.
 Span = tuple[str, int, int, bool]
@@ -30,7 +30,7 @@ def find_spans(docs: DataFrame, finder: Callable[[], Callable[[str], list[Span]]
                      for t in part.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(found, SPANS)], ["key", "spans"])
 
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    rows = small_batches(docs).select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
     return rows.mapInArrow(scan, f"key {kind}, spans array<struct<kind:string,start:long,end:long,base:boolean>>"
                            ).withColumnRenamed("key", key)
