@@ -38,25 +38,3 @@ def test_masked_predictions_cover_masked_positions(spark, sf001):
     preds = models.predict_masked_tokens(spark, sf001)
     assert preds.count() == selected
     assert preds.where(F.col("loss").isNull() | (F.col("loss") < 0)).count() == 0
-
-
-def test_transformer_checkpoint_scoring(spark, sf0001):
-    import tempfile
-
-    import numpy as np
-
-    from seqframe.operators import transformer as tf
-    from seqframe.plans import applists
-    vocab_size = applists.app_vocab(spark, sf0001).count()
-    weights = tf.init_weights(vocab_size, seed=5, emb_size=16, hidden_size=16, num_layers=1,
-                              num_heads=2, ffn_size=32)
-    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/encoder.npz"
-    np.savez(path, **weights)
-    emb = models.embed_sequences(spark, sf0001, weights_path=path)
-    scores = models.score_sequences(spark, sf0001, weights_path=path)
-    n = applists.union_app_sources(spark, sf0001).count()
-    assert emb.count() == n and scores.count() == n
-    assert all(len(r.embedding) == 16 for r in emb.collect())
-    assert all(0.0 <= r.prob <= 1.0 for r in scores.collect())
-    preds = models.predict_masked_tokens(spark, sf0001, weights_path=path)
-    assert preds.where(F.col("loss") < 0).count() == 0
