@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,19 @@ from seqframe.session import output_path
 SLICE_BYTES = 1 << 20
 BATCH_ROWS = 1000
 
+_kept: dict[str, Any] = {}
+
+
+def kept_model(build: Callable[[Any], Any], source: Any) -> Any:
+    """``build(source)``, kept in a worker process for its next tasks.
+
+    Only one model is kept: the memory is free again before the next is built.
+    """
+    if _kept.get("source") != source or _kept.get("build") is not build:
+        _kept.clear()
+        _kept.update(build=build, source=source, model=build(source))
+    return _kept["model"]
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A text table as it is stored."""

@@ -24,12 +24,12 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-from seqframe.llm.batches import read_corpus, small_batches, text_slices
+from seqframe.llm.batches import kept_model, read_corpus, small_batches, text_slices
 
-# Distinct fragments, and distinct words, a task remembers before it starts afresh.
-CACHE_ENTRIES, CACHE_WORDS = 800_000, 150_000
+# Distinct fragments, and distinct words, a worker remembers before it starts afresh.
+CACHE_ENTRIES, CACHE_WORDS = 400_000, 100_000
 # Text encoded at once: the longer, the more often a fragment is met again.
-ENCODED_BYTES = 4 << 20
+ENCODED_BYTES = 2 << 20
 # Fragments that are normalised and split into words in one call.
 JOINED_FRAGMENTS = 2_000
 _END = ("", (float("inf"), 0))
@@ -177,15 +177,12 @@ def encode_texts(docs: DataFrame, definition: str, key: str = "doc_id",
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches):
-        encoder = FragmentEncoder(shared.value)
-        ids = None
+        encoder = kept_model(FragmentEncoder, shared.value)
         for part in text_slices(batches, "text", ENCODED_BYTES):
             ids = encoder.encode(part.column("text"))
             yield pa.RecordBatch.from_arrays([part.column("key"), ids, encoder.decode(ids)],
                                              ["key", "ids", "decoded"])
-        # The worker process stays for other jobs' tasks, the memory does not.
-        del encoder, ids
-        pa.default_memory_pool().release_unused()
+            pa.default_memory_pool().release_unused()
 
     schema = T.StructType([T.StructField("key", docs.schema[key].dataType),
                            T.StructField("ids", T.ArrayType(T.IntegerType())),

@@ -9,14 +9,12 @@ estimates the cross-entropy, and the lowest estimate wins.
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqframe.llm.batches import read_corpus, small_batches, text_bytes, text_slices
+from seqframe.llm.batches import kept_model, read_corpus, small_batches, text_bytes, text_slices
 
 UNKNOWN = "und"
 # Labelled text learned per language: so many documents, and bytes in all.
@@ -132,11 +130,6 @@ class CrossParser:
         return counts * self._bits / np.maximum(sizes, 1)[:, None]
 
 
-@functools.lru_cache(maxsize=1)
-def _parser(samples: tuple[tuple[str, bytes], ...]) -> CrossParser:
-    return CrossParser(samples)
-
-
 def language_samples(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
                      documents: int = SAMPLE_DOCUMENTS,
                      size: int = SAMPLE_BYTES) -> tuple[tuple[str, bytes], ...]:
@@ -167,7 +160,7 @@ def identify(docs: DataFrame, samples: tuple[tuple[str, bytes], ...], text: str
     decided by name. Repeated rows stay repeated.
     """
     def parse(batches):
-        parser = _parser(samples)
+        parser = kept_model(CrossParser, samples)
         names = np.array([*parser.languages, UNKNOWN], object)
         for part in text_slices(batches, "text"):
             found = parser.entropies(part.column("text"))
