@@ -38,6 +38,5 @@ PSI_BINS = 10
 PSI_FLOOR = 1e-6
 KS_EPS = 1e-8
 
-# Largest vocabulary that is shipped to every task as an in-memory lookup
-# table; larger ones are joined instead.
-BROADCAST_VOCAB_LIMIT = 2_000_000
+# Largest vocabulary that fits into every task as an in-memory lookup table.
+MAX_LOOKUP_ENTRIES = 2_000_000

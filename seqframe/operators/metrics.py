@@ -9,11 +9,11 @@ shuffle; cumulative counts then use the bucketed running totals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqframe import config
-from seqframe.operators.ranking import exact_quantiles, running_totals
+from seqframe.operators.ranking import exact_quantiles, fixed_table, running_totals
 
 
 def score_curve(pairs: DataFrame, group_cols: list[str], score_col: str = "prob",
@@ -29,9 +29,8 @@ def score_curve(pairs: DataFrame, group_cols: list[str], score_col: str = "prob"
     per_score = (pairs.groupBy(*group_cols, score_col)
                  .agg(F.sum(F.when(F.col(label_col) == 1, 1).otherwise(0)).cast("long").alias("pos"),
                       F.sum(F.when(F.col(label_col) == 1, 0).otherwise(1)).cast("long").alias("neg")))
-    cum = running_totals(per_score, group_cols, score_col, ["pos", "neg"])
-    totals = per_score.groupBy(*group_cols).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    return cum.join(totals, group_cols, "left")
+    return (running_totals(per_score, group_cols, score_col, ["pos", "neg"])
+            .withColumnsRenamed({"total_pos": "P", "total_neg": "N"}))
 
 
 def auc_ks(pairs: DataFrame, group_cols: list[str], score_col: str = "prob",
@@ -102,8 +101,8 @@ def quantile_edges(sample: DataFrame, group_cols: list[str], value_col: str,
 
 
 def inner_edges(edges: DataFrame, group_cols: list[str]) -> DataFrame:
-    """One row per group with its inner edges, from ``quantile_edges`` output."""
-    return edges.groupBy(*group_cols).agg(F.first("inner_edges").alias("inner_edges"))
+    """One fixed row per group with its inner edges, from ``quantile_edges`` output."""
+    return fixed_table(edges.where("bin = 0").select(*group_cols, "inner_edges"))
 
 
 def bin_index(value: str, edges_col: str = "inner_edges"):
@@ -123,14 +122,14 @@ def bin_shares(samples: DataFrame, edges: DataFrame, group_cols: list[str], valu
     binned = (samples.join(inner, group_cols, "inner")
               .select(*group_cols, sample_col, bin_index(value_col).alias("bin")))
     counts = binned.groupBy(*group_cols, sample_col, "bin").agg(F.count(F.lit(1)).alias("rows"))
-    sizes = binned.groupBy(*group_cols, sample_col).agg(F.count(F.lit(1)).alias("__sf_size"))
-    grid = inner.select(*group_cols,
-                        F.explode(F.array(*[F.lit(s) for s in sample_names])).alias(sample_col)) \
-        .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-    out = (grid.join(counts, [*group_cols, sample_col, "bin"], "left")
-           .join(sizes, [*group_cols, sample_col], "left")
-           .withColumn("rows", F.coalesce("rows", F.lit(0)).cast("long")))
-    share = F.when(F.col("__sf_size").isNull() | (F.col("__sf_size") == 0), F.lit(None).cast("double")) \
+    # From here on there is one row per bin: sizes and shares come from the counts.
+    grid = (inner.withColumn(sample_col, F.explode(F.array(*[F.lit(s) for s in sample_names])))
+            .select(*group_cols, sample_col, F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"),
+                    F.lit(0).cast("long").alias("rows")))
+    out = (grid.unionByName(counts.where(F.col(sample_col).isin(*sample_names)))
+           .groupBy(*group_cols, sample_col, "bin").agg(F.sum("rows").alias("rows"))
+           .withColumn("__sf_size", F.sum("rows").over(Window.partitionBy(*group_cols, sample_col))))
+    share = F.when(F.col("__sf_size") == 0, F.lit(None).cast("double")) \
         .otherwise(F.greatest(F.col("rows") / F.col("__sf_size"), F.lit(floor)))
     return out.select(*group_cols, sample_col, "bin", "rows", share.alias("share"))
 
@@ -138,10 +137,11 @@ def bin_shares(samples: DataFrame, edges: DataFrame, group_cols: list[str], valu
 def psi_from_shares(shares: DataFrame, group_cols: list[str], sample_col: str = "sample",
                     expected: str = "expected", actual: str = "actual") -> DataFrame:
     """``sum((a - e) * ln(a / e))`` per group, for groups with both samples non-empty."""
-    e = shares.where(F.col(sample_col) == expected).select(*group_cols, "bin", F.col("share").alias("e"))
-    a = shares.where(F.col(sample_col) == actual).select(*group_cols, "bin", F.col("share").alias("a"))
-    joined = e.join(a, [*group_cols, "bin"], "inner")
-    agg = joined.groupBy(*group_cols).agg(
+    def share(sample: str) -> Column:
+        return F.max(F.when(F.col(sample_col) == sample, F.col("share")))
+
+    paired = shares.groupBy(*group_cols, "bin").agg(share(expected).alias("e"), share(actual).alias("a"))
+    agg = paired.groupBy(*group_cols).agg(
         F.sum((F.col("a") - F.col("e")) * F.log(F.col("a") / F.col("e"))).alias("psi"),
         F.count_if(F.col("a").isNull() | F.col("e").isNull()).alias("__sf_missing"))
     return agg.where(F.col("__sf_missing") == 0).select(*group_cols, "psi")

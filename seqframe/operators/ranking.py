@@ -1,107 +1,75 @@
-"""Distributed running totals and exact-size random splits.
+"""Distributed running totals, exact quantiles and exact-size random splits.
 
 A running total over a global order is the textbook single-task window. Here
-each group is cut into order-preserving buckets from approximate quantiles;
-the window runs inside each bucket and per-bucket totals (a tiny table) give
-the offsets. Approximate boundaries only change the balance, never the
-answer.
+arithmetic on the value gives each row an order-preserving bucket; the window
+runs inside each bucket and the buckets' totals (a small table) give the
+offsets. The plan is the same for every number of rows.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MIN_BUCKETS = 64
-MAX_BUCKETS = 10_000
-ROWS_PER_BUCKET = 1_000_000
-# Groups whose bucket edges are shipped to every task as a literal table.
-MAX_EDGE_GROUPS = 1_000
-# Up to this many distinct (group, value) pairs, quantiles use ``percentile``.
-SMALL_DISTINCT = 1_000_000
+# Buckets per unit of log(1 + |value| * 1e6): values of one bucket differ by
+# at most 0.025 %, and the scores between 0 and 1 fall into 57,000 buckets.
+VALUE_RESOLUTION = 4096
+# Leading bits of a uniform 64-bit hash that number its bucket.
+HASH_BUCKET_BITS = 16
+# Groups of a report whose per-group figures are shipped to every task.
+MAX_REPORT_GROUPS = 100_000
 
 
-def bucket_count(rows: int) -> int:
-    """Buckets for ``rows`` rows: about a million rows per window task."""
-    return int(min(MAX_BUCKETS, max(MIN_BUCKETS, math.ceil(rows / ROWS_PER_BUCKET))))
+def value_bucket(value: Column) -> Column:
+    """A whole number that never falls as ``value`` rises in Spark's sort order."""
+    x = value.cast("double")
+    place = F.floor(F.signum(x) * F.log1p(F.abs(x) * 1e6) * VALUE_RESOLUTION)
+    return (F.when(x.isNull(), F.lit(-(1 << 63))).when(F.isnan(x), F.lit((1 << 63) - 1))
+            .otherwise(place))
 
 
 def running_totals(df: DataFrame, group_cols: list[str], order_col: str,
-                   sum_cols: list[str], buckets: int | None = None,
-                   keep_bucket: bool = False, bucket_col: str | None = None) -> DataFrame:
-    """Add ``cum_<c>``: the sum of ``c`` over rows with ``order_col`` <= this row's.
+                   sum_cols: list[str], bucket: Column | None = None) -> DataFrame:
+    """Add ``cum_<c>``, the sum of ``c`` over rows with ``order_col`` <= this row's,
+    and ``total_<c>``, the group's sum.
 
     Rows must be unique per (group, order value), as after a ``groupBy``.
-    ``bucket_col`` may name an existing order-preserving bucket column (for
-    uniformly spread keys such as hashes); otherwise buckets come from
-    approximate quantiles, their number from the row count (about a million
-    rows per window task). With ``keep_bucket`` the bucket number is kept as
-    ``__sf_bucket``.
+    ``bucket`` replaces the bucket of numeric values where the order column
+    is spread otherwise, as hashes are; it must preserve the order.
     """
-    if bucket_col is not None:
-        return _bucketed_totals(df.withColumn("__sf_bucket", F.col(bucket_col)), df.columns,
-                                group_cols, order_col, sum_cols, keep_bucket)
-    if buckets is None:
-        rows = df.count()
-        if rows <= ROWS_PER_BUCKET:
-            # Small enough for one window task per group: no edges needed.
-            return _bucketed_totals(df.withColumn("__sf_bucket", F.lit(0)), df.columns,
-                                    group_cols, order_col, sum_cols, keep_bucket)
-        buckets = bucket_count(rows)
-    fractions = [i / buckets for i in range(1, buckets)]
-    accuracy = max(10000, 10 * buckets)
-    bounds = (df.groupBy(*group_cols)
-              .agg(F.percentile_approx(order_col, fractions, accuracy).alias("__sf_bounds")))
-    # The edges are fixed once: approximate quantiles may differ between
-    # evaluations, and the windows and the per-bucket totals must see the
-    # same buckets. Up to MAX_EDGE_GROUPS groups they are read and shipped to
-    # every task as a small table; beyond that they are checkpointed.
-    if group_cols:
-        keyed = df.join(fixed_table(bounds), group_cols, "left")
-    else:
-        rows = bounds.collect()
-        edges = (rows[0]["__sf_bounds"] if rows else None) or []
-        keyed = df.withColumn("__sf_bounds", F.array(*[F.lit(b) for b in edges])
-                              if edges else F.array().cast(f"array<{dict(df.dtypes)[order_col]}>"))
-    keyed = keyed.withColumn(
-        "__sf_bucket",
-        F.size(F.filter("__sf_bounds", lambda b: b < F.col(order_col)))).drop("__sf_bounds")
-    return _bucketed_totals(keyed, df.columns, group_cols, order_col, sum_cols, keep_bucket)
-
-
-def fixed_table(small: DataFrame, limit: int | None = None) -> DataFrame:
-    """Evaluate a small per-group table once and return it fixed.
-
-    Up to ``limit`` rows (MAX_EDGE_GROUPS by default) it comes back as a
-    local table with a broadcast hint; a larger one is checkpointed to the
-    shared checkpoint folder. Either way every later use, including
-    recomputation after a lost executor, sees the same rows.
-    """
-    limit = MAX_EDGE_GROUPS if limit is None else limit
-    rows = small.limit(limit + 1).collect()
-    if len(rows) <= limit:
-        return F.broadcast(small.sparkSession.createDataFrame(rows, small.schema))
-    return small.checkpoint(eager=True)
+    keyed = df.withColumn("__sf_bucket", value_bucket(F.col(order_col)) if bucket is None else bucket)
+    key = [*group_cols, "__sf_bucket"]
+    within = Window.partitionBy(*key).orderBy(order_col).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    group = Window.partitionBy(*group_cols)
+    before = group.orderBy("__sf_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    everything = group.orderBy("__sf_bucket").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = keyed.groupBy(*key).agg(*[F.sum(c).alias(f"__sf_tot_{c}") for c in sum_cols])
+    offsets = totals.select(
+        *[F.col(c).alias(f"__sf_of_{c}") for c in key],
+        *[F.coalesce(F.sum(f"__sf_tot_{c}").over(before), F.lit(0)).alias(f"__sf_off_{c}") for c in sum_cols],
+        *[F.sum(f"__sf_tot_{c}").over(everything).alias(f"total_{c}") for c in sum_cols])
+    local = keyed.select("*", *[F.sum(c).over(within).alias(f"__sf_local_{c}") for c in sum_cols])
+    same = [F.col(c).eqNullSafe(F.col(f"__sf_of_{c}")) for c in key]
+    return local.join(offsets, same, "left").select(
+        *df.columns,
+        *[(F.col(f"__sf_local_{c}") + F.col(f"__sf_off_{c}")).alias(f"cum_{c}") for c in sum_cols],
+        *[f"total_{c}" for c in sum_cols])
 
 
-def _bucketed_totals(keyed: DataFrame, columns: list[str], group_cols: list[str], order_col: str,
-                     sum_cols: list[str], keep_bucket: bool) -> DataFrame:
-    within = Window.partitionBy(*group_cols, "__sf_bucket").orderBy(order_col) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = keyed.select("*", *[F.sum(c).over(within).alias(f"__sf_local_{c}") for c in sum_cols])
-    totals = keyed.groupBy(*group_cols, "__sf_bucket").agg(
-        *[F.sum(c).alias(f"__sf_tot_{c}") for c in sum_cols])
-    before = Window.partitionBy(*group_cols).orderBy("__sf_bucket") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*group_cols, "__sf_bucket", *[
-        F.coalesce(F.sum(f"__sf_tot_{c}").over(before), F.lit(0)).alias(f"__sf_off_{c}")
-        for c in sum_cols])
-    out = local.join(offsets, [*group_cols, "__sf_bucket"], "left")
-    extra = ["__sf_bucket"] if keep_bucket and "__sf_bucket" not in columns else []
-    return out.select(*columns, *extra, *[
-        (F.col(f"__sf_local_{c}") + F.col(f"__sf_off_{c}")).alias(f"cum_{c}") for c in sum_cols])
+def fixed_table(small: DataFrame) -> DataFrame:
+    """Evaluate a report's per-group figures once and ship them to every task.
+
+    More than ``MAX_REPORT_GROUPS`` rows are refused: such a table is no
+    report's and would not fit the memory set aside for it.
+    """
+    rows = small.limit(MAX_REPORT_GROUPS + 1).collect()
+    if len(rows) > MAX_REPORT_GROUPS:
+        raise ValueError(f"more than {MAX_REPORT_GROUPS} groups in one report")
+    return F.broadcast(small.sparkSession.createDataFrame(rows, small.schema))
 
 
 def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
@@ -110,57 +78,32 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
 
     For a group of n values sorted ``x0 <= ... <= x(n-1)``, quantile q is read
     at position ``q * (n - 1)``. Values are first reduced to distinct values
-    with counts, ranked with the bucketed running totals, and each needed
-    order statistic is looked up inside its own bucket only, so no task ever
-    holds a whole group. Returns one row per group with ``quantiles``
-    (array<double>, in the order of ``fractions``).
+    with counts; running totals say which positions each of them covers.
+    Returns one row per group with ``quantiles`` (array<double>, in the order
+    of ``fractions``); null values are left out.
     """
+    values = df.where(F.col(value_col).isNotNull())
     if not group_cols:
-        # A data-derived constant key (all rows are non-null here), so the
-        # joins below stay hash joins instead of key-less joins.
-        keyed = df.where(F.col(value_col).isNotNull()).withColumn(
-            "__sf_g", F.col(value_col).isNotNull())
+        # A constant key, so that no values give no row.
+        keyed = values.withColumn("__sf_g", F.lit(True))
         return exact_quantiles(keyed, ["__sf_g"], value_col, fractions).drop("__sf_g")
-    vals = (df.where(F.col(value_col).isNotNull())
-            .groupBy(*group_cols, F.col(value_col).cast("double").alias("__sf_x"))
-            .agg(F.count(F.lit(1)).alias("__sf_c")))
-    distinct = vals.count()
-    if distinct <= SMALL_DISTINCT:
-        # Few distinct values in all: Spark's exact ``percentile`` (one
-        # value-to-count buffer per group, here of bounded size) is cheaper.
-        return vals.groupBy(*group_cols).agg(
-            F.percentile("__sf_x", [float(q) for q in fractions], F.col("__sf_c"))
-            .alias("quantiles"))
-    cum = running_totals(vals, group_cols, "__sf_x", ["__sf_c"], keep_bucket=True) \
-        .withColumn("__sf_start", F.col("cum___sf_c") - F.col("__sf_c"))
-    sizes = vals.groupBy(*group_cols).agg(F.sum("__sf_c").alias("__sf_n"))
-    wanted = sizes.select(
-        *group_cols, "__sf_n",
-        F.posexplode(F.array(*[F.lit(float(q)) for q in fractions])).alias("__sf_i", "__sf_q"))
-    wanted = wanted.withColumn("__sf_pos", F.col("__sf_q") * (F.col("__sf_n") - 1)) \
-        .withColumn("__sf_lo", F.floor("__sf_pos").cast("long")) \
-        .withColumn("__sf_hi", F.least(F.col("__sf_lo") + 1, F.col("__sf_n") - 1))
-    ranks = wanted.select(*group_cols, "__sf_i", F.explode(F.array(
-        F.struct(F.lit("lo").alias("which"), F.col("__sf_lo").alias("rank")),
-        F.struct(F.lit("hi").alias("which"), F.col("__sf_hi").alias("rank")))).alias("__sf_r")) \
-        .select(*group_cols, "__sf_i", "__sf_r.which", "__sf_r.rank")
-    spans = cum.groupBy(*group_cols, "__sf_bucket").agg(
-        F.min("__sf_start").alias("__sf_b0"), F.max("cum___sf_c").alias("__sf_b1"))
-    located = ranks.join(spans, group_cols, "inner").where(
-        (F.col("rank") >= F.col("__sf_b0")) & (F.col("rank") < F.col("__sf_b1"))) \
-        .select(*group_cols, "__sf_i", "which", "rank", "__sf_bucket")
-    hits = cum.join(located, [*group_cols, "__sf_bucket"], "inner").where(
-        (F.col("rank") >= F.col("__sf_start")) & (F.col("rank") < F.col("cum___sf_c")))
-    stats = hits.groupBy(*group_cols, "__sf_i").agg(
-        F.max(F.when(F.col("which") == "lo", F.col("__sf_x"))).alias("__sf_xlo"),
-        F.max(F.when(F.col("which") == "hi", F.col("__sf_x"))).alias("__sf_xhi"))
-    edges = stats.join(wanted.select(*group_cols, "__sf_i", "__sf_pos", "__sf_lo"),
-                       [*group_cols, "__sf_i"], "inner")
-    value = F.col("__sf_xlo") + (F.col("__sf_pos") - F.col("__sf_lo")) * (
-        F.col("__sf_xhi") - F.col("__sf_xlo"))
-    return (edges.groupBy(*group_cols)
-            .agg(F.sort_array(F.collect_list(F.struct("__sf_i", value.alias("v")))).alias("__sf_q"))
-            .select(*group_cols, F.transform("__sf_q", lambda e: e["v"]).alias("quantiles")))
+    counts = (values.groupBy(*group_cols, F.col(value_col).cast("double").alias("__sf_x"))
+              .agg(F.count(F.lit(1)).alias("__sf_c")))
+    ranked = running_totals(counts, group_cols, "__sf_x", ["__sf_c"])
+    last = F.col("total___sf_c") - 1
+
+    def at(rank: Column) -> Column:
+        """The value that covers a position."""
+        covers = (rank < F.col("cum___sf_c")) & (rank >= F.col("cum___sf_c") - F.col("__sf_c"))
+        return F.max(F.when(covers, F.col("__sf_x")))
+
+    found = ranked.groupBy(*group_cols).agg(
+        F.max(last).alias("__sf_last"),
+        *[at(F.floor(last * float(q))).alias(f"__sf_lo{i}") for i, q in enumerate(fractions)],
+        *[at(F.ceil(last * float(q))).alias(f"__sf_hi{i}") for i, q in enumerate(fractions)])
+    between = [F.col(f"__sf_lo{i}") + F.pmod(F.col("__sf_last") * float(q), F.lit(1.0))
+               * (F.col(f"__sf_hi{i}") - F.col(f"__sf_lo{i}")) for i, q in enumerate(fractions)]
+    return found.select(*group_cols, F.array(*between).alias("quantiles"))
 
 
 def exact_split(df: DataFrame, seed: int, ratio: float, label_col: str = "split",
@@ -185,11 +128,8 @@ def exact_split(df: DataFrame, seed: int, ratio: float, label_col: str = "split"
         side = first if cut >= n else second
         return keyed.drop("__sf_key").withColumn(label_col, F.lit(side))
     counts = keyed.groupBy("__sf_key").agg(F.count(F.lit(1)).alias("n"))
-    # The hash spreads keys uniformly, so its top bits are order-preserving
-    # buckets of about a million keys each.
-    bits = max(6, min(24, math.ceil(math.log2(max(n, 1) / ROWS_PER_BUCKET)) if n > 1 else 6))
-    counts = counts.withColumn("__sf_hb", F.shiftright("__sf_key", 64 - bits))
-    cum = running_totals(counts, [], "__sf_key", ["n"], bucket_col="__sf_hb")
+    cum = running_totals(counts, [], "__sf_key", ["n"],
+                         bucket=F.shiftright("__sf_key", 64 - HASH_BUCKET_BITS))
     pivot = (cum.where((F.col("cum_n") >= cut) & (F.col("cum_n") - F.col("n") < cut))
              .select("__sf_key", (F.lit(cut) - (F.col("cum_n") - F.col("n"))).alias("take"), "n")
              .collect())[0]

@@ -79,39 +79,20 @@ def _arrow_encoder(tokens_bc, ids_bc):
 
 def encode_tokens(df: DataFrame, vocab: DataFrame, tokens_col: str = "tokens",
                   output_col: str = config.OUTPUT_COL,
-                  broadcast_limit: int = config.BROADCAST_VOCAB_LIMIT) -> DataFrame:
+                  max_entries: int = config.MAX_LOOKUP_ENTRIES) -> DataFrame:
     """Replace every token by its vocabulary id, keeping order and length.
 
     Unknown and null tokens give the unknown id; ``[]`` stays ``[]`` and a
-    null list stays null. A vocabulary of at most ``broadcast_limit`` entries
-    (checked by counting it) is broadcast once and looked up with a
-    vectorised Arrow hash lookup inside each task, which needs no shuffle. A
-    larger one is joined to the exploded tokens and the ids are regrouped.
+    null list stays null. The vocabulary is sent to every task and looked up
+    with a vectorised Arrow hash lookup, which needs no shuffle. One with
+    more than ``max_entries`` entries would not fit there and is refused.
     """
-    spark = df.sparkSession
-    size = vocab.count()
-    if size <= broadcast_limit:
-        rows = vocab.select("token", "id").collect()
-        tokens_bc = spark.sparkContext.broadcast([r["token"] for r in rows])
-        ids_bc = spark.sparkContext.broadcast([r["id"] for r in rows])
-        udf = F.arrow_udf(_arrow_encoder(tokens_bc, ids_bc), T.ArrayType(T.IntegerType()))
-        return df.withColumn(output_col, udf(F.col(tokens_col)))
-    return encode_tokens_by_join(df, vocab, tokens_col, output_col)
-
-
-def encode_tokens_by_join(df: DataFrame, vocab: DataFrame, tokens_col: str = "tokens",
-                          output_col: str = config.OUTPUT_COL) -> DataFrame:
-    """Join-based encoding for vocabularies too large to broadcast."""
-    keyed = df.withColumn("__sf_rid", F.monotonically_increasing_id())
-    exploded = (keyed.select("__sf_rid", F.posexplode_outer(tokens_col).alias("__sf_pos", "__sf_tok"))
-                .where(F.col("__sf_pos").isNotNull()))
-    lookup = vocab.select(F.col("token").alias("__sf_tok"), F.col("id").alias("__sf_id"))
-    ids = (exploded.join(lookup, "__sf_tok", "left")
-           .groupBy("__sf_rid")
-           .agg(F.sort_array(F.collect_list(F.struct(
-               "__sf_pos", F.coalesce("__sf_id", F.lit(config.UNK_ID)).alias("id")))).alias("__sf_ids")))
-    joined = keyed.join(ids, "__sf_rid", "left")
-    encoded = (F.when(F.col(tokens_col).isNull(), F.lit(None).cast("array<int>"))
-               .when(F.size(tokens_col) == 0, F.array().cast("array<int>"))
-               .otherwise(F.transform("__sf_ids", lambda x: x["id"])))
-    return joined.withColumn(output_col, encoded).drop("__sf_rid", "__sf_ids")
+    context = df.sparkSession.sparkContext
+    rows = vocab.select("token", "id").limit(max_entries + 1).collect()
+    if len(rows) > max_entries:
+        raise ValueError(f"the vocabulary has more than {max_entries} entries and does not fit into tasks; "
+                         "build it with a smaller max_vocab_size")
+    tokens = context.broadcast([r["token"] for r in rows])
+    ids = context.broadcast([r["id"] for r in rows])
+    udf = F.arrow_udf(_arrow_encoder(tokens, ids), T.ArrayType(T.IntegerType()))
+    return df.withColumn(output_col, udf(F.col(tokens_col)))

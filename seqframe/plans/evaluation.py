@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from seqframe import config
 from seqframe.functions.scores import is_two_logits, logits_to_prob, predict, two_logit_loss
 from seqframe.operators import metrics as M
+from seqframe.operators.ranking import fixed_table
 from seqframe.plans.labels import binary_labels
 from seqframe.session import output_path
 from seqframe.sources.sinks import reuse_or_run, run_once, write_table
@@ -164,11 +165,11 @@ def score_psi_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = (df.select("model_version", F.trunc("scored_at", "month").alias("month"),
                         logits_to_prob("logits").alias("prob"))
               .where(F.col("prob").isNotNull()))
-    first = scores.groupBy("model_version").agg(F.min("month").alias("__sf_first"))
+    first = fixed_table(scores.groupBy("model_version").agg(F.min("month").alias("__sf_first")))
     tagged = scores.join(first, MODEL, "inner")
     expected = tagged.where(F.col("month") == F.col("__sf_first")).withColumn("sample", F.lit("expected"))
     later = tagged.where(F.col("month") > F.col("__sf_first")).withColumn("sample", F.lit("actual"))
-    edges = M.quantile_edges(expected, MODEL, "prob")
+    edges = fixed_table(M.quantile_edges(expected, MODEL, "prob"))
     # Expected shares once per model; actual shares per model and month.
     exp_shares = M.bin_shares(expected, edges, MODEL, "prob", sample_names=("expected",))
     months = later.select("model_version", "month").distinct()

@@ -94,22 +94,13 @@ def test_time_weight_monotone(spark, sf001):
     assert all(a[1] <= b[1] for a, b in zip(by_year, by_year[1:]))
 
 
-def test_running_totals_with_checkpointed_edges(spark, monkeypatch):
-    from seqframe.operators import ranking
-    monkeypatch.setattr(ranking, "MAX_EDGE_GROUPS", 0)
-    df = spark.createDataFrame([(g, float(i), 2) for g in range(4) for i in range(50)],
-                               "g int, x double, v int")
-    out = ranking.running_totals(df, ["g"], "x", ["v"], buckets=8)
-    assert out.where(F.col("cum_v") != 2 * (F.col("x") + 1)).count() == 0
-    assert out.count() == 200
-
-
-def test_running_totals_with_fixed_edges(spark):
-    from seqframe.operators import ranking
-    df = spark.createDataFrame([(g, float(i), 1) for g in range(3) for i in range(120)],
-                               "g int, x double, v int")
-    out = ranking.running_totals(df, ["g"], "x", ["v"], buckets=6)
-    assert out.where(F.col("cum_v") != F.col("x") + 1).count() == 0
+def test_running_totals_of_odd_values(spark):
+    inf, nan = float("inf"), float("nan")
+    values = [None, -inf, -1e300, -3.5, -1e-9, 0.0, 1e-12, 0.25, 0.2500001, 7.0, 1e300, inf, nan]
+    df = spark.createDataFrame([(g, x, 1) for g in ("a", None) for x in values], "g string, x double, v int")
+    out = running_totals(df.repartition(5), ["g"], "x", ["v"]).orderBy("g", "x").collect()
+    assert [r.cum_v for r in out] == 2 * list(range(1, len(values) + 1))
+    assert {r.total_v for r in out} == {len(values)}
 
 
 def test_one_output_folder_keeps_cutoffs_apart(spark, sf0001, tmp_path):

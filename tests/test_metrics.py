@@ -75,15 +75,12 @@ def test_heavy_hitters_bound(spark):
         assert 0 <= exact[t] - c <= len(values) / 201
 
 
-@pytest.mark.parametrize("small", [True, False])
-def test_exact_quantiles_match_numpy(spark, monkeypatch, small):
+def test_exact_quantiles_match_numpy(spark):
     import random
 
     import numpy as np
 
     from seqframe.operators import ranking
-    if not small:
-        monkeypatch.setattr(ranking, "SMALL_DISTINCT", -1)
     rnd = random.Random(3)
     values = [(g, float(rnd.randint(0, 50))) for g in range(3) for _ in range(rnd.randint(1, 200))]
     df = spark.createDataFrame(values, "g int, v double")

@@ -2,11 +2,11 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from seqframe.operators import sequences as seq
-from seqframe.operators.vocab import (build_vocab, encode_tokens, encode_tokens_by_join,
-                                      token_counts, top_tokens)
+from seqframe.operators.vocab import build_vocab, encode_tokens, token_counts, top_tokens
 from seqframe.functions.applist_json import parse_app_lists
 from seqframe.plans import applists
 from seqframe.sources.tables import read_app_sources
@@ -24,9 +24,10 @@ def test_vocab_and_encoding_hand_case(spark):
     assert got == {"[PAD]": (0, None), "[UNK]": (1, None), "[CLS]": (2, None), "[SEP]": (3, None),
                    "[MASK]": (4, None), "a": (5, 3), "b": (6, 2)}
     want = {0: [5, 5, 5, 6], 1: [6, 1], 2: [1, 1], 3: [], 4: None, 5: [2, 1, 5]}
-    for encode in (encode_tokens, encode_tokens_by_join):
-        out = {r.i: r.ids for r in encode(df, vocab, "tokens", "ids").collect()}
-        assert out == want
+    out = {r.i: r.ids for r in encode_tokens(df, vocab, "tokens", "ids").collect()}
+    assert out == want
+    with pytest.raises(ValueError, match="does not fit"):
+        encode_tokens(df, vocab, "tokens", "ids", max_entries=6)
 
 
 def test_specials_never_ranked(spark):
@@ -44,14 +45,12 @@ def test_counts_match_python(spark, sf001):
     assert counts == dict(want)
 
 
-def test_encoding_paths_agree_on_tables(spark, sf001):
+def test_encoding_matches_a_plain_lookup(spark, sf001):
     vocab = applists.app_vocab(spark, sf001, min_count=2, max_vocab_size=300)
     raw = read_app_sources(spark, sf001)
     parsed = parse_app_lists(raw).withColumn("rid", F.monotonically_increasing_id())
     parsed = parsed.select("rid", "tokens").persist()
     a = {r.rid: r.ids for r in encode_tokens(parsed, vocab, "tokens", "ids").collect()}
-    b = {r.rid: r.ids for r in encode_tokens_by_join(parsed, vocab, "tokens", "ids").collect()}
-    assert a == b
     lookup = {r.token: r.id for r in vocab.collect()}
     for r in parsed.collect():
         want = None if r.tokens is None else [lookup.get(t, 1) if t is not None else 1 for t in r.tokens]
