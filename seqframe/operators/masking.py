@@ -3,8 +3,8 @@
 Each position draws its randomness from a 64-bit hash of (seed, epoch, row
 key, position, purpose) instead of a random stream, so a row gets the same
 mask on every run, retry and partitioning, and rows with different contents,
-positions and epochs get independent draws. Identical rows share a key and
-so a mask; numbering copies would need a shuffle of the whole table.
+positions and epochs get independent draws. Equal rows share a mask unless the
+key has a column that tells them apart, such as ``ranking.numbered_copies`` adds.
 """
 
 from __future__ import annotations

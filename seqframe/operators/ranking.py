@@ -144,8 +144,28 @@ def exact_split(df: DataFrame, seed: int, ratio: float, label_col: str = "split"
     return rest.unionByName(at)
 
 
+def numbered_copies(df: DataFrame, number_col: str = "copy") -> DataFrame:
+    """Add a number to each row that tells equal rows apart: 0, 1, 2 and so on.
+
+    Equal rows are counted, with partial counts before the shuffle, and made
+    again from their count, so the result never depends on row order.
+    """
+    return _unrolled(df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__sf_n")), df.columns, number_col)
+
+
+def _unrolled(counted: DataFrame, cols: list[str], number_col: str, chunk: int = 100_000) -> DataFrame:
+    """``__sf_n`` numbered copies of each row, at most ``chunk`` of them in one task."""
+    chunks = counted.withColumn("__sf_chunk", F.explode(F.sequence(
+        F.lit(0), ((F.col("__sf_n") - 1) / chunk).cast("long"))))
+    return (chunks.repartition("__sf_chunk", *cols)
+            .withColumn(number_col, F.explode(F.sequence(
+                F.col("__sf_chunk") * chunk,
+                F.least(F.col("__sf_n"), (F.col("__sf_chunk") + 1) * chunk) - 1)))
+            .drop("__sf_chunk", "__sf_n"))
+
+
 def _split_copies(rows: DataFrame, cols: list[str], take: int, label_col: str,
-                  first: str, second: str, chunk: int = 100_000) -> DataFrame:
+                  first: str, second: str) -> DataFrame:
     """Rebuild the rows at the cut key with exactly ``take`` labelled ``first``.
 
     Distinct contents are ordered by their columns (hash collisions only);
@@ -159,11 +179,6 @@ def _split_copies(rows: DataFrame, cols: list[str], take: int, label_col: str,
                                   F.lit(0)))
     alloc = alloc.withColumn("__sf_take", F.greatest(F.lit(0), F.least(
         F.col("__sf_n"), F.lit(take) - F.col("__sf_before"))))
-    chunks = alloc.withColumn("__sf_chunk", F.explode(F.sequence(
-        F.lit(0), ((F.col("__sf_n") - 1) / chunk).cast("long"))))
-    chunks = chunks.repartition("__sf_chunk", *cols)
-    copies = chunks.withColumn("__sf_i", F.explode(F.sequence(
-        F.col("__sf_chunk") * chunk,
-        F.least(F.col("__sf_n"), (F.col("__sf_chunk") + 1) * chunk) - 1)))
+    copies = _unrolled(alloc, cols, "__sf_i")
     return copies.select(*cols, F.when(F.col("__sf_i") < F.col("__sf_take"), first)
                          .otherwise(second).alias(label_col))

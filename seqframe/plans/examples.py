@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from seqframe import config
 from seqframe.operators import sequences as seq
 from seqframe.operators.masking import mask_rates, mask_tokens
-from seqframe.operators.ranking import exact_split
+from seqframe.operators.ranking import exact_split, numbered_copies
 from seqframe.plans.applists import encode_app_sequences, app_vocab, framed_inputs
 from seqframe.plans.labels import binary_labels, count_weight, label_join, oot_label, year_weight
 from seqframe.plans.preprocess import APP_TABLES, inputs_of, param_key, preprocessed
@@ -28,6 +28,8 @@ from seqframe.session import build_session, output_path
 from seqframe.sources.sinks import reuse_or_run, write_table
 from seqframe.sources.tables import read_table
 
+# What tells rows apart when their masks are drawn, beside their ids.
+MASK_KEY = ("apply_no", "collected_at", "copy")
 
 def ratio_split(spark: SparkSession, data_dir: str, seed: int = config.SEED,
                 train_ratio: float = config.TRAIN_RATIO) -> DataFrame:
@@ -47,7 +49,7 @@ def mlm_mask_eval(spark: SparkSession, data_dir: str, seed: int = config.SEED,
                   mlm_prob: float = config.MLM_PROB, max_len: int = config.MAX_LEN) -> DataFrame:
     """Framed sequences with a fixed per-row mask (epoch 0), for validation."""
     framed, vocab_size = _framed(spark, data_dir, max_len)
-    return mask_tokens(framed, vocab_size, seed, mlm_prob).select(
+    return mask_tokens(numbered_copies(framed), vocab_size, seed, mlm_prob, key_cols=MASK_KEY).select(
         "apply_no", "collected_at", "input_ids", "attention_mask", "labels")
 
 
@@ -56,8 +58,8 @@ def mlm_mask_train(spark: SparkSession, data_dir: str, seed: int = config.SEED,
                    max_len: int = config.MAX_LEN) -> DataFrame:
     """Framed sequences with a fresh mask for every epoch 1..epochs."""
     framed, vocab_size = _framed(spark, data_dir, max_len)
-    per_epoch = framed.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
-    return mask_tokens(per_epoch, vocab_size, seed, mlm_prob, epoch_col="epoch").select(
+    per_epoch = numbered_copies(framed).withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
+    return mask_tokens(per_epoch, vocab_size, seed, mlm_prob, epoch_col="epoch", key_cols=MASK_KEY).select(
         "apply_no", "collected_at", "epoch", "input_ids", "attention_mask", "labels")
 
 
@@ -78,15 +80,15 @@ def build_mlm_examples(spark: SparkSession, data_dir: str, seed: int = config.SE
         vocab_size = vocab.count()
         rows = encoded.select("apply_no", "collected_at", config.OUTPUT_COL)
         split = exact_split(rows, seed, train_ratio)
-        framed = split.select("apply_no", "collected_at", "split",
-                              seq.input_ids(config.OUTPUT_COL, max_len).alias("input_ids"),
-                              seq.framed_attention_mask(config.OUTPUT_COL, max_len)
-                              .alias("attention_mask"))
+        framed = numbered_copies(split.select(
+            "apply_no", "collected_at", "split",
+            seq.input_ids(config.OUTPUT_COL, max_len).alias("input_ids"),
+            seq.framed_attention_mask(config.OUTPUT_COL, max_len).alias("attention_mask")))
         train = framed.where(F.col("split") == "train").withColumn(
             "epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
         valid = framed.where(F.col("split") == "valid").withColumn("epoch", F.lit(0))
         examples = mask_tokens(train.unionByName(valid), vocab_size, seed, mlm_prob,
-                               epoch_col="epoch")
+                               epoch_col="epoch", key_cols=MASK_KEY)
         write_table(examples.select("apply_no", "collected_at", "split", "epoch", "input_ids",
                                     "attention_mask", "labels"),
                     folder + "/examples", partition_by=["split"])

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seqframe.operators.masking import mask_rates, mask_tokens
-from seqframe.operators.ranking import exact_split, running_totals
+from seqframe.operators.ranking import exact_split, numbered_copies, running_totals
 from seqframe.plans import examples, labels
 
 
@@ -62,6 +62,19 @@ def test_mask_is_repeatable_across_partitionings(spark):
     assert a == b
 
 
+def test_equal_rows_get_masks_of_their_own(spark):
+    framed = _framed(spark).where(F.size(F.array_remove("input_ids", 0)) > 20).limit(1)
+    copies = framed.withColumn("again", F.explode(F.sequence(F.lit(1), F.lit(8)))).drop("again")
+
+    def masks(df):
+        rows = mask_tokens(numbered_copies(df), 100, key_cols=examples.MASK_KEY).collect()
+        return sorted(tuple(r.labels) for r in rows)
+
+    found = masks(copies)
+    assert len(found) == 8 and len(set(found)) > 5
+    assert masks(copies.repartition(5)) == found
+
+
 def test_mlm_examples_sizes_and_rates(spark, sf001):
     ex = examples.build_mlm_examples(spark, sf001)
     n = examples.encode_app_sequences(spark, sf001).count()
