@@ -164,7 +164,14 @@ def duplicate_app_lists(spark: SparkSession, data_dir: str) -> DataFrame:
         frames.append(df.select(F.lit(source).alias("source"), "apply_no", "rn",
                                 "collected_at", "app_name"))
     union = frames[0].unionByName(frames[1]).unionByName(frames[2])
-    return repeat_report(union, ["apply_no", "rn", "collected_at", "app_name"])
+    return _every_source(spark, repeat_report(union, ["apply_no", "rn", "collected_at", "app_name"]))
+
+
+def _every_source(spark: SparkSession, report: DataFrame) -> DataFrame:
+    """Give sources without rows a row of their own, with counts of 0."""
+    names = spark.createDataFrame([(name,) for name, _ in APP_SOURCES], "source string")
+    counts = [name for name, kind in report.dtypes if kind == "bigint"]
+    return names.join(report, "source", "left").fillna(0, counts)
 
 
 def sequence_length_profile(spark: SparkSession, data_dir: str,
@@ -172,15 +179,16 @@ def sequence_length_profile(spark: SparkSession, data_dir: str,
     """Parsed list lengths per source: nulls, empties, mean, max and truncated lists."""
     df = stored_tokens(spark, data_dir)
     n = seq.list_length("tokens")
-    return (df.select("source", n.alias("n"))
-            .groupBy("source")
-            .agg(F.count(F.lit(1)).cast("long").alias("rows"),
-                 F.sum(F.when(F.col("n").isNull(), 1).otherwise(0)).cast("long").alias("null_lists"),
-                 F.sum(F.when(F.col("n") == 0, 1).otherwise(0)).cast("long").alias("empty_lists"),
-                 F.avg("n").alias("mean_len"),
-                 F.max("n").cast("int").alias("max_len"),
-                 F.sum(F.when(F.col("n") > max_len - 2, 1).otherwise(0)).cast("long")
-                 .alias("truncated")))
+    report = (df.select("source", n.alias("n"))
+              .groupBy("source")
+              .agg(F.count(F.lit(1)).cast("long").alias("rows"),
+                   F.sum(F.when(F.col("n").isNull(), 1).otherwise(0)).cast("long").alias("null_lists"),
+                   F.sum(F.when(F.col("n") == 0, 1).otherwise(0)).cast("long").alias("empty_lists"),
+                   F.avg("n").alias("mean_len"),
+                   F.max("n").cast("int").alias("max_len"),
+                   F.sum(F.when(F.col("n") > max_len - 2, 1).otherwise(0)).cast("long")
+                   .alias("truncated")))
+    return _every_source(spark, report)
 
 
 def vocab_coverage_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
