@@ -56,6 +56,21 @@ def build_vocab(top: DataFrame) -> DataFrame:
     return specials.unionByName(ranked)
 
 
+def extend_vocab(saved: DataFrame, counts: DataFrame, min_count: int = config.MIN_APP_COUNT,
+                 max_vocab_size: int = config.MAX_VOCAB_SIZE) -> DataFrame:
+    """The ``saved`` vocabulary with its ids, then newly frequent tokens by rank.
+
+    New ids follow the greatest saved one, up to ``max_vocab_size`` entries in
+    all. Only new tokens have a count.
+    """
+    size, last = saved.agg(F.count(F.lit(1)), F.max("id")).first()
+    room = max(0, max_vocab_size - size)
+    new = top_tokens(counts.join(saved, "token", "left_anti"), min_count, room + len(config.SPECIAL_TOKENS))
+    first = config.FIRST_APP_ID if last is None else last + 1
+    return saved.select("token", "id", F.lit(None).cast("long").alias("count")).unionByName(
+        new.select("token", (F.col("rank") + first - 1).cast("int").alias("id"), "count"))
+
+
 def _arrow_encoder(tokens_bc, ids_bc):
     """Vectorised lookup of a list<string> column against a broadcast vocabulary."""
     cache = {}

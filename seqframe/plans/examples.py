@@ -109,7 +109,7 @@ def build_cls_examples(spark: SparkSession, data_dir: str, cutoff: str = config.
                        max_len: int = config.MAX_LEN, use_sample_weight: bool = True,
                        use_time_weight: bool = True, min_count: int = config.MIN_APP_COUNT,
                        max_vocab_size: int = config.MAX_VOCAB_SIZE,
-                       output_dir: str | None = None) -> DataFrame:
+                       output_dir: str | None = None, label_col: str = config.LABEL_COL) -> DataFrame:
     """Labelled, framed examples split train/oot by application time, weighted.
 
     Train rows weigh ``count_weight(n_valid) * year_weight(apply_time)``
@@ -119,13 +119,13 @@ def build_cls_examples(spark: SparkSession, data_dir: str, cutoff: str = config.
     """
     params = dict(data_dir=data_dir, cutoff=cutoff, max_len=max_len,
                   use_sample_weight=use_sample_weight, use_time_weight=use_time_weight,
-                  min_count=min_count, max_vocab_size=max_vocab_size,
+                  min_count=min_count, max_vocab_size=max_vocab_size, label_col=label_col,
                   inputs=inputs_of(spark, data_dir, APP_TABLES + ("loan_outcome",)))
     base = f"{output_dir or output_path(spark, 'build_cls_examples')}/{param_key(**params)}"
 
     def build(folder: str) -> None:
         encoded, _ = preprocessed(spark, data_dir, min_count, max_vocab_size)
-        labels = binary_labels(read_table(spark, data_dir, "loan_outcome")) \
+        labels = binary_labels(read_table(spark, data_dir, "loan_outcome"), label_col) \
             .where(F.col("apply_time").isNotNull())
         joined = label_join(labels, encoded.select("apply_no", config.OUTPUT_COL))
         n_valid = seq.valid_count(config.OUTPUT_COL, max_len)
@@ -138,7 +138,7 @@ def build_cls_examples(spark: SparkSession, data_dir: str, cutoff: str = config.
             "order_id", "apply_time", split.alias("split"),
             seq.input_ids(config.OUTPUT_COL, max_len).alias("input_ids"),
             seq.framed_attention_mask(config.OUTPUT_COL, max_len).alias("attention_mask"),
-            F.col("dpd5_ever").cast("int").alias("label"), weight.cast("double").alias("weight"))
+            F.col(label_col).cast("int").alias("label"), weight.cast("double").alias("weight"))
         write_table(examples, folder + "/examples", partition_by=["split"])
         summary = split_rates(spark.read.parquet(folder + "/examples"))
         write_table(summary.coalesce(1), folder + "/split_summary")
@@ -172,6 +172,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--mlm-prob", type=float, default=config.MLM_PROB)
     parser.add_argument("--epochs", type=int, default=config.MLM_EPOCHS)
     parser.add_argument("--cutoff", default=config.OOT_CUTOFF)
+    parser.add_argument("--label-col", default=config.LABEL_COL)
     parser.add_argument("--no-sample-weight", action="store_true")
     parser.add_argument("--no-time-weight", action="store_true")
     args = parser.parse_args(argv)
@@ -183,7 +184,7 @@ def main(argv: list[str] | None = None) -> None:
     else:
         df = build_cls_examples(spark, args.data_dir, args.cutoff, args.max_len,
                                 not args.no_sample_weight, not args.no_time_weight,
-                                output_dir=args.output_dir)
+                                output_dir=args.output_dir, label_col=args.label_col)
         print(json.dumps([r.asDict() for r in split_rates(df).collect()]))
 
 

@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 
 from seqframe import OUTPUT_FORMAT, config
 from seqframe.functions.applist_json import UNUSABLE, parse_app_lists
-from seqframe.operators.vocab import build_vocab, encode_tokens, token_counts, top_tokens
+from seqframe.operators.vocab import build_vocab, encode_tokens, extend_vocab, token_counts, top_tokens
 from seqframe.session import build_session, input_fingerprint, output_path
 from seqframe.sources.sinks import mark_complete, reuse_or_run, run_once, write_table, write_vocab_mapping
-from seqframe.sources.tables import APP_SOURCES, read_app_sources, table_path
+from seqframe.sources.tables import APP_SOURCES, read_app_sources, read_table, table_path
 
 
 def param_key(**params) -> str:
@@ -47,22 +47,31 @@ def _paths(folder: str) -> dict[str, str]:
 def run_preprocess(spark: SparkSession, data_dir: str, output_dir: str,
                    min_count: int = config.MIN_APP_COUNT,
                    max_vocab_size: int = config.MAX_VOCAB_SIZE,
-                   extra_paths: tuple[str, ...] = ()) -> dict[str, str]:
-    """Run all stages into the new folder ``output_dir``; returns the table paths."""
+                   extra_paths: tuple[str, ...] = (), input_col: str = config.INPUT_COL,
+                   output_col: str = config.OUTPUT_COL, sort_key: str = config.SORT_KEY,
+                   extract_key: str = config.EXTRACT_KEY, descending: bool = True,
+                   saved_vocab: DataFrame | None = None) -> dict[str, str]:
+    """Run all stages into the new folder ``output_dir``; returns the table paths.
+
+    With ``saved_vocab`` that vocabulary is extended instead of building a new one.
+    """
     paths = _paths(output_dir)
-    union = read_app_sources(spark, data_dir, with_source=True, extra_paths=extra_paths)
+    union = read_app_sources(spark, data_dir, with_source=True, extra_paths=extra_paths, input_col=input_col)
     # The raw text is kept only where the list was unusable, for quarantine.
-    parsed = parse_app_lists(union, status_col="parse_status")
+    parsed = parse_app_lists(union, input_col, status_col="parse_status", sort_key=sort_key,
+                             extract_key=extract_key, descending=descending)
     parsed = (parsed.withColumn("raw_text", F.when(F.col("parse_status").isin(*UNUSABLE),
-                                                   F.col("app_name")))
-              .drop("app_name").withColumnRenamed("tokens", "app_name"))
+                                                   F.col(input_col)))
+              .drop(input_col).withColumnRenamed("tokens", input_col))
     write_table(parsed, paths["tokens"])
     tokens = spark.read.parquet(paths["tokens"])
-    vocab = build_vocab(top_tokens(token_counts(tokens, "app_name"), min_count, max_vocab_size))
+    counts = token_counts(tokens, input_col)
+    vocab = (build_vocab(top_tokens(counts, min_count, max_vocab_size)) if saved_vocab is None
+             else extend_vocab(saved_vocab, counts, min_count, max_vocab_size))
     write_table(vocab.coalesce(1), paths["vocab"])
     vocab = spark.read.parquet(paths["vocab"])
     write_vocab_mapping(vocab, paths["mapping"])
-    encoded = encode_tokens(tokens, vocab, "app_name", config.OUTPUT_COL)
+    encoded = encode_tokens(tokens, vocab, input_col, output_col)
     write_table(encoded, paths["encoded"])
     return paths
 
@@ -128,6 +137,18 @@ def preprocess_app_lists(spark: SparkSession, data_dir: str,
     return encoded.select("apply_no", "collected_at", "app_name", config.OUTPUT_COL)
 
 
+def extend_vocab_and_encode(spark: SparkSession, data_dir: str, min_count: int = config.MIN_APP_COUNT,
+                            max_vocab_size: int = config.MAX_VOCAB_SIZE) -> DataFrame:
+    """Encode all lists with the saved vocabulary plus newly frequent apps.
+
+    Saved ids stay as they are, so a trained model can be trained further.
+    """
+    saved = read_table(spark, data_dir, "saved_vocab")
+    folder = run_once(spark, output_path(spark, "extend_vocab_and_encode"), lambda f: run_preprocess(
+        spark, data_dir, f, min_count, max_vocab_size, saved_vocab=saved))
+    return spark.read.parquet(_paths(folder)["encoded"]).select("apply_no", "collected_at", config.OUTPUT_COL)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.split("\n\n")[0])
     parser.add_argument("--data-dir", required=True)
@@ -135,10 +156,18 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--min-count", type=int, default=config.MIN_APP_COUNT)
     parser.add_argument("--max-vocab", type=int, default=config.MAX_VOCAB_SIZE)
     parser.add_argument("--extra-source", action="append", default=[])
+    parser.add_argument("--input-col", default=config.INPUT_COL)
+    parser.add_argument("--output-col", default=config.OUTPUT_COL)
+    parser.add_argument("--sort-key", default=config.SORT_KEY)
+    parser.add_argument("--extract-key", default=config.EXTRACT_KEY)
+    parser.add_argument("--ascending", action="store_true", help="oldest item first")
+    parser.add_argument("--extend-vocab", metavar="TABLE", help="saved vocabulary (token, id) to extend")
     args = parser.parse_args(argv)
     spark = build_session(app_name="preprocess_app_lists")
     paths = run_preprocess(spark, args.data_dir, args.output_dir, args.min_count,
-                           args.max_vocab, tuple(args.extra_source))
+                           args.max_vocab, tuple(args.extra_source), args.input_col, args.output_col,
+                           args.sort_key, args.extract_key, not args.ascending,
+                           spark.read.parquet(args.extend_vocab) if args.extend_vocab else None)
     mark_complete(spark, args.output_dir)
     print(json.dumps(paths))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from seqframe import config
 from seqframe.session import configure, spread
 
 APP_LIST_SCHEMA = T.StructType([
@@ -113,18 +114,20 @@ def union_sources(frames: list[DataFrame]) -> DataFrame:
 
 
 def read_app_sources(spark: SparkSession, base_dir: str, with_source: bool = False,
-                     extra_paths: tuple[str, ...] = ()) -> DataFrame:
+                     extra_paths: tuple[str, ...] = (), input_col: str = config.INPUT_COL) -> DataFrame:
     """The three app-list tables as one table, without removing repeats.
 
     The snapshot rank ``rn`` is dropped from the main and backfill files; the
     partner feed never has it. ``extra_paths`` are further Parquet sources
     read as they are. With ``with_source`` a ``source`` column tells the
-    table each row came from.
+    table each row came from. ``input_col`` names the column of raw lists.
     """
     configure(spark)
     frames = []
     for source, name in APP_SOURCES:
-        df = read_source(spark, table_path(base_dir, name), SCHEMAS[name], ("rn",))
+        schema = T.StructType([T.StructField(input_col if f.name == config.INPUT_COL else f.name, f.dataType)
+                               for f in SCHEMAS[name]])
+        df = read_source(spark, table_path(base_dir, name), schema, ("rn",))
         if with_source:
             df = df.withColumn("source", F.lit(source))
         frames.append(df)
