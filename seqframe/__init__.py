@@ -12,4 +12,4 @@ __version__ = "0.1.0"
 
 # Raised by hand when a job's written tables or stream state change meaning:
 # tables and checkpoints written under another number are left alone.
-OUTPUT_FORMAT = 3
+OUTPUT_FORMAT = 4

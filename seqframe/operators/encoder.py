@@ -9,15 +9,17 @@ with NumPy (no shuffle):
 * ``embed``: the sequence vector is the mean of the embeddings of the
   framed app positions (known apps and the unknown-app id) (the output read at the CLS position of a
   pooled encoder);
-* ``masked_predictions``: for each masked position, scores over the
-  vocabulary are the dot products of the row's context vector with every
-  embedding; softmax cross-entropy against the true id gives the loss and
+* ``masked_predictions``: each masked position has a context of its own, the
+  mean embedding of the apps around it. How well an id fits that context
+  raises or lowers its overall frequency, and an id that the list already has
+  is unlikely. Softmax cross-entropy against the true id gives the loss and
   the arg-max the predicted id.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,22 @@ from pyspark.sql import functions as F
 
 from seqframe import config
 
+# Positions on either side that make up the context of a masked one.
+WINDOW = 10
+# Log odds of an id that the list already has elsewhere.
+REPEATED = -3.0
+# How far a fitting context moves the log frequency of an id.
+CONTEXT_WEIGHT = 2.0
+# Masked positions scored at once: bounds the scores held by a task.
+SCORED_POSITIONS = 256
+
+
+class Encoder(NamedTuple):
+    """Embeddings (one row per id) and log frequencies of the ids."""
+
+    vectors: np.ndarray
+    log_share: np.ndarray
+
 
 def fit_embeddings(sequences: DataFrame, ids_col: str, vector_size: int = 32, window: int = 5,
                    max_iter: int = 1, seed: int = config.SEED, min_count: int = 1,
@@ -49,17 +67,28 @@ def fit_embeddings(sequences: DataFrame, ids_col: str, vector_size: int = 32, wi
         vector_to_array("vector", "float32").alias("vector"))
 
 
-def embedding_matrix(table: DataFrame, vocab_size: int, dim: int) -> np.ndarray:
-    """Dense (vocab_size x dim) matrix; ids without a vector stay zero.
+def id_counts(sequences: DataFrame, ids_col: str) -> DataFrame:
+    """How often each id occurs: (id int, count long)."""
+    return (sequences.select(F.explode(ids_col).alias("id")).groupBy("id")
+            .agg(F.count(F.lit(1)).alias("count")))
 
-    The table has at most ``vocab_size`` rows (the vocabulary cap), so it
-    is collected once to be broadcast.
+
+def load_encoder(vectors: DataFrame, counts: DataFrame, vocab_size: int, dim: int) -> Encoder:
+    """Dense tables over all ids, to be broadcast; ids without a vector stay zero.
+
+    Both inputs have at most ``vocab_size`` rows (the vocabulary cap). Every
+    possible target counts once more than it was seen.
     """
-    mat = np.zeros((vocab_size, dim), dtype=np.float32)
-    for r in table.collect():
-        if 0 <= r["id"] < vocab_size:
-            mat[r["id"]] = np.asarray(r["vector"], dtype=np.float32)
-    return mat
+    mat = np.zeros((vocab_size, dim), np.float32)
+    seen = np.ones(vocab_size)
+    for r in vectors.where(F.col("id").between(0, vocab_size - 1)).collect():
+        mat[r["id"]] = r["vector"]
+    for r in counts.where(F.col("id").between(0, vocab_size - 1)).collect():
+        seen[r["id"]] += r["count"]
+    # Padding, framing and mask ids are never targets; [UNK] is.
+    seen[[config.PAD_ID, config.CLS_ID, config.SEP_ID, config.MASK_ID]] = 0
+    with np.errstate(divide="ignore"):
+        return Encoder(mat, np.log(seen / seen.sum()).astype(np.float32))
 
 
 def _list_matrix(arr: pa.Array, width: int) -> np.ndarray:
@@ -84,7 +113,7 @@ def embed(df: DataFrame, emb_bc, key_cols: list[str], max_len: int = config.MAX_
     schema_fields = [df.schema[c] for c in key_cols]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        emb = emb_bc.value
+        emb = emb_bc.value.vectors
         for batch in batches:
             if batch.num_rows == 0:
                 continue
@@ -112,34 +141,41 @@ def masked_predictions(df: DataFrame, emb_bc, key_cols: list[str],
                                     T.StructField("loss", T.DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        emb = emb_bc.value
-        v = emb.shape[0]
+        model = emb_bc.value
+        v = len(model.vectors)
+        around = np.concatenate([np.arange(-WINDOW, 0), np.arange(1, WINDOW + 1)])
+        # Only what sets an id apart from the average one says how well it fits.
+        centred = model.vectors - model.vectors.mean(axis=0)
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             ids = _list_matrix(batch.column("input_ids"), max_len).astype(np.int64)
             mask = _list_matrix(batch.column("attention_mask"), max_len)
             labels = _list_matrix(batch.column("labels"), max_len).astype(np.int64)
-            selected = labels != config.IGNORE_LABEL
-            keep = (mask == 1) & ~selected & _is_word(ids) & (ids < v)
-            ctx = _context(np.clip(ids, 0, v - 1), keep, emb)
-            rows, pos = np.nonzero(selected)
-            if len(rows) == 0:
-                continue
-            logits = ctx[rows] @ emb.T
-            # Padding, framing and mask ids are never targets; [UNK] is.
-            logits[:, [config.PAD_ID, config.CLS_ID, config.SEP_ID, config.MASK_ID]] = -np.inf
-            top = logits.max(axis=1, keepdims=True)
-            lse = np.log(np.exp(logits - top).sum(axis=1)) + top[:, 0]
-            lab = labels[rows, pos]
-            lab_logit = np.where((lab >= 0) & (lab < v),
-                                 logits[np.arange(len(rows)), np.clip(lab, 0, v - 1)], -np.inf)
-            loss = np.where(np.isfinite(lab_logit), lse - lab_logit, np.inf)
-            out = {c: batch.column(c).take(pa.array(rows)) for c in key_cols}
-            out["pos"] = pa.array(pos.astype(np.int32))
-            out["label"] = pa.array(lab.astype(np.int32))
-            out["pred_id"] = pa.array(logits.argmax(axis=1).astype(np.int32))
-            out["loss"] = pa.array(loss.astype(np.float64))
-            yield pa.RecordBatch.from_pydict(out)
+            keep = (mask == 1) & (labels == config.IGNORE_LABEL) & _is_word(ids) & (ids < v)
+            ids = np.where(keep, ids, config.PAD_ID)
+            every_row, every_pos = np.nonzero(labels != config.IGNORE_LABEL)
+            for start in range(0, len(every_row), SCORED_POSITIONS):
+                rows, pos = every_row[start:start + SCORED_POSITIONS], every_pos[start:start + SCORED_POSITIONS]
+                near = pos[:, None] + around
+                inside = (near >= 0) & (near < max_len)
+                near = np.clip(near, 0, max_len - 1)
+                context = _context(ids[rows[:, None], near], keep[rows[:, None], near] & inside, centred)
+                logits = model.log_share + CONTEXT_WEIGHT * (context @ centred.T)
+                present = np.zeros(logits.shape, bool)
+                np.put_along_axis(present, ids[rows], True, axis=1)
+                present[:, config.UNK_ID] = False
+                logits[present] += REPEATED
+                top = logits.max(axis=1, keepdims=True)
+                total = np.log(np.exp(logits - top).sum(axis=1)) + top[:, 0]
+                target = labels[rows, pos]
+                fit = np.where((target >= 0) & (target < v),
+                               logits[np.arange(len(rows)), np.clip(target, 0, v - 1)], -np.inf)
+                out = {c: batch.column(c).take(pa.array(rows)) for c in key_cols}
+                out["pos"] = pa.array(pos.astype(np.int32))
+                out["label"] = pa.array(target.astype(np.int32))
+                out["pred_id"] = pa.array(logits.argmax(axis=1).astype(np.int32))
+                out["loss"] = pa.array((total - fit).astype(np.float64))
+                yield pa.RecordBatch.from_pydict(out)
 
     return df.select(*key_cols, "input_ids", "attention_mask", "labels").mapInArrow(run, schema)

@@ -32,8 +32,7 @@ def latest_per_key(df: DataFrame, key: str = "apply_no", time_col: str = "collec
         F.coalesce(-F.unix_micros(time_col), F.lit(0)).alias("k2"),
         source_rank(source_col).alias("k3"),
         F.col(value_col).isNull().alias("k4"),
-        F.coalesce(F.col(value_col), F.lit("")).alias("k5"),
-        F.col(time_col).alias(time_col), F.col(value_col).alias(value_col),
+        F.col(value_col).alias(value_col), F.col(time_col).alias(time_col),
         F.col(source_col).alias(source_col))
     best = df.groupBy(key).agg(F.min(order).alias("__sf_best"))
     return best.select(key, *[F.col("__sf_best")[c].alias(c)

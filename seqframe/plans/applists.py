@@ -150,7 +150,7 @@ def latest_app_list(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     latest = latest_snapshots(spark, data_dir)
     folder = run_once(spark, output_dir or output_path(spark, "latest_app_list"),
-                      lambda f: write_table(latest.repartition("apply_no"), f + "/latest"))
+                      lambda f: write_table(latest, f + "/latest"))
     return spark.read.parquet(folder + "/latest")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from seqframe import config
 from seqframe.operators import sequences as seq
+from seqframe.operators.ranking import fixed_table
 from seqframe.sources.tables import APP_SOURCES, read_table
 
 
@@ -21,11 +22,32 @@ def filter_binary_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return binary_labels(read_table(spark, data_dir, "loan_outcome"))
 
 
+# No task joins much more than this share of all lists, whatever their keys.
+JOIN_PARTS = 10_000
+
+
 def label_join(labels: DataFrame, lists: DataFrame, left_key: str = "order_id",
                right_key: str = "apply_no") -> DataFrame:
     """Inner equi-join of outcomes to lists; repeated keys multiply, nulls never
-    match, and the right key is dropped."""
-    return labels.join(lists, labels[left_key] == lists[right_key], "inner").drop(lists[right_key])
+    match, and the right key is dropped.
+
+    The lists of a frequent application are dealt over several parts, each of
+    which meets a copy of its outcomes.
+    """
+    lists = lists.where(F.col(right_key).isNotNull())
+    per_key = lists.groupBy(F.col(right_key).alias("__sf_key")).agg(F.count(F.lit(1)).alias("n"))
+    parts = F.least(F.col("n"), F.ceil(F.col("n") * JOIN_PARTS / F.lit(max(lists.count(), 1)))).cast("int")
+    # At most JOIN_PARTS keys hold more than one part's share.
+    frequent = fixed_table(per_key.select("__sf_key", parts.alias("__sf_parts")).where("__sf_parts > 1"))
+
+    spread = F.when(F.col("__sf_parts").isNotNull(), F.pmod(F.xxhash64(*lists.columns), F.col("__sf_parts"))
+                    .cast("int")).otherwise(0)
+    dealt = lists.join(frequent, F.col(right_key) == F.col("__sf_key"), "left").select(
+        *lists.columns, spread.alias("__sf_part"))
+    copies = labels.join(frequent, F.col(left_key) == F.col("__sf_key"), "left").select(
+        *labels.columns, F.explode(F.sequence(F.lit(0), F.coalesce("__sf_parts", F.lit(1)) - 1)).alias("__sf_of"))
+    return copies.join(dealt, (F.col(left_key) == F.col(right_key)) & (F.col("__sf_of") == F.col("__sf_part"))).drop(
+        right_key, "__sf_of", "__sf_part")
 
 
 def join_labels(spark: SparkSession, data_dir: str) -> DataFrame:

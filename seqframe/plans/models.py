@@ -65,6 +65,8 @@ def _pretrain(spark: SparkSession, data_dir: str, out: str) -> None:
     train = examples.where((F.col("split") == "train") & (F.col("epoch") == 1)) \
         .select(_restored_ids().alias("ids")).persist()
     valid = examples.where(F.col("split") == "valid")
+    write_table(enc.id_counts(train, "ids").coalesce(1), out + "/id_counts")
+    counts = spark.read.parquet(out + "/id_counts")
     parts = max(1, spark.sparkContext.defaultParallelism // len(CANDIDATE_PASSES))
 
     def candidate(passes: int):
@@ -73,7 +75,7 @@ def _pretrain(spark: SparkSession, data_dir: str, out: str) -> None:
         path = f"{out}/candidate_{passes}"
         write_table(table.coalesce(1), path)
         emb_bc = spark.sparkContext.broadcast(
-            enc.embedding_matrix(spark.read.parquet(path), vocab_size, VECTOR_SIZE))
+            enc.load_encoder(spark.read.parquet(path), counts, vocab_size, VECTOR_SIZE))
         preds = enc.masked_predictions(valid, emb_bc, ["apply_no", "collected_at"])
         row = preds.agg(F.avg("loss").alias("loss"), F.count(F.lit(1)).alias("n")).collect()[0]
         return passes, row["loss"], row["n"], path
@@ -92,9 +94,9 @@ def _pretrain(spark: SparkSession, data_dir: str, out: str) -> None:
 def _encoder(spark: SparkSession, data_dir: str):
     pretrain_mlm_encoder(spark, data_dir)
     _, vocab = preprocessed(spark, data_dir)
-    table = spark.read.parquet(complete_run(spark, _encoder_base(spark, data_dir)) + "/best")
-    matrix = enc.embedding_matrix(table, vocab.count(), VECTOR_SIZE)
-    return spark.sparkContext.broadcast(matrix)
+    folder = complete_run(spark, _encoder_base(spark, data_dir))
+    return spark.sparkContext.broadcast(enc.load_encoder(
+        spark.read.parquet(folder + "/best"), spark.read.parquet(folder + "/id_counts"), vocab.count(), VECTOR_SIZE))
 
 
 def embed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,8 +30,12 @@ from seqframe.sources.sinks import (batch_folders, is_folder, latest_batch, list
 from seqframe.sources.tables import APP_SOURCES, SCHEMAS, read_table, table_path
 
 
+# A backlog of small files is worked off in few batches.
+FILES_PER_BATCH = 1000
+
+
 def read_stream(spark: SparkSession, data_dir: str, name: str,
-                max_files_per_trigger: int = 1, spread: bool = False) -> DataFrame:
+                max_files_per_trigger: int = FILES_PER_BATCH, spread: bool = False) -> DataFrame:
     """A table as a file stream with its declared schema.
 
     When ``<data_dir>/<name>.parquet`` is a folder, new part files arriving

@@ -1,5 +1,6 @@
 """Model jobs: held-out accuracy, row coverage and batch invariance."""
 
+import math
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -38,3 +39,25 @@ def test_masked_predictions_cover_masked_positions(spark, sf001):
     preds = models.predict_masked_tokens(spark, sf001)
     assert preds.count() == selected
     assert preds.where(F.col("loss").isNull() | (F.col("loss") < 0)).count() == 0
+
+
+def test_masked_predictions_use_the_context(spark, data_root):
+    data_dir = f"{data_root}/sf0.1"
+    preds = models.predict_masked_tokens(spark, data_dir).cache()
+    rows = preds.groupBy("apply_no", "collected_at").agg(F.countDistinct("pred_id").alias("n"))
+    assert rows.where("n > 1").count() > 100
+    # Always giving each id its share among the masked ones, the best that ignores the list.
+    shares = [r["count"] for r in preds.groupBy("label").count().collect()]
+    n = sum(shares)
+    blind = -sum(c / n * math.log(c / n) for c in shares)
+    loss = models.masked_log_loss(spark, data_dir).first()
+    assert loss.positions == n and loss.masked_log_loss < 0.9 * blind
+
+
+def test_classifier_head_and_held_out_report(spark, sf001):
+    head = {r.dim: r.coefficient for r in models.fit_classifier_head(spark, sf001).collect()}
+    assert sorted(head) == list(range(-1, models.VECTOR_SIZE)) and all(map(math.isfinite, head.values()))
+    report = models.evaluate_oot_model(spark, sf001).first()
+    oot = examples.build_cls_examples(spark, sf001).where("split = 'oot'")
+    assert (report.pairs, report.positives) == (oot.count(), oot.where("label = 1").count())
+    assert 0 <= report.auc <= 1 and 0 < report.log_loss < 1
