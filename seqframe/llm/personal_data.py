@@ -31,8 +31,10 @@ _TOKEN = re.compile(r"[A-Za-z0-9]+|.", re.DOTALL)
 # Sampled documents and characters of each, regions learned from, training steps.
 SAMPLE_DOCUMENTS, SAMPLE_SIZE, SAMPLE_REGIONS = 1000, 20_000, 600
 STEPS = 60
-# Longest segment in tokens, and longest region decoded at once.
-SEGMENT_TOKENS, REGION_TOKENS = 16, 64
+# Tokens at the start of a sampled region that are learned from.
+SAMPLE_TOKENS = 64
+# Longest segment in tokens, and tokens whose segments are scored at once.
+SEGMENT_TOKENS, SCORED_TOKENS = 16, 512
 FEATURES = 28
 
 
@@ -109,44 +111,57 @@ def features(text: str, start: int, end: int, region: tuple[int, int]) -> list[f
     return [float(x) for x in row]
 
 
-def segments(text: str, region: tuple[int, int]) -> tuple[int, list[tuple[int, int, int, int]]]:
-    """Number of tokens, and candidates as first token, token after the last, start, end."""
-    tokens = [(m.start(), m.end()) for m in _TOKEN.finditer(text, *region)][:REGION_TOKENS]
+def tokens_of(text: str, region: tuple[int, int]) -> list[tuple[int, int]]:
+    """Start and end of every token in a region."""
+    return [m.span() for m in _TOKEN.finditer(text, *region)]
+
+
+def segments(text: str, tokens: list[tuple[int, int]], first: int, stop: int) -> list[tuple[int, int, int, int]]:
+    """Candidates that begin at tokens ``first`` to ``stop``: first token, token after the last, start, end."""
     out = []
-    for i, (start, _) in enumerate(tokens):
+    for i in range(first, min(stop, len(tokens))):
+        start = tokens[i][0]
         if text[start] not in " .)-":
             for j in range(i, min(len(tokens), i + SEGMENT_TOKENS)):
                 end = tokens[j][1]
                 if text[end - 1].isalnum() and end - start >= 7:
                     out.append((i, j + 1, start, end))
-    return len(tokens), out
+    return out
 
 
 def decode(text: str, region: tuple[int, int], weights: np.ndarray) -> list[Span]:
-    """The best choice of segments and types in a region."""
-    size, parts = segments(text, region)
-    if not parts:
-        return []
-    scores = np.array([features(text, s, e, region) for _, _, s, e in parts]) @ weights
-    best = [0.0] * (size + 1)
-    chosen: list[tuple | None] = [None] * (size + 1)
-    ending: dict[int, list[int]] = {}
-    for n, part in enumerate(parts):
-        ending.setdefault(part[1], []).append(n)
-    for j in range(1, size + 1):
-        best[j] = best[j - 1]
-        for n in ending.get(j, ()):
-            kind = int(scores[n].argmax())
-            if (score := best[parts[n][0]] + scores[n, kind]) > best[j]:
-                best[j], chosen[j] = score, (n, kind)
+    """The best choice of segments and types in a region, however long it is."""
+    tokens = tokens_of(text, region)
+    size = len(tokens)
+    # Best score of the tokens before each place, and the segment that ends there.
+    best = [0.0] + [-np.inf] * size
+    chosen: list[tuple[int, Span] | None] = [None] * (size + 1)
+    settled = 0
+
+    def settle(place: int) -> None:
+        nonlocal settled
+        while settled < place:
+            settled += 1
+            if best[settled - 1] >= best[settled]:
+                best[settled], chosen[settled] = best[settled - 1], None
+
+    for block in range(0, size, SCORED_TOKENS):
+        parts = segments(text, tokens, block, block + SCORED_TOKENS)
+        if not parts:
+            continue
+        scores = np.array([features(text, s, e, region) for _, _, s, e in parts]) @ weights
+        for (i, j, start, end), kind, score in zip(parts, scores.argmax(1).tolist(), scores.max(1).tolist()):
+            settle(i)
+            if best[i] + score > best[j]:
+                best[j], chosen[j] = best[i] + score, (i, (KINDS[kind], start, end, False))
+    settle(size)
     found, j = [], size
     while j:
         if chosen[j] is None:
             j -= 1
         else:
-            n, kind = chosen[j]
-            found.append((KINDS[kind], parts[n][2], parts[n][3], False))
-            j = parts[n][0]
+            j, span = chosen[j]
+            found.append(span)
     return found
 
 
@@ -170,8 +185,9 @@ def train(texts: list[str], steps: int = STEPS) -> np.ndarray:
     """Maximum-likelihood segment weights per type; without examples nothing is ever chosen."""
     rows, parts_of, truth = [], [], []
     for text, region, known in _examples(texts):
-        size, parts = segments(text, region)
-        parts_of.append((size, len(rows), parts))
+        tokens = tokens_of(text, region)[:SAMPLE_TOKENS]
+        parts = segments(text, tokens, 0, len(tokens))
+        parts_of.append((len(tokens), len(rows), parts))
         for _, _, s, e in parts:
             rows.append(features(text, s, e, region))
             truth.append([(kind, s, e) in known for kind in KINDS])
@@ -207,12 +223,16 @@ def train(texts: list[str], steps: int = STEPS) -> np.ndarray:
 
 def find_personal(text: str, weights: np.ndarray) -> list[Span]:
     """Base spans, and chosen segments that overlap none of them."""
-    base = base_spans(text)
-    found = list(base)
+    found = base_spans(text)
+    taken = bytearray(len(text))
+    for _, start, end, _ in found:
+        taken[start:end] = b"\1" * (end - start)
     for region in regions(text):
-        if not any(s <= region[0] and region[1] <= e for _, s, e, _ in base):
-            found += [x for x in decode(text, region, weights)
-                      if not any(s < x[2] and x[1] < e for _, s, e, _ in found)]
+        if taken.find(0, *region) >= 0:
+            for span in decode(text, region, weights):
+                if taken.find(1, span[1], span[2]) < 0:
+                    found.append(span)
+                    taken[span[1]:span[2]] = b"\1" * (span[2] - span[1])
     return sorted(found, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 

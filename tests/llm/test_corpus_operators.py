@@ -170,6 +170,16 @@ def test_personal_data_base_spans_equal_the_patterns():
         ("card", "4111 1111 1111 1111"), ("phone", "+1 (301) 555-0346")]
 
 
+def test_personal_data_in_long_rows_of_numbers():
+    made_up = [f"{prose(i, 5)} +1 ({200 + i}) 555-{i:04} {prose(i, 3)} {i}.{i * 7 % 97} {10**6 + i} {i} {prose(i, 3)}"
+               for i in range(300)]
+    weights = personal_data.train(made_up)
+    phones = [f"(301) 555-{i:04}" for i in range(400)]
+    for text, want in ((" ".join(phones), phones), ("12 " * 2000 + phones[7], phones[7:8])):
+        found = personal_data.find_personal(text, weights)
+        assert [text[a:b] for _, a, b, _ in found] == want
+
+
 def test_spans_and_quality_of_odd_rows(docs):
     for find in (secrets.secret_spans, personal_data.personal_spans):
         assert find(docs).count() == len(odd_texts())
