@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 from seqframe.llm.batches import read_corpus, stored
 from seqframe.llm.bpe import default_tokenizer, encode_texts
 from seqframe.llm.exact_dedup import exact_groups
-from seqframe.llm.language import UNKNOWN, identify, language_samples
+from seqframe.llm.language import has_letters, identify, language_samples
 from seqframe.llm.mixing import mixed
 from seqframe.llm.near_dedup import near_groups
 
 
 def identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a language; fill in labels that are missing."""
+    """Drop documents without letters; fill in labels that are missing.
+
+    Where no document has a label to learn from, all of them become ``und``.
+    """
     found = identify(docs, language_samples(docs), carry=tuple(docs.columns))
     label = F.coalesce("row.lang", "lang_pred").alias("lang")
-    return found.where(F.col("lang_pred") != UNKNOWN).select(
+    return found.where(has_letters(F.col("row.text"))).select(
         *[label if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
 
 

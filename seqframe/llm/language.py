@@ -150,6 +150,11 @@ def language_samples(docs: DataFrame, key: str = "doc_id", text: str = "text", l
     return tuple(texts.items())
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text can have a language at all; null has none."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(docs: DataFrame, samples: tuple[tuple[str, bytes], ...], text: str = "text",
              carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The ``carry`` columns as a struct ``row``, ``lang_pred`` and ``score`` for every row.
@@ -173,8 +178,8 @@ def identify(docs: DataFrame, samples: tuple[tuple[str, bytes], ...], text: str
                 [part.column("row"), pa.array(names[np.where(known, best, -1)], pa.string()),
                  pa.array(np.where(known, score, 0.0))], ["row", "lang_pred", "score"])
 
-    letters = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-    rows = small_batches(docs).select(F.struct(*carry).alias("row"), F.col(text).alias("text"), letters.alias("letters"))
+    rows = small_batches(docs).select(F.struct(*carry).alias("row"), F.col(text).alias("text"),
+                                      has_letters(F.col(text)).alias("letters"))
     if not samples:
         return rows.select("row", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     kind = rows.schema["row"].dataType.simpleString()

@@ -203,3 +203,9 @@ def test_pipeline_stages_on_odd_and_empty_rows(spark, docs, nothing):
             before, rows = rows, stage(spark, rows, "").checkpoint()
             assert name == "tokenization" or rows.columns == before.columns
     assert rows.count() == 0
+
+
+def test_pipeline_keeps_prose_without_any_language_label(spark, docs):
+    found = corpus_pipeline.identified(spark, docs.withColumn("lang", F.lit(None).cast("string")), "").collect()
+    assert {r.doc_id for r in found} == set(range(len(odd_texts()))) - {0, 1, 2, 12, 14}
+    assert {r.lang for r in found} == {"und"}
