@@ -30,28 +30,50 @@ def identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
         *[label if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
-def _without(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Drop the documents that their groups do not keep."""
-    dropped = stored(groups.where("not kept").select("doc_id").distinct(), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Give each row a number of its own: ids can be missing, or stand for several rows."""
+    return stored(docs.withColumn("_content", F.xxhash64(*docs.columns))
+                  .withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
+def _one_each(rows: DataFrame, groups: DataFrame, group: str, largest: bool) -> DataFrame:
+    """Keep one row of each group: that with the largest or smallest id, and an id if any has one.
+
+    Rows with the same id are told apart by their content, so that reruns keep the same.
+    """
+    order = F.struct("doc_id", "_content", "_row")
+    best = F.max(order) if largest else F.coalesce(F.min(F.when(F.col("doc_id").isNotNull(), order)), F.min(order))
+    members = stored(groups.select("_row", F.col(group).alias("_group"))
+                     .join(rows.select("_row", "doc_id", "_content"), "_row"), "members")
+    kept = members.groupBy("_group").agg(best.alias("best")).select("best._row")
+    dropped = stored(members.select("_row").join(kept, "_row", "left_anti"), "dropped")
+    return rows.join(dropped, "_row", "left_anti").drop("_row", "_content")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    return _without(docs, exact_groups(docs))
+    rows = _numbered(docs)
+    groups = exact_groups(rows, key="_row").where("group_size > 1")
+    return _one_each(rows, groups, "keep_id", largest=True).select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group."""
-    return _without(docs, near_groups(docs))
+    rows = _numbered(docs)
+    return _one_each(rows, near_groups(rows, key="_row"), "component_id", largest=False).select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source meets its target weight."""
-    copies = mixed(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    taken = docs.join(copies.withColumnRenamed("doc_id", "taken_id"), F.col("doc_id") == F.col("taken_id"))
-    repeats = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
-    return taken.select(*docs.columns, repeats.alias("taken_again")).select(docs.columns)
+    """Repeat or leave out documents so that each source meets its target weight.
+
+    Documents are told apart by id and text together, as no two have the same
+    text after deduplication. The draw thus depends on nothing else.
+    """
+    rows = docs.withColumn("_key", F.struct("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")))
+    copies = (mixed(rows, key="_key").where("copies > 0")
+              .groupBy("_key").agg(F.max("copies").alias("_copies")))
+    repeats = F.explode(F.array_repeat(F.lit(True), F.col("_copies").cast("int")))
+    return rows.join(copies, "_key").select(*docs.columns, repeats.alias("_again")).select(docs.columns)
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -209,3 +209,21 @@ def test_pipeline_keeps_prose_without_any_language_label(spark, docs):
     found = corpus_pipeline.identified(spark, docs.withColumn("lang", F.lit(None).cast("string")), "").collect()
     assert {r.doc_id for r in found} == set(range(len(odd_texts()))) - {0, 1, 2, 12, 14}
     assert {r.lang for r in found} == {"und"}
+
+
+def test_pipeline_tells_rows_with_one_id_apart(spark):
+    texts = [prose(i, 60) for i in range(5)]
+    near = texts[3] + " " + texts[4][:6]
+    rows = spark.createDataFrame(
+        [(i, t, "en", "s", None, "x", 1) for i, t in [
+            (1, texts[0]), (1, texts[0]),                     # loaded twice
+            (2, texts[1]), (2, texts[2]), (3, texts[1]),      # one id for two texts, one of them copied
+            (None, texts[3]), (None, near), (None, texts[4]), (None, texts[4])]], SCHEMA)
+    once = corpus_pipeline.without_copies(spark, rows, "").checkpoint()
+    assert sorted((r.doc_id or 0, r.text) for r in once.collect()) == sorted(
+        [(1, texts[0]), (3, texts[1]), (2, texts[2]), (0, texts[3]), (0, near), (0, texts[4])])
+    apart = corpus_pipeline.without_near_copies(spark, once, "").checkpoint()
+    left = [r.text for r in apart.collect()]
+    assert len(left) == 5 and {*left} - {near, texts[3]} == {texts[0], texts[1], texts[2], texts[4]}
+    mix = Counter(r.text for r in corpus_pipeline.mixed_sources(spark, apart, "").collect())
+    assert {*mix} == {*left} and sum(mix.values()) in (7, 8)
