@@ -1,11 +1,10 @@
 """Secret scanning: fixed patterns, and a linear-chain conditional random field.
 
-The field tags tokens as begin, inside or outside of a secret from their shape,
-their neighbours and the file around them, and Viterbi decoding picks the best
-tag sequence. Only long tokens with a digit can be part of a secret, so the
-chain falls into independent short pieces around them, which gives the same
-tags as decoding the whole text. It learns from the corpus itself: what the
-fixed patterns find in a bounded sample is taken as labelled.
+The field tags every token as begin, inside or outside of a secret from its
+shape and its neighbours, and Viterbi decoding picks the best tag sequence of
+the whole text. It learns from the corpus itself: what the fixed patterns find
+in a bounded sample is taken as labelled, also with its values written in other
+lengths and alphabets, and with plain words in place of name and value.
 """
 
 from __future__ import annotations
@@ -30,12 +29,19 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 SAMPLE_DOCUMENTS, SAMPLE_SIZE = 1500, 20_000
 STEPS = 150
 BEGIN, INSIDE, OUTSIDE = 0, 1, 2
-_DIGIT = re.compile(r"[0-9]")
-_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]+|[^\sA-Za-z0-9+/_=-]")
-_SECRET_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-")
-_NEAR = 40  # characters of context on either side of a piece
-MIN_LENGTH = 16
-FEATURES = 24
+# Sampled texts are learned from in pieces of so many tokens: all with a secret, and others up to this number.
+PIECE_TOKENS, SAMPLE_PIECES = 32, 2000
+# A value with the symbols inside it, or a single mark. Padding at its end belongs to a value.
+_TOKEN = re.compile(r"""[^\s"'`=:,;()<>\[\]{}|.]+(?:\.+[^\s"'`=:,;()<>\[\]{}|.]+)*(?:={1,2}(?![^\s"'`,;)>\]}]))?|\S""")
+_QUOTES, _MARKS = frozenset("\"'`"), frozenset("\"'`=:")
+_SECRET_NAME = re.compile("key|token|secret|pass|pwd|auth|credential", re.IGNORECASE)
+_CLASSES = re.compile(r"[0-9]+|[a-z]+|[A-Z]+|[^0-9a-zA-Z]+")
+QUOTED, CLOSED, ASSIGNED, NAMED, NUMBERS = 1, 2, 4, 8, 16
+CUES, SHAPES = 5, 19
+_LETTERS = str.maketrans("0123456789", "QWRTZPLKXV")
+FEATURES = SHAPES + CUES
+# Distinct tokens whose scores a task remembers before it starts afresh.
+CACHE_TOKENS = 100_000
 
 
 def base_spans(text: str) -> list[Span]:
@@ -50,63 +56,95 @@ def base_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def pieces(text: str) -> list[list[tuple[int, int]]]:
-    """Runs of neighbouring tokens that could belong to a secret."""
-    runs: list[list[tuple[int, int]]] = []
-    at = 0
-    while m := _DIGIT.search(text, at):
-        start, end = m.span()
-        while start > at and text[start - 1] in _SECRET_CHARS:
-            start -= 1
-        while end < len(text) and text[end] in _SECRET_CHARS:
-            end += 1
-        at = end
-        if end - start >= MIN_LENGTH:
-            if runs and not text[runs[-1][-1][1]:start].strip(" .:"):
-                runs[-1].append((start, end))
+def cues(tokens: list[str]) -> list[int]:
+    """What the neighbours say about every token, as bits."""
+    found = [0] * (len(tokens) + 2)
+    for first in range(0, len(tokens), 100):
+        if sum(map(str.isdigit, tokens[first:first + 100])) > 20:
+            found[first:first + 100] = [NUMBERS] * len(found[first:first + 100])
+    for i, token in enumerate(tokens):
+        if token in _MARKS:
+            if token in _QUOTES:
+                found[i + 1] |= QUOTED
+                if i:
+                    found[i - 1] |= CLOSED
             else:
-                runs.append([(start, end)])
-    return runs
-
-
-def features(text: str, run: list[tuple[int, int]]) -> np.ndarray:
+                name = " ".join(tokens[max(0, i - 2):i]) if i and tokens[i - 1] in _QUOTES else tokens[i - 1] if i else ""
+                bits = ASSIGNED | NAMED if _SECRET_NAME.search(name) else ASSIGNED
+                found[i + 1] |= bits
+                if i + 1 < len(tokens) and tokens[i + 1] in _MARKS:
+                    found[i + 2] |= bits
+    return found[:len(tokens)]
+
+
+def shape(token: str) -> tuple[bool, ...]:
+    """What a token looks like by itself."""
+    size, variety = len(token), len(set(token)) / len(token)
+    letters = token.isalpha()
+    digit = not letters and any(map(str.isdigit, token))
+    lower, upper = token != token.upper(), token != token.lower()
+    return (True, digit, lower, upper, not token.isalnum(), digit and token.isdigit(), digit and (lower or upper),
+            size > 7 and not token.strip("0123456789abcdefABCDEF"), size == 1, 1 < size < 8, 8 <= size < 16,
+            16 <= size < 20, 20 <= size < 32, size >= 32, variety > 0.5, variety < 0.2,
+            (upper or not letters) and len(_CLASSES.findall(token)) > 3, "/" in token, "@" in token)
+
+
+def features(tokens: list[str]) -> np.ndarray:
     """One row of binary features per token."""
-    rows = np.zeros((len(run), FEATURES))
-    before = _TOKEN.findall(text, max(0, run[0][0] - _NEAR), run[0][0])
-    digits = sum(c.isdigit() for c in text[max(0, run[0][0] - 1000):run[-1][1] + 1000])
-    for i, (start, end) in enumerate(run):
-        token = text[start:end]
-        kinds = [any(map(str.isdigit, token)), any(map(str.islower, token)), any(map(str.isupper, token)),
-                 not token.isalnum()]
-        variety = len(set(token)) / len(token)
-        words = [w.lower() for w in before if w.isalpha() or "_" in w]
-        rows[i, :19] = [
-            1, *kinds, token.isdigit(), set(token) <= set("0123456789abcdefABCDEF"),
-            len(token) < 20, 20 <= len(token) < 32, len(token) >= 32, variety > 0.5, variety < 0.2,
-            bool(before) and before[-1] in "\"'`", any(t in "=:" for t in before[-3:]),
-            bool(words) and any(w in words[-1] for w in ("key", "token", "secret", "pass", "auth", "credential")),
-            text[end:end + 1] in ("\"", "'", "`"), "@" in before[-2:], digits > 200, i > 0]
-        before = before + [token]
-    return rows
+    bits = np.array(cues(tokens), np.int64)[:, None] >> np.arange(CUES) & 1
+    return np.concatenate([np.array([shape(t) for t in tokens], float), bits], 1)
 
 
 class Chain:
     """Tag and transition weights of the field."""
 
     def __init__(self, weights: np.ndarray):
-        self.tags, self.moves = weights[:FEATURES], weights[FEATURES:]
-
-    def decode(self, rows: np.ndarray) -> list[int]:
+        self._shapes = weights[:SHAPES]
+        self._cues = ((np.arange(1 << CUES)[:, None] >> np.arange(CUES) & 1) @ weights[SHAPES:FEATURES]).tolist()
+        self._moves = weights[FEATURES:].tolist()
+        self._known: dict[str, list[float]] = {}
+        self._by_shape: dict[tuple[bool, ...], list[float]] = {}
+
+    def _scores(self, token: str) -> list[float]:
+        if len(self._known) >= CACHE_TOKENS:
+            self._known.clear()
+        looks = shape(token)
+        scores = self._by_shape.get(looks)
+        if scores is None:
+            scores = self._by_shape[looks] = (np.array(looks, float) @ self._shapes).tolist()
+        if len(token) < 100:
+            self._known[token] = scores
+        return scores
+
+    def decode(self, tokens: list[str]) -> list[int]:
         """The best tag sequence (Viterbi)."""
-        scores = rows @ self.tags
-        best, back = scores[0] + _START, []
-        for row in scores[1:]:
-            ways = best[:, None] + self.moves + _ALLOWED
-            back.append(ways.argmax(0))
-            best = ways.max(0) + row
-        tags = [int(best.argmax())]
+        (bb, bi, bo), (ib, ii, io), (ob, _, oo) = self._moves
+        known, by_cue, back = self._known, self._cues, []
+        # Before the first token lies the outside, at no cost.
+        begin = inside = -np.inf
+        outside, ob_now, oo_now = 0.0, 0.0, 0.0
+        for token, cue in zip(tokens, cues(tokens)):
+            b, i, o = known.get(token) or self._scores(token)
+            cb, ci, co = by_cue[cue]
+            to_b, from_b = outside + ob_now, OUTSIDE
+            if begin + bb > to_b:
+                to_b, from_b = begin + bb, BEGIN
+            if inside + ib > to_b:
+                to_b, from_b = inside + ib, INSIDE
+            to_o, from_o = outside + oo_now, OUTSIDE
+            if begin + bo > to_o:
+                to_o, from_o = begin + bo, BEGIN
+            if inside + io > to_o:
+                to_o, from_o = inside + io, INSIDE
+            to_i, from_i = (begin + bi, BEGIN) if begin + bi >= inside + ii else (inside + ii, INSIDE)
+            begin, inside, outside = to_b + b + cb, to_i + i + ci, to_o + o + co
+            back.append((from_b, from_i, from_o))
+            ob_now, oo_now = ob, oo
+        last = max((outside, OUTSIDE), (begin, BEGIN), (inside, INSIDE))[1]
+        tags = []
         for step in reversed(back):
-            tags.append(int(step[tags[-1]]))
+            tags.append(last)
+            last = step[last]
         return tags[::-1]
 
 
@@ -139,8 +177,10 @@ def train(chains: list[tuple[np.ndarray, list[int]]], steps: int = STEPS) -> np.
         truth[i, np.arange(len(tags)), tags] = 1
         np.add.at(moved, (tags[:-1], tags[1:]), 1)
 
+    flat = rows.reshape(-1, FEATURES)
+
     def gradient(weights: np.ndarray) -> np.ndarray:
-        scores = rows @ weights[:FEATURES]
+        scores = (flat @ weights[:FEATURES]).reshape(truth.shape)
         ways = weights[FEATURES:] + _ALLOWED
         ahead = np.empty_like(scores)
         ahead[:, 0] = scores[:, 0] + _START
@@ -156,43 +196,73 @@ def train(chains: list[tuple[np.ndarray, list[int]]], steps: int = STEPS) -> np.
             pairs += np.exp(ahead[on, t, :, None] + ways + out[:, None, :] - total[on, None, None]).sum(0)
         expected = np.exp(ahead + behind - total[:, None, None])
         expected[np.arange(longest)[None, :] >= sizes[:, None]] = 0
-        return np.concatenate([np.einsum("ntf,nts->fs", rows, truth - expected), moved - pairs]) / len(sizes)
+        return np.concatenate([flat.T @ (truth - expected).reshape(-1, 3), moved - pairs]) / len(sizes)
 
     return climb(gradient, (FEATURES + 3, 3), steps)
 
 
+def _other_forms(tokens: list[str], tags: list[int]) -> list[tuple[list[str], list[int]]]:
+    """A piece with its secrets in other lengths and alphabets, and one with plain words instead."""
+    def short(value: str) -> str:
+        return value[:5] + value[5:9].translate(_LETTERS).upper()
+
+    def letters(value: str) -> str:
+        return value.translate(_LETTERS)[:14]
+
+    def symbols(value: str) -> str:
+        return f"{value[:3]}!{letters(value)[3:7]}${value[7:11]}"
+
+    out = [([form(t) if tag == BEGIN else t for t, tag in zip(tokens, tags)], tags) for form in (short, letters, symbols)]
+    words = [t for t, tag in zip(tokens, tags) if tag == OUTSIDE and t.isalpha() and not _SECRET_NAME.search(t)]
+    if words:
+        word = max(words, key=len)
+        out.append(([word if tag != OUTSIDE or _SECRET_NAME.search(t) else t for t, tag in zip(tokens, tags)],
+                    [OUTSIDE] * len(tags)))
+    return out
+
+
 def labelled_chains(texts: list[str]) -> list[tuple[np.ndarray, list[int]]]:
-    """Chains of sampled texts, with the tokens inside base spans as secrets."""
-    chains = []
+    """Pieces of sampled texts, with the tokens inside the values of base spans as secrets."""
+    secret, plain = [], []
     for text in texts:
-        known = base_spans(text)
-        for run in pieces(text):
-            tags, last = [], None
-            for start, end in run:
-                of = next((s for s in known if s[1] < end and start < s[2]), None)
-                tags.append(OUTSIDE if of is None else INSIDE if of == last else BEGIN)
-                last = of
-            chains.append((features(text, run), tags))
-    return chains
+        values = sorted({_ASSIGN.match(text, s).span(2) if kind == "assign" else (s, e)
+                         for kind, s, e, _ in base_spans(text)})
+        tokens, tags, at, last = [], [], 0, None
+        for m in _TOKEN.finditer(text):
+            while at < len(values) and values[at][1] <= m.start():
+                at += 1
+            of = at if at < len(values) and values[at][0] < m.end() else None
+            tokens.append(m[0])
+            tags.append(OUTSIDE if of is None else INSIDE if of == last else BEGIN)
+            last = of
+        for first in range(0, len(tokens), PIECE_TOKENS):
+            part = tags[first:first + PIECE_TOKENS]
+            if part[0] == INSIDE:
+                part[0] = BEGIN
+            (plain if set(part) == {OUTSIDE} else secret).append((tokens[first:first + PIECE_TOKENS], part))
+    if not secret:
+        return []
+    secret = secret[::len(secret) // SAMPLE_PIECES + 1]
+    some = secret + [form for piece in secret for form in _other_forms(*piece)] + plain[::len(plain) // SAMPLE_PIECES + 1]
+    return [(features(tokens), tags) for tokens, tags in some]
 
 
 def find_secrets(text: str, chain: Chain) -> list[Span]:
     """Base spans, and tagged ones that overlap none of them."""
     found = base_spans(text)
-    base = list(found)
-    for run in pieces(text):
-        if all(any(s[1] < end and start < s[2] for s in base) for start, end in run):
-            continue
-        start = None
-        tags = chain.decode(features(text, run))
-        for i, tag in enumerate([*tags, OUTSIDE]):
-            if start is not None and tag != INSIDE:
-                span = (TAGGED, run[start][0], run[i - 1][1], False)
-                if not any(s[1] < span[2] and span[1] < s[2] for s in base):
-                    found.append(span)
-                start = None
-            if tag == BEGIN:
-                start = i
+    tags = chain.decode(_TOKEN.findall(text))
+    if BEGIN not in tags:
+        return found
+    taken = bytearray(len(text))
+    for _, start, end, _ in found:
+        taken[start:end] = b"\1" * (end - start)
+    spans: list[list[int]] = []
+    for m, tag in zip(_TOKEN.finditer(text), tags):
+        if tag == BEGIN:
+            spans.append([*m.span()])
+        elif tag == INSIDE:
+            spans[-1][1] = m.end()
+    found += [(TAGGED, start, end, False) for start, end in spans if taken.find(1, start, end) < 0]
     return sorted(found, key=lambda s: (s[1], (*KINDS, TAGGED).index(s[0])))
 
 

@@ -159,6 +159,15 @@ def test_secrets_keep_base_spans_and_add_tagged_ones():
         ("assign", 'API_KEY: "abcd1234'), ("tagged", "Zk3vQ8sLw02Jx7TtRb91MnPc")]
 
 
+@pytest.mark.parametrize("value", ["k9Xm2Lq7", "QxvTrLmWpzKd", "k9!Xm2$Lq7vB", "Zk3vQ8sLw02Jx7TtRb91MnPc"])
+def test_secrets_of_any_length_and_alphabet(value):
+    texts = [f'{prose(i, 60)} token = "{hashlib.sha1(str(i).encode()).hexdigest()}" {10**15 + i * 7919} {prose(i, 60)}'
+             for i in range(200)]
+    chain = secrets.Chain(secrets.train(secrets.labelled_chains(texts)))
+    text = f'{prose(7, 30)} pwd = "{value}" {prose(8, 30)}'
+    assert [text[a:b] for _, a, b, _ in secrets.find_secrets(text, chain)] == [value]
+
+
 def test_personal_data_base_spans_equal_the_patterns():
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+){3}"}
     for text in ["a@b.c@d.e f@@g.h i@j..k %@a.b", "1.2.3.4.5.6.7.8 256.1.1.1 0001.2.3.4", "", "é 9.9.9.9"]:
