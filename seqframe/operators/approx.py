@@ -3,8 +3,8 @@
 * ``heavy_hitters``: Misra-Gries summaries of k counters built per
   partition over Arrow batches and merged by summing; every count is an
   underestimate by at most N / (k + 1), the bound of mergeable summaries.
-* ``approx_auc``: scores cut into equal-frequency buckets from approximate
-  quantiles; pairs inside one bucket count one half.
+* ``approx_auc``: scores cut into narrow intervals, narrower still towards
+  0 and 1; pairs inside one interval count one half.
 """
 
 from __future__ import annotations
@@ -50,8 +50,15 @@ def heavy_hitters(tokens: DataFrame, column: str = "token", top: int = 100,
 
 def approx_auc(pairs: DataFrame, group_cols: list[str], score_col: str = "prob",
                label_col: str = "label", buckets: int = 100_000) -> DataFrame:
-    """AUC per group from equal intervals of a score between 0 and 1 (one class gives 0.0)."""
-    binned = pairs.withColumn("__sf_bucket", F.floor(F.col(score_col) * buckets))
+    """AUC per group from intervals of a score between 0 and 1 (one class gives 0.0).
+
+    An interval is at most ``1 / buckets`` wide, and at most a thousandth of
+    the distance to the nearer end, where very sure models put their scores.
+    """
+    score = F.col(score_col).cast("double")
+    # The bounds lie beyond all doubles between 0 and 1, so both ends have intervals of their own.
+    log_odds = F.log(F.greatest(score, F.lit(1e-320))) - F.log(F.greatest(1 - score, F.lit(1e-17)))
+    binned = pairs.withColumn("__sf_bucket", F.floor(score * buckets + log_odds * 1000))
     per = binned.groupBy(*group_cols, "__sf_bucket").agg(
         F.count_if(F.col(label_col) == 1).alias("pos"),
         F.count_if(F.col(label_col) != 1).alias("neg"))

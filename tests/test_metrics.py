@@ -42,6 +42,11 @@ def test_auc_equals_pairwise_definition(spark):
     assert math.isclose(got, want, abs_tol=1e-9)
 
 
+@pytest.mark.parametrize("probs", [[1e-9, 2e-9, 1e-7, 3e-6], [1 - 3e-6, 1 - 1e-7, 1 - 2e-9, 1 - 1e-9], [0, 1e-12, 1 - 1e-12, 1]])
+def test_approximate_auc_of_very_sure_scores(spark, probs):
+    assert approx_auc(_pairs(spark, probs, [0, 1, 0, 1]), ["g"]).first().auc == 0.75
+
+
 @pytest.mark.parametrize("expected,actual,value", [
     ([1, 2, 3, 4], [1, 2, 3, 4], 0.0),
     ([1, 2, 3, 4], [1, 3, 3, 4], 0.274653),
