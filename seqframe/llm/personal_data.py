@@ -65,7 +65,7 @@ def base_spans(text: str) -> list[Span]:
     """Spans of the fixed patterns, by kind and then start."""
     found = _emails(text)
     found += [("ip", m.start(), m.end(), True) for m in _IP.finditer(text)
-              if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+              if all(len(n := p.lstrip("0") or "0") <= 3 and int(n) <= 255 for p in m[0].split("."))]
     found += [("card", m.start(), m.end(), True) for m in _CARD.finditer(text)
               if 16 <= len(d := _digits(m[0])) <= 19 and luhn(d)]
     found += [("phone", m.start(), m.end(), True) for m in _PHONE.finditer(text)

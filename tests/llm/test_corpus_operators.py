@@ -174,6 +174,8 @@ def test_personal_data_base_spans_equal_the_patterns():
         want = [(k, *m.span()) for k, p in patterns.items() for m in re.finditer(p, text)
                 if k == "email" or all(int(n) < 256 for n in m[0].split("."))]
         assert [s[:3] for s in personal_data.base_spans(text)] == want
+    long = "1." + "0" * 5000 + ".1.1"
+    assert [s[:3] for s in personal_data.base_spans(long)] == [("ip", 0, len(long))]
     text = "4111 1111 1111 1111 or 4111 1111 1111 1112, +1 (301) 555-0346"
     assert [(k, text[a:b]) for k, a, b, _ in personal_data.base_spans(text)] == [
         ("card", "4111 1111 1111 1111"), ("phone", "+1 (301) 555-0346")]
