@@ -42,14 +42,16 @@ def row_digest(*columns: Column) -> Column:
                              for v in values]))
 
 
-def _placed(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
+def _placed(rows: DataFrame, group: str, order: list[str], ties: str) -> DataFrame:
     """Add each row's ``tree``, its ``place`` there from 0 and the tree's ``size``.
 
     Trees follow the order of their groups. Rows are sorted over all tasks;
     only the first row and the count of each group within a task are totalled.
+    The ranges of the tasks do not depend on ``ties``, so Spark looks for them
+    without computing it.
     """
     by = [F.col(c).asc_nulls_first() for c in (group, *order)]
-    at = stored(rows.repartitionByRange(*by).sortWithinPartitions(*by)
+    at = stored(rows.repartitionByRange(*by).sortWithinPartitions(*by, ties)
                 .withColumn("_at", F.monotonically_increasing_id()), "manifest")
     part = F.shiftright("_at", 33)
     spans = at.groupBy(F.col(group).alias("_group"), part.alias("_part")).agg(
@@ -139,14 +141,13 @@ def proofs(rows: DataFrame, digest: str, group: str, order: list[str]) -> DataFr
     for each level with a sibling, from the leaf up; ``sides`` has a letter for each
     level: L or R for where the sibling stands, - for none. An empty table stays empty.
     """
-    order = [*order, digest]
-    placed = _placed(rows, group, order).select(
+    placed = _placed(rows, group, order, digest).select(
         "tree", "place", "size", F.col(digest).alias("digest"), F.struct(*rows.columns).alias("row"))
     leaves, nodes, subroots = _hash_trees(placed)
     subroots = stored(subroots, "manifest")
     # The groups' roots, in the order of their groups, are the leaves of the last tree.
     tops = _placed(subroots.select(F.lit(0).alias("all"), "digest", F.struct("tree", "depth").alias("row")),
-                   "all", ["row"]).select(F.lit(TOP).alias("tree"), "place", "size", "digest", "row")
+                   "all", ["row"], "digest").select(F.lit(TOP).alias("tree"), "place", "size", "digest", "row")
     lasts, upper, root = _hash_trees(tops)
     found = root.first()
     nothing = F.lit(None).cast("binary")
