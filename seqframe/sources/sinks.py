@@ -62,6 +62,13 @@ def list_folders(spark: SparkSession, base: str) -> list[tuple[str, str]]:
     return _children(spark, base)
 
 
+def complete_runs(spark: SparkSession, base: str) -> list[str]:
+    """All complete ``run-*`` folders below ``base``, oldest first."""
+    runs = sorted(name for name, _ in _children(spark, base) if name.startswith("run-"))
+    folders = [base.rstrip("/") + "/" + name for name in runs]
+    return [f for f in folders if path_exists(spark, f + "/" + COMPLETE_MARKER)]
+
+
 def complete_run(spark: SparkSession, base: str) -> str | None:
     """The newest complete ``run-*`` folder below ``base``, if any."""
     runs = sorted(name for name, _ in _children(spark, base) if name.startswith("run-"))
