@@ -22,11 +22,12 @@ from seqframe import config
 from seqframe.functions.applist_json import parse_app_lists as parse_lists
 from seqframe.operators import sequences as seq
 from seqframe.operators.asof import latest_before
+from seqframe.operators.group_split import split_by_key
 from seqframe.operators.masking import mask_rates, mask_tokens
 from seqframe.operators.ranking import exact_split, numbered_copies
 from seqframe.operators.snapshots import latest_per_key
 from seqframe.operators.vocab import encode_tokens
-from seqframe.plans.applists import encode_app_sequences, app_vocab, framed_inputs
+from seqframe.plans.applists import app_vocab, encode_app_sequences, framed_inputs, union_app_sources
 from seqframe.plans.labels import binary_labels, count_weight, label_join, oot_label, year_weight
 from seqframe.plans.preprocess import APP_TABLES, inputs_of, param_key, preprocessed
 from seqframe.session import build_session, output_path
@@ -47,6 +48,13 @@ def ratio_split(spark: SparkSession, data_dir: str, seed: int = config.SEED,
         "apply_no", "rn", "collected_at", "app_name", "split")
 
 
+def split_by_application(spark: SparkSession, data_dir: str, seed: int = config.SEED,
+                         train_ratio: float = config.TRAIN_RATIO) -> DataFrame:
+    """All uploaded lists split train/valid, with every application on one side only."""
+    lists = union_app_sources(spark, data_dir)
+    return split_by_key(lists, "apply_no", seed, train_ratio)
+
+
 def _framed(spark: SparkSession, data_dir: str, max_len: int) -> tuple[DataFrame, int]:
     encoded = encode_app_sequences(spark, data_dir)
     vocab_size = app_vocab(spark, data_dir).count()
