@@ -16,6 +16,7 @@ from __future__ import annotations
 import codecs
 import os
 import re
+import string
 
 import ahocorasick
 import pyarrow as pa
@@ -28,7 +29,7 @@ from seqframe.llm.batches import kept_model, read_corpus, small_batches, text_sl
 
 SPACE = "▁"
 # Fragments, and pairs of tokens, that a worker remembers before it starts afresh.
-CACHE_FRAGMENTS, CACHE_PAIRS = 300_000, 1_000_000
+CACHE_FRAGMENTS, CACHE_PAIRS = 800_000, 1_000_000
 # Longer fragments hardly ever come again.
 CACHED_LENGTH = 40
 
@@ -62,6 +63,7 @@ class PieceEncoder:
         # A character without a piece of its own becomes its bytes, or the unknown id.
         self._bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(spec.pieces) if p.type == kinds.BYTE}
         self._unknown = next(i for i, p in enumerate(spec.pieces) if p.type == kinds.UNKNOWN)
+        self._neighbours = {p[i:i + 2] for p in self._ids for i in range(len(p) - 1)}
         self._names = [p.piece for p in spec.pieces]
         for i, p in enumerate(spec.pieces):
             if p.type == kinds.CONTROL:
@@ -133,6 +135,12 @@ class PieceEncoder:
         return out[::-1]
 
     def _fragment(self, text: str) -> tuple[int, ...]:
+        """Ids of a fragment that is not known yet."""
+        word = len(text.rstrip(string.punctuation))
+        if 0 < word < len(text) and text[word - 1:word + 1] not in self._neighbours:
+            # No piece joins the word to the marks after it, and the word alone may be known.
+            return ((self._known.get(text[:word]) or self._fragment(text[:word]))
+                    + (self._known.get(text[word:]) or self._fragment(text[word:])))
         ids: list[int] = []
         for token in self.tokens(text):
             found = self._ids.get(token)
