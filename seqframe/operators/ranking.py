@@ -13,8 +13,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Buckets per unit of log(1 + |value| * 1e6): values of one bucket differ by
-# at most 0.025 %, and the scores between 0 and 1 fall into 57,000 buckets.
+# Buckets per unit of log(1 + distance * 1e6), with the distance to 0 or 1, whichever
+# is nearer: values differ by at most 0.025 % of it within a bucket, also where a
+# very sure model puts most of its scores. Scores fill 107,000 buckets.
 VALUE_RESOLUTION = 4096
 # Leading bits of a uniform 64-bit hash that number its bucket.
 HASH_BUCKET_BITS = 16
@@ -25,7 +26,15 @@ MAX_REPORT_GROUPS = 100_000
 def value_bucket(value: Column) -> Column:
     """A whole number that never falls as ``value`` rises in Spark's sort order."""
     x = value.cast("double")
-    place = F.floor(F.signum(x) * F.log1p(F.abs(x) * 1e6) * VALUE_RESOLUTION)
+    size = F.abs(x)
+
+    def steps(distance: Column) -> Column:
+        return F.log1p(distance * 1e6)
+
+    half = math.log1p(0.5e6)
+    place = (F.when(size <= 0.5, steps(size)).when(size <= 1, 2 * half - steps(1 - size))
+             .otherwise(2 * half + steps(size - 1)))
+    place = F.floor(F.signum(x) * place * VALUE_RESOLUTION)
     return (F.when(x.isNull(), F.lit(-(1 << 63))).when(F.isnan(x), F.lit((1 << 63) - 1))
             .otherwise(place))
 

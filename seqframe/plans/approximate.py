@@ -35,14 +35,19 @@ def approx_quantile_edges(spark: SparkSession, data_dir: str, bins: int = config
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """AUC per model on the OOT pairs from 100,000 equal score intervals."""
+    """AUC per model on the OOT pairs from score intervals that narrow towards 0 and 1."""
     return approx_auc(stored_oot_pairs(spark, data_dir), MODEL)
 
 
-def approx_distinct_apps(spark: SparkSession, data_dir: str, rsd: float = 0.004) -> DataFrame:
-    """HyperLogLog estimate of distinct app names per upload month (main table)."""
+def approx_distinct_apps(spark: SparkSession, data_dir: str, log_size: int = 16) -> DataFrame:
+    """HyperLogLog estimate of distinct app names per upload month (main table).
+
+    ``log_size`` is the sketch's size as a power of two; 16 gives an error of about 0.4 %.
+    """
     parsed = stored_tokens(spark, data_dir).where(F.col("source") == "main")
     tokens = parsed.select(F.trunc("collected_at", "month").alias("month"),
                            F.explode_outer("tokens").alias("token"))
+    # Sketches leave out empty names, but not their hashes.
+    hashed = F.when(F.col("token").isNotNull(), F.xxhash64("token"))
     return tokens.groupBy("month").agg(
-        F.approx_count_distinct("token", rsd).cast("long").alias("approx_distinct"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(hashed, F.lit(log_size))).cast("long").alias("approx_distinct"))

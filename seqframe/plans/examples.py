@@ -27,7 +27,7 @@ from seqframe.operators.masking import mask_rates, mask_tokens
 from seqframe.operators.ranking import exact_split, numbered_copies
 from seqframe.operators.snapshots import latest_per_key
 from seqframe.operators.vocab import encode_tokens
-from seqframe.plans.applists import app_vocab, encode_app_sequences, framed_inputs, union_app_sources
+from seqframe.plans.applists import app_vocab, encode_app_sequences, union_app_sources
 from seqframe.plans.labels import binary_labels, count_weight, label_join, oot_label, year_weight
 from seqframe.plans.preprocess import APP_TABLES, inputs_of, param_key, preprocessed
 from seqframe.session import build_session, output_path
@@ -55,17 +55,29 @@ def split_by_application(spark: SparkSession, data_dir: str, seed: int = config.
     return split_by_key(lists, "apply_no", seed, train_ratio)
 
 
+def _numbered(encoded: DataFrame, max_len: int) -> DataFrame:
+    """Framed inputs with a ``copy`` number that tells equal ones apart.
+
+    Rows are compared, and sent to other tasks, before they are framed and padded.
+    """
+    ids = F.slice(F.coalesce(config.OUTPUT_COL, F.array().cast("array<int>")), 1, max_len - 2)
+    kept = [c for c in encoded.columns if c != config.OUTPUT_COL]
+    return numbered_copies(encoded.select(*kept, ids.alias(config.OUTPUT_COL))).select(
+        *kept, "copy", seq.input_ids(config.OUTPUT_COL, max_len).alias("input_ids"),
+        seq.framed_attention_mask(config.OUTPUT_COL, max_len).alias("attention_mask"))
+
+
 def _framed(spark: SparkSession, data_dir: str, max_len: int) -> tuple[DataFrame, int]:
     encoded = encode_app_sequences(spark, data_dir)
     vocab_size = app_vocab(spark, data_dir).count()
-    return framed_inputs(encoded, max_len=max_len), vocab_size
+    return _numbered(encoded, max_len), vocab_size
 
 
 def mlm_mask_eval(spark: SparkSession, data_dir: str, seed: int = config.SEED,
                   mlm_prob: float = config.MLM_PROB, max_len: int = config.MAX_LEN) -> DataFrame:
     """Framed sequences with a fixed per-row mask (epoch 0), for validation."""
     framed, vocab_size = _framed(spark, data_dir, max_len)
-    return mask_tokens(numbered_copies(framed), vocab_size, seed, mlm_prob, key_cols=MASK_KEY).select(
+    return mask_tokens(framed, vocab_size, seed, mlm_prob, key_cols=MASK_KEY).select(
         "apply_no", "collected_at", "input_ids", "attention_mask", "labels")
 
 
@@ -74,7 +86,7 @@ def mlm_mask_train(spark: SparkSession, data_dir: str, seed: int = config.SEED,
                    max_len: int = config.MAX_LEN) -> DataFrame:
     """Framed sequences with a fresh mask for every epoch 1..epochs."""
     framed, vocab_size = _framed(spark, data_dir, max_len)
-    per_epoch = numbered_copies(framed).withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
+    per_epoch = framed.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
     return mask_tokens(per_epoch, vocab_size, seed, mlm_prob, epoch_col="epoch", key_cols=MASK_KEY).select(
         "apply_no", "collected_at", "epoch", "input_ids", "attention_mask", "labels")
 
@@ -96,10 +108,7 @@ def build_mlm_examples(spark: SparkSession, data_dir: str, seed: int = config.SE
         vocab_size = vocab.count()
         rows = encoded.select("apply_no", "collected_at", config.OUTPUT_COL)
         split = exact_split(rows, seed, train_ratio)
-        framed = numbered_copies(split.select(
-            "apply_no", "collected_at", "split",
-            seq.input_ids(config.OUTPUT_COL, max_len).alias("input_ids"),
-            seq.framed_attention_mask(config.OUTPUT_COL, max_len).alias("attention_mask")))
+        framed = _numbered(split, max_len)
         train = framed.where(F.col("split") == "train").withColumn(
             "epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
         valid = framed.where(F.col("split") == "valid").withColumn("epoch", F.lit(0))
