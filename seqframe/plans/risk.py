@@ -32,8 +32,8 @@ def latest_apps(spark: SparkSession, data_dir: str) -> DataFrame:
         "apply_no", F.coalesce(apps, F.array().cast("array<string>")).alias("apps"))
 
 
-def default_rate_by_app(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Default rate of applicants who have an app, next to that of those who lack it.
+def labelled_apps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest ``apps`` of each application with its number of ``outcomes``, and of ``late`` ones.
 
     Outcomes are counted per application first, so repeated ones add to a
     count instead of repeating the list.
@@ -41,9 +41,13 @@ def default_rate_by_app(spark: SparkSession, data_dir: str, output_dir: str | No
     outcomes = binary_labels(read_table(spark, data_dir, "loan_outcome")).groupBy(
         F.col("order_id").alias("apply_no")).agg(
         F.count(F.lit(1)).alias("outcomes"), F.sum("dpd5_ever").alias("late"))
-    labelled = latest_apps(spark, data_dir).join(outcomes, "apply_no")
+    return latest_apps(spark, data_dir).join(outcomes, "apply_no")
+
+
+def default_rate_by_app(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Default rate of applicants who have an app, next to that of those who lack it."""
     folder = run_once(spark, output_dir or output_path(spark, "default_rate_by_app"),
-                      lambda f: write_table(labelled, f + "/labelled"))
+                      lambda f: write_table(labelled_apps(spark, data_dir), f + "/labelled"))
     labelled = spark.read.parquet(folder + "/labelled")
     everyone, late = labelled.agg(F.sum("outcomes"), F.sum("late")).first()
     per_app = (labelled.select(F.explode("apps").alias("token"), "outcomes", "late").groupBy("token")
