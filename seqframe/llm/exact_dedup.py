@@ -89,10 +89,14 @@ def _looked_up(arrivals: DataFrame, groups: DataFrame, rows: int) -> DataFrame:
                          F.coalesce("hot_copies", "copies").alias("copies"))
 
 
-def _hits(docs: DataFrame, looked_up: DataFrame) -> DataFrame:
-    """Documents whose digest was met more than once, with their normalised text."""
-    members = looked_up.where("copies > 1").select("id", "digest", "keep", "copies")
-    return docs.select("id", normalised(F.col("text")).alias("text")).join(members, "id")
+def _hits(docs: DataFrame, looked_up: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
+    """Documents whose digest was met more than once, with their normalised text.
+
+    Rows that share an id meet their own group once, not each other.
+    """
+    members = looked_up.where("copies > 1").select("id", "digest", "keep", "copies").distinct()
+    texts = docs.select("id", normalised(F.col("text")).alias("text"))
+    return texts.withColumn("digest", digest(F.col("text"))).join(members, ["id", "digest"])
 
 
 def _differing(hits: DataFrame) -> DataFrame:
@@ -127,7 +131,7 @@ def exact_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
     looked_up.write.parquet(folder + "/found")
     found = spark.read.parquet(folder + "/found")
 
-    _hits(docs, found).write.parquet(folder + "/hits")
+    _hits(docs, found, digest).write.parquet(folder + "/hits")
     hits = spark.read.parquet(folder + "/hits")
     differing = _differing(hits)
     if not differing.isEmpty():

@@ -66,6 +66,17 @@ def test_exact_groups_even_when_digests_collide(docs, digest):
     assert {tuple(r) for r in got.collect()} == want
 
 
+def test_rows_with_one_id_are_not_joined_with_each_other(spark):
+    texts = ["same"] * 300 + ["other", "Other", "unique"]
+    rows = spark.createDataFrame([(7, t) for t in texts], "id long, text string")
+    found = rows.select("id", exact_dedup.sha256(exact_dedup.normalised(F.col("text"))).alias("digest"))
+    sizes = found.groupBy("digest").agg(F.count(F.lit(1)).alias("copies"))
+    looked_up = found.join(sizes, "digest").withColumn("keep", F.lit(7))
+    assert exact_dedup._hits(rows, looked_up).count() == 302
+    got = Counter(r.group_size for r in exact_dedup.exact_groups(rows, key="id").collect())
+    assert got == {300: 300, 2: 2, 1: 1}
+
+
 def test_near_groups_equal_brute_force(docs):
     sets = []
     for t in odd_texts():
