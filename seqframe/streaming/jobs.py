@@ -56,7 +56,8 @@ def read_stream(spark: SparkSession, data_dir: str, name: str,
     return df.repartition(spark.sparkContext.defaultParallelism) if spread else df
 
 
-def _run(writer, available_now: bool = True, timeout: float | None = None):
+def run_stream(writer, available_now: bool = True, timeout: float | None = None):
+    """Start a stream and wait for its end; its failure is raised here."""
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
     query.awaitTermination(timeout)
@@ -80,8 +81,8 @@ def stream_encode_app_lists(spark: SparkSession, data_dir: str,
     parsed = parse_app_lists(read_stream(spark, data_dir, "applist_main", spread=True), status_col=None)
     encoded = encode_tokens(parsed, vocab, "tokens", config.OUTPUT_COL).select(
         "apply_no", "collected_at", config.OUTPUT_COL)
-    _run(encoded.writeStream.format("parquet").option("checkpointLocation", ckpt)
-         .outputMode("append").option("path", table))
+    run_stream(encoded.writeStream.format("parquet").option("checkpointLocation", ckpt)
+               .outputMode("append").option("path", table))
     return spark.read.schema(encoded.schema).parquet(table)
 
 
@@ -103,8 +104,8 @@ def stream_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = (parsed.select(F.explode_outer("tokens").alias("token"))
               .where(F.col("token").isNotNull())
               .groupBy("token").agg(F.count(F.lit(1)).alias("count")))
-    _run(counts.writeStream.outputMode("complete").option("checkpointLocation", ckpt)
-         .foreachBatch(_version_each_batch(spark, table)))
+    run_stream(counts.writeStream.outputMode("complete").option("checkpointLocation", ckpt)
+               .foreachBatch(_version_each_batch(spark, table)))
     return _latest(spark, table, "token string, count long")
 
 
@@ -119,8 +120,8 @@ def stream_score_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("prob").alias("__sf_sum"), F.count("prob").alias("__sf_n"))
     monitor = agg.select("model_version", "day", "rows", "bad_rows",
                          F.when(F.col("__sf_n") > 0, F.col("__sf_sum") / F.col("__sf_n")).alias("mean_prob"))
-    _run(monitor.writeStream.outputMode("complete").option("checkpointLocation", ckpt)
-         .foreachBatch(_version_each_batch(spark, table)))
+    run_stream(monitor.writeStream.outputMode("complete").option("checkpointLocation", ckpt)
+               .foreachBatch(_version_each_batch(spark, table)))
     return _latest(spark, table,
                    "model_version string, day date, rows long, bad_rows long, mean_prob double")
 
@@ -185,8 +186,8 @@ def stream_latest_app_list(spark: SparkSession, data_dir: str,
                     partition_by=["bucket"])
         batch.unpersist()
 
-    _run(winners.writeStream.outputMode("update").option("checkpointLocation", ckpt)
-         .foreachBatch(merge))
+    run_stream(winners.writeStream.outputMode("update").option("checkpointLocation", ckpt)
+               .foreachBatch(merge))
     paths = list(_bucket_versions(spark, table).values())
     if not paths:
         return spark.createDataFrame([], _LATEST_SCHEMA)
@@ -216,7 +217,7 @@ def stream_validate_app_lists(spark: SparkSession, data_dir: str) -> DataFrame:
         write_batch(spark, batch.where(~bad).drop("app_name"), f"{base}/validated", "batch=", batch_id)
         batch.unpersist()
 
-    _run(rows.writeStream.option("checkpointLocation", ckpt).foreachBatch(route))
+    run_stream(rows.writeStream.option("checkpointLocation", ckpt).foreachBatch(route))
     cols = ["source", "apply_no", "collected_at", "status", "n_tokens"]
     paths = [p for sub in ("quarantine", "validated")
              for p in batch_folders(spark, f"{base}/{sub}", "batch=").values()]
