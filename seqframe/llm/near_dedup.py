@@ -1,15 +1,18 @@
 """Near-duplicate groups by an inverted join over MinHash signature coordinates.
 
-Documents are posted under the values of their signature's coordinates. Any
-two signatures that agree in more than half of the coordinates agree in some
-neighbouring two of them, so posting under such twos finds them all while
-skipping most chance meetings. Where documents meet, the collisions of their
-whole signatures are counted, and pairs above the match threshold join a
-family. Inside a family, links are confirmed on the full shingle sets.
+Documents are posted under pairs of a signature's coordinate and its value.
+Two signatures that agree in ``MATCHES`` coordinates share one of their
+``PREFIX`` rarest pairs, whatever they are, so only those lists are merged.
+Where documents meet in one, the collisions of their other coordinates are
+looked up, skipping pairs that can't reach ``MATCHES`` any more or that are
+connected already. Pairs above the threshold join a family, and inside a
+family, links are confirmed on the full shingle sets.
 
 Documents with equal shingle sets are one class throughout, and tasks return
 only as many links as hold a group together, never all of its pairs. Groups
-too large for a task are dealt out as pairs of parts.
+too large for a task are first compared part by part, each together with some
+of the group's members as anchors. Only what this leaves apart from the bulk
+of the group is then compared with all of it.
 """
 
 from __future__ import annotations
@@ -29,11 +32,17 @@ COORDINATES = 40
 # A pair at the similarity bound agrees in 34 coordinates on average; fewer
 # than these do so in less than one of 100,000 such pairs.
 MATCHES = 22
+PREFIX = COORDINATES - MATCHES + 1
+# Counters that tell rare values from frequent ones. Values may share one: any
+# order serves, as long as all documents use the same.
+COUNTERS = 1 << 18
 # Members of a group that one task compares with each other.
 POSTED_PART, FAMILY_PART = 4096, 512
+# Members, on average, that stand in for a large group in each of its parts.
+ANCHORS = 16
 
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
-_TWOS = np.arange(COORDINATES // 2, dtype=np.uint64)
+_PLACES = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64))
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -49,29 +58,92 @@ def _fingerprints(batches):
     for part in text_slices(batches, "text"):
         sets = shingle_sets(part.column("text"), SHINGLE_WORDS)
         low = np.array([signature(s) for s in sets], np.uint64).reshape(-1, COORDINATES)
-        posted = mix(low[:, ::2] * np.uint64(3) + mix(low[:, 1::2] + _TWOS)).view(np.int64)
-        short = mix(low).astype(np.uint8)
         identity = [np.array([s.sum(), mix(s + np.uint64(1)).sum()], np.uint64).tobytes() for s in sets]
         yield pa.RecordBatch.from_arrays([
             part.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(identity, pa.binary()),
-            pa.array([row.tobytes() for row in short], pa.binary()),
-            pa.array(list(posted), pa.list_(pa.int64()))], ["id", "size", "identity", "signature", "posted"])
-
-
-def _in_parts(rows: DataFrame, keys: list[str], part: int) -> DataFrame:
-    """Sort rows by group for ``whole_runs``, dealing large groups out as pairs of parts.
-
-    Adds ``one`` and ``two``, the parts that a task compares. A group of n
-    members is copied n / part times.
+            pa.array([row.tobytes() for row in mix(low ^ _PLACES)], pa.binary())],
+            ["id", "size", "identity", "signature"])
+
+
+def _values(column: pa.Array) -> np.ndarray:
+    """One row of coordinate-value pairs, as hashes, per signature."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, COORDINATES)
+
+
+def _count_values(batches):
+    total = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        total += np.bincount((_values(batch.column("signature")) % np.uint64(COUNTERS)).ravel().astype(np.int64),
+                             minlength=COUNTERS)
+    used = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "times"])
+
+
+def _posted(classes: DataFrame) -> DataFrame:
+    """Each signature under its ``PREFIX`` rarest coordinate-value pairs, as ``key``."""
+    counts = (classes.select("signature").mapInArrow(_count_values, "counter long, times long")
+              .groupBy("counter").agg(F.sum("times").alias("times")).toArrow())
+    times = np.zeros(COUNTERS, np.int64)
+    times[counts.column("counter").to_numpy()] = counts.column("times").to_numpy()
+    shared = classes.sparkSession.sparkContext.broadcast(times)
+
+    def post(batches):
+        for batch in batches:
+            values = _values(batch.column("signature"))
+            order = np.lexsort((values, shared.value[values % np.uint64(COUNTERS)]), axis=-1)[:, :PREFIX]
+            rarest = np.take_along_axis(values, order, 1).view(np.int64)
+            short = values.astype(np.uint8)
+            yield pa.RecordBatch.from_arrays([
+                batch.column("id"), pa.array([row.tobytes() for row in short], pa.binary()),
+                pa.array(list(rarest), pa.list_(pa.int64()))], ["id", "signature", "keys"])
+
+    return (classes.select("id", "signature").mapInArrow(post, "id long, signature binary, keys array<long>")
+            .select("id", "signature", F.explode("keys").alias("key")))
+
+
+def _connected(rows: DataFrame, part: int, compare) -> DataFrame:
+    """Components of the links that ``compare`` finds between rows with the same ``key``.
+
+    ``compare`` gets runs of rows with equal ``key``, ``one`` and ``two``. Groups
+    of more than ``part`` rows are dealt out in two steps. First each part is
+    compared within itself and with the anchors. Then all parts are compared
+    with those rows that are not in the group's largest component yet. Rows
+    inside that component need no further links.
     """
-    large = stored(rows.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / part).cast("int").alias("parts"))
-                   .where("parts > 1"), "near_dedup")
-    mine = F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1))).cast("int")
-    dealt = (rows.join(large, keys, "left").withColumn("mine", mine)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)))
-             .withColumn("one", F.least("mine", "other")).withColumn("two", F.greatest("mine", "other"))
-             .drop("parts", "mine", "other"))
-    return dealt.repartition(*keys, "one", "two").sortWithinPartitions(*keys, "one", "two", "id")
+    def links(dealt: DataFrame) -> DataFrame:
+        dealt = dealt.select(*rows.columns, "one", "two")
+        return stored(dealt.repartition("key", "one", "two").sortWithinPartitions("key", "one", "two", "id")
+                      .mapInArrow(compare, "a long, b long"), "near_dedup")
+
+    large = stored(rows.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > part),
+                   "near_dedup")
+    parts = F.ceil(F.coalesce("members", F.lit(1)) / part).cast("int")
+    anchor = F.pmod(F.xxhash64("id", F.lit("anchor")), "members") < ANCHORS
+    mine = F.pmod(F.xxhash64("id"), parts).cast("int")
+    first = links(rows.join(large, "key", "left").withColumn("one", F.explode(
+        F.when(anchor, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(mine)))).withColumn("two", F.col("one")))
+    found = components(first)
+    if large.isEmpty():
+        return found
+
+    members = stored(rows.select("key", "id").join(large, "key").join(found, "id", "left")
+                     .select("key", "id", F.coalesce("root", "id").alias("root")).distinct(), "near_dedup")
+    bulk = (members.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("key")
+            .agg(F.max(F.struct("n", "root")).alias("bulk"), F.sum("n").alias("n"))
+            .where("bulk.n < n")
+            .select("key", F.col("bulk.root").alias("bulk"), F.ceil(F.col("bulk.n") / part).cast("int").alias("joined"),
+                    F.ceil((F.col("n") - F.col("bulk.n")) / part).cast("int").alias("apart")))
+    bulk = stored(bulk, "near_dedup")
+    if bulk.isEmpty():
+        return found
+    inside = F.col("root") == F.col("bulk")
+    mine = F.when(inside, F.pmod(F.xxhash64("id"), "joined")).otherwise(
+        F.col("joined") + F.pmod(F.xxhash64("id"), "apart")).cast("int")
+    others = F.sequence(F.when(inside, F.col("joined")).otherwise(0), F.col("joined") + F.col("apart") - 1)
+    second = links(rows.join(members.join(bulk, "key"), ["key", "id"])
+                   .withColumn("mine", mine).withColumn("other", F.explode(others))
+                   .withColumn("one", F.least("mine", "other")).withColumn("two", F.greatest("mine", "other")))
+    return components(first.union(second))
 
 
 def _links(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
@@ -81,25 +153,37 @@ def _links(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.RecordBat
     return pa.RecordBatch.from_arrays([pa.array(ids[root[tied]]), pa.array(ids[tied])], ["a", "b"])
 
 
+def colliding_pairs(signs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of each run that agree in ``MATCHES`` coordinates, as far as needed to connect them."""
+    run_end = np.repeat(starts[1:], np.diff(starts))
+    root = np.arange(len(signs))
+    left, right = [root[:0]], [root[:0]]
+    rows, step = root, 1
+    while len(rows := rows[rows + step < run_end[rows]]):
+        fresh = rows[root[rows] != root[rows + step]]
+        for some in np.array_split(fresh, len(fresh) // 50_000 + 1):
+            count = np.zeros(len(some), np.int64)
+            for done in range(0, COORDINATES, 10):
+                block = slice(done, done + 10)
+                count += (signs[some, block] == signs[some + step, block]).sum(1)
+                hopeful = count + COORDINATES - done - 10 >= MATCHES
+                some, count = some[hopeful], count[hopeful]
+            left.append(some)
+            right.append(some + step)
+        if step & (step - 1) == 0:
+            root = small_components(len(signs), np.concatenate(left), np.concatenate(right))
+        step += 1
+    return np.concatenate(left), np.concatenate(right)
+
+
 def _count_collisions(batches):
     for table, starts in whole_runs(batches, ["key", "one", "two"]):
-        ids = table.column("id").to_numpy()
         signs = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, COORDINATES)
-        run_end = np.repeat(starts[1:], np.diff(starts))
-        left, right = [], []
-        rows, step = np.arange(len(ids)), 1
-        while len(rows := rows[rows + step < run_end[rows]]):
-            for some in np.array_split(rows, len(rows) // 50_000 + 1):
-                same = (signs[some] == signs[some + step]).sum(1) >= MATCHES
-                left.append(some[same])
-                right.append(some[same] + step)
-            step += 1
-        if left:
-            yield _links(ids, np.concatenate(left), np.concatenate(right))
+        yield _links(table.column("id").to_numpy(), *colliding_pairs(signs, starts))
 
 
 def _confirm(batches):
-    for table, starts in whole_runs(batches, ["family", "one", "two"]):
+    for table, starts in whole_runs(batches, ["key", "one", "two"]):
         ids = table.column("id").to_numpy()
         raw = table.column("shingles")
         for a, b in zip(starts[:-1], starts[1:]):
@@ -140,19 +224,16 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     """
     docs = small_batches(docs).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     prints = stored(docs.mapInArrow(
-        _fingerprints, "id long, size long, identity binary, signature binary, posted array<long>"),
-        "near_dedup")
+        _fingerprints, "id long, size long, identity binary, signature binary"), "near_dedup")
     classes = stored(prints.where("size > 0").groupBy("size", "identity")
-                     .agg(F.min(F.struct("id", "signature", "posted")).alias("first"))
+                     .agg(F.min(F.struct("id", "signature")).alias("first"))
                      .select("size", "identity", "first.*"), "near_dedup")
-    posted = classes.select("id", "signature", F.explode("posted").alias("key"))
-    met = _in_parts(posted, ["key"], POSTED_PART).mapInArrow(_count_collisions, "a long, b long")
-    families = components(met).withColumnRenamed("root", "family")
+    families = _connected(_posted(classes), POSTED_PART, _count_collisions).withColumnRenamed("root", "key")
 
     # Merged by key at any size: the texts of a large corpus move once, as planned for.
-    members = docs.join(families.hint("merge"), "id").select("family", "id", "text")
-    full = stored(members.mapInArrow(_full_sets, "family long, id long, shingles binary"), "near_dedup")
-    linked = components(_in_parts(full, ["family"], FAMILY_PART).mapInArrow(_confirm, "a long, b long"))
+    members = docs.join(families.hint("merge"), "id").select("key", "id", "text")
+    full = stored(members.mapInArrow(_full_sets, "key long, id long, shingles binary"), "near_dedup")
+    linked = _connected(full, FAMILY_PART, _confirm)
 
     found = classes.join(linked, "id", "left").select(
         "size", "identity", F.coalesce("root", "id").alias("root"))
@@ -165,8 +246,8 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 def _full_sets(batches):
     for part in text_slices(batches, "text"):
         sets = [s.tobytes() for s in shingle_sets(part.column("text"), SHINGLE_WORDS)]
-        yield pa.RecordBatch.from_arrays([part.column("family"), part.column("id"), pa.array(sets, pa.binary())],
-                                         ["family", "id", "shingles"])
+        yield pa.RecordBatch.from_arrays([part.column("key"), part.column("id"), pa.array(sets, pa.binary())],
+                                         ["key", "id", "shingles"])
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
