@@ -8,6 +8,10 @@ which equal strings have in common. Anchors that only one document has need
 no sorting at all.
 
 Long ties are resolved by ranks computed beforehand for a sample of suffixes.
+Anchors of passages that very many documents share are dealt out by document
+instead. In each such part, all owners of a string but the first are done; what
+the first ones hold is then compared string by string across the parts.
+
 Since equal strings have their anchor at the same offset, laying out texts
 with anchors at multiples of ``STEP`` makes the multiples of ``STEP`` a
 difference cover for all comparisons that matter.
@@ -17,7 +21,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqframe.llm.batches import read_corpus, stored, text_bytes, text_slices, whole_runs
@@ -26,8 +30,11 @@ from seqframe.llm.words import mix, prefix_hashes
 LENGTH = 50  # bytes of a repeated string
 GRAM = 20    # bytes of an anchor
 STEP = 8
-# Documents per bucket, on average.
-BUCKET_DOCUMENTS = 2500
+# Text per bucket, on average.
+BUCKET_BYTES = 5 << 20
+# Anchors that occur more often than this, and more than once in so many
+# documents, are dealt out by document. The share bounds how many there can be.
+FREQUENT, FREQUENT_SHARE = 1000, 10_000
 
 _HEAD = np.dtype([("anchor", "<i8"), ("id", "<i8"), ("start", "<i8"), ("size", "<i4"), ("lead", "<i4")])
 
@@ -73,11 +80,24 @@ def _split(order: np.ndarray, keys: np.ndarray) -> list[tuple[int, np.ndarray]]:
     return [(int(keys[part[0]]), part) for part in np.split(order, cuts)]
 
 
-def _posted(buckets: int):
-    """Anchors with the document that has them, packed per bucket."""
+def _counted(batches):
+    """Anchors that are frequent within a task; one that is frequent overall is so in some task."""
+    hashes, documents = [np.empty(0, np.int64)], 0
+    for part in text_slices(batches, "text"):
+        hashes.append(anchors(*text_bytes(part.column("text")))["hash"])
+        documents += part.num_rows
+    values, times = np.unique(np.concatenate(hashes), return_counts=True)
+    often = times > documents / FREQUENT_SHARE
+    yield pa.RecordBatch.from_arrays([pa.array(values[often]), pa.array(times[often])], ["anchor", "times"])
+
+
+def _posted(buckets: int, frequent):
+    """Anchors with the document that has them, packed per bucket; frequent ones need no search."""
     def post(batches):
         for part in text_slices(batches, "text"):
             found = anchors(*text_bytes(part.column("text")))
+            rare = ~np.isin(found["hash"], frequent.value)
+            found = {name: values[rare] for name, values in found.items()}
             ids = part.column("id").to_numpy()[found["text"]]
             bucket = _bucket(found["hash"], buckets)
             rows = [(b, found["hash"][r].tobytes(), ids[r].tobytes())
@@ -106,14 +126,18 @@ def _shared(batches):
             yield pa.RecordBatch.from_arrays([pa.array(ids[mine]), pa.array(hashes[mine])], ["id", "anchor"])
 
 
-def _contexts(buckets: int):
-    """The bytes around each shared anchor that hold all strings it serves."""
+def _contexts(buckets: int, frequent):
+    """The bytes around each shared anchor that hold all strings it serves.
+
+    Buckets from ``buckets`` on hold frequent anchors, dealt out by document.
+    """
     def cut(batches):
         for part in text_slices(batches, "text"):
             data, offsets = text_bytes(part.column("text"))
             found = anchors(data, offsets)
             shared = part.column("anchors").flatten().to_numpy()
-            rows = np.flatnonzero(np.isin(found["hash"], shared))
+            often = np.isin(found["hash"], frequent.value)
+            rows = np.flatnonzero(often | np.isin(found["hash"], shared))
             heads = np.zeros(len(rows), _HEAD)
             first = found["first"][rows]
             heads["anchor"] = found["hash"][rows]
@@ -121,7 +145,7 @@ def _contexts(buckets: int):
             heads["start"] = first - offsets[found["text"][rows]]
             heads["size"] = found["last"][rows] - first + LENGTH
             heads["lead"] = found["at"][rows] - first
-            bucket = _bucket(heads["anchor"], buckets)
+            bucket = np.where(often[rows], buckets + _bucket(heads["id"], buckets), _bucket(heads["anchor"], buckets))
             out = [{"bucket": b, "heads": heads[r].tobytes(), "text": _gather(data, first[r], heads["size"][r]).tobytes()}
                    for b, r in _split(np.argsort(bucket, kind="stable"), bucket)]
             yield pa.RecordBatch.from_pylist(
@@ -172,36 +196,55 @@ def first_owners(data: np.ndarray, aligned: np.ndarray, starts: np.ndarray, owne
     return least[ranks]
 
 
-def _covered(batches):
-    """Ranges of each document whose strings also start in an earlier one."""
-    for table, runs in whole_runs(batches, ["bucket"]):
-        for a, b in zip(runs[:-1], runs[1:]):
-            part = table.slice(a, b - a)
-            heads, text = _joined(part.column("heads"), _HEAD), _joined(part.column("text"), np.uint8)
-            # Lay the contexts out anew, with every anchor at a multiple of STEP.
-            sizes, lead = heads["size"].astype(np.int64), heads["lead"].astype(np.int64)
-            pad = -lead % STEP
-            room = -(-(pad + sizes) // STEP) * STEP
-            begin = np.cumsum(room) - room + pad
-            data = np.zeros(int(room.sum()) + LENGTH + STEP, np.uint8)
-            data[_places(begin, sizes)] = text
-            count = sizes - LENGTH + 1
-            starts = _places(begin, count)
-            low = -(-begin // STEP) * STEP
-            aligned = _places(low // STEP, (begin + count - 1 + STEP - 1) // STEP - low // STEP + 1) * STEP
-            owners = np.repeat(heads["id"], count)
-            earlier = first_owners(data, aligned, starts, owners) < owners
-            hit = np.flatnonzero(earlier)
-            if not len(hit):
-                continue
-            context = np.repeat(np.arange(len(heads)), count)[hit]
-            fresh = np.concatenate([[True], (np.diff(hit) != 1) | (np.diff(context) != 0)])
-            first = np.flatnonzero(fresh)
-            last = np.append(first[1:], len(hit)) - 1
-            shift = heads["start"] - begin
+def _covered(buckets: int):
+    """Ranges of each document whose strings also start in an earlier one.
+
+    Strings of frequent anchors without an earlier owner in their bucket come
+    with their bytes, as another bucket may have one.
+    """
+    def cover(batches):
+        for table, runs in whole_runs(batches, ["bucket"]):
+            for a, b in zip(runs[:-1], runs[1:]):
+                part = table.slice(a, b - a)
+                yield from _ranges(_joined(part.column("heads"), _HEAD), _joined(part.column("text"), np.uint8),
+                                   part.column("bucket")[0].as_py() >= buckets)
+    return cover
+
+
+def _ranges(heads: np.ndarray, text: np.ndarray, dealt: bool):
+    # Lay the contexts out anew, with every anchor at a multiple of STEP.
+    sizes, lead = heads["size"].astype(np.int64), heads["lead"].astype(np.int64)
+    pad = -lead % STEP
+    room = -(-(pad + sizes) // STEP) * STEP
+    begin = np.cumsum(room) - room + pad
+    data = np.zeros(int(room.sum()) + LENGTH + STEP, np.uint8)
+    data[_places(begin, sizes)] = text
+    count = sizes - LENGTH + 1
+    starts = _places(begin, count)
+    low = -(-begin // STEP) * STEP
+    aligned = _places(low // STEP, (begin + count - 1 + STEP - 1) // STEP - low // STEP + 1) * STEP
+    owners = np.repeat(heads["id"], count)
+    earlier = first_owners(data, aligned, starts, owners) < owners
+    context = np.repeat(np.arange(len(heads)), count)
+    shift = heads["start"] - begin
+    names = ["id", "start", "end", "string"]
+    hit = np.flatnonzero(earlier)
+    if len(hit):
+        fresh = np.concatenate([[True], (np.diff(hit) != 1) | (np.diff(context[hit]) != 0)])
+        first = np.flatnonzero(fresh)
+        last = np.append(first[1:], len(hit)) - 1
+        moved = shift[context[hit[first]]]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(owners[hit[first]]), pa.array(starts[hit[first]] + moved),
+             pa.array(starts[hit[last]] + moved + LENGTH), pa.nulls(len(first), pa.binary())], names)
+    if dealt:
+        left = np.flatnonzero(~earlier)
+        for some in np.array_split(left, len(left) // 50_000 + 1):
+            strings = data[starts[some][:, None] + np.arange(LENGTH)]
+            place = starts[some] + shift[context[some]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(owners[hit[first]]), pa.array(starts[hit[first]] + shift[context[first]]),
-                 pa.array(starts[hit[last]] + shift[context[last]] + LENGTH)], ["id", "start", "end"])
+                [pa.array(owners[some]), pa.array(place), pa.array(place + LENGTH),
+                 pa.array([row.tobytes() for row in strings], pa.binary())], names)
 
 
 def _remove(batches):
@@ -233,7 +276,8 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     repeat a key are one document to others and never repeat each other.
     """
     docs = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(text, F.lit("")).alias("text"))
-    buckets = max(1, -(-docs.count() // BUCKET_DOCUMENTS))
+    documents, size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    buckets = max(1, -(-size // BUCKET_BYTES))
     # Whole copies go first: they need no search, however many there are.
     digests = stored(docs.select("id", F.unhex(F.sha2("text", 256)).alias("digest"), F.octet_length("text").alias("size"))
                      .where(F.col("size") >= LENGTH), "repeats")
@@ -241,15 +285,26 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     copies = stored(digests.join(firsts, "digest").where("id > first").select("id", "size").distinct(), "repeats")
     others = docs.join(copies.select("id"), "id", "left_anti")
 
-    shared = stored(others.mapInArrow(_posted(buckets), "bucket long, anchors binary, ids binary")
+    often = (others.select("text").mapInArrow(_counted, "anchor long, times long").groupBy("anchor")
+             .agg(F.sum("times").alias("times")).where(F.col("times") > max(FREQUENT, documents // FREQUENT_SHARE)))
+    often = often.select("anchor").toArrow().column("anchor").to_numpy()
+    frequent = docs.sparkSession.sparkContext.broadcast(often)
+    shared = stored(others.mapInArrow(_posted(buckets, frequent), "bucket long, anchors binary, ids binary")
                     .repartition(buckets, "bucket").sortWithinPartitions("bucket")
                     .mapInArrow(_shared, "id long, anchor long"), "repeats")
     wanted = shared.groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
-    ranges = (others.join(wanted.hint("merge"), "id")
-              .select("id", "text", "anchors")
-              .mapInArrow(_contexts(buckets), "bucket long, heads binary, text binary")
-              .repartition(buckets, "bucket").sortWithinPartitions("bucket")
-              .mapInArrow(_covered, "id long, start long, end long"))
+    # Any document may hold a frequent anchor.
+    found = stored(others.join(wanted.hint("merge"), "id", "left" if len(often) else "inner")
+                   .select("id", "text", "anchors")
+                   .mapInArrow(_contexts(buckets, frequent), "bucket long, heads binary, text binary")
+                   .repartition(buckets, "bucket").sortWithinPartitions("bucket")
+                   .mapInArrow(_covered(buckets), "id long, start long, end long, string binary"), "repeats")
+    ranges = found.where("string is null").select("id", "start", "end")
+    if len(often):
+        # At most one owner of each string is left per bucket.
+        first = F.min("id").over(Window.partitionBy("string"))
+        ranges = ranges.union(found.where("string is not null").withColumn("first", first)
+                              .where("id > first").select("id", "start", "end"))
     whole = copies.select("id", F.lit(0).cast("long").alias("start"), F.col("size").cast("long").alias("end"))
     removed = (stored(ranges.union(whole), "repeats").groupBy("id")
                .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
