@@ -50,7 +50,8 @@ def explained_scores(applicants: DataFrame, base: float, contributions: DataFram
     ranked = per_app.groupBy(key).agg(F.sort_array(F.collect_list("app")).alias("ranked")).select(
         key, F.col("ranked.token").alias("apps"), F.transform("ranked.less", lambda x: -x).alias("contributions"))
     odds = F.aggregate("contributions", F.lit(0.0), lambda total, x: total + x) + F.lit(base)
-    return ranked.select(key, (1 / (1 + F.exp(-odds))).alias("prob"), F.lit(base).alias("base"), "apps", "contributions")
+    return ranked.select(key, (1 / (1 + F.exp(-odds))).alias("prob"), F.lit(base).alias("base"), "apps",
+                         "contributions")
 
 
 def explain_risk_scores(spark: SparkSession, data_dir: str, cutoff: str = config.OOT_CUTOFF,
@@ -66,7 +67,8 @@ def explain_risk_scores(spark: SparkSession, data_dir: str, cutoff: str = config
         known = binary_labels(read_table(spark, data_dir, "loan_outcome")).where(
             F.col("apply_time") < F.to_timestamp(F.lit(cutoff)))
         # Repeated outcomes add to a weight instead of repeating the list.
-        outcomes = known.groupBy(F.col("order_id").alias("apply_no"), F.col("dpd5_ever").cast("double").alias("label")).agg(
+        label = F.col("dpd5_ever").cast("double").alias("label")
+        outcomes = known.groupBy(F.col("order_id").alias("apply_no"), label).agg(
             F.count(F.lit(1)).cast("double").alias("weight"))
         base, contributions = fit_contributions(spark.read.parquet(folder + "/apps").join(outcomes, "apply_no"))
         write_table(contributions.coalesce(1), folder + "/contributions")

@@ -54,7 +54,8 @@ def stream_app_changes(spark: SparkSession, data_dir: str, files_per_batch: int
         folders = batch_folders(spark, f"{base}/uploads", "batch=")
         known = spark.read.schema(UPLOADS).parquet(*[path for b, path in folders.items() if b <= batch_id])
         found = list_changes(known, spark.read.schema(UPLOADS).parquet(folders[batch_id]))
-        write_batch(spark, found.withColumn("batch", F.lit(batch_id).cast("long")), f"{base}/changes", "batch=", batch_id)
+        found = found.withColumn("batch", F.lit(batch_id).cast("long"))
+        write_batch(spark, found, f"{base}/changes", "batch=", batch_id)
 
     run_stream(streams.writeStream.option("checkpointLocation", base + "/checkpoint").foreachBatch(compare))
     paths = list(batch_folders(spark, f"{base}/changes", "batch=").values())
