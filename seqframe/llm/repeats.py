@@ -81,13 +81,16 @@ def _split(order: np.ndarray, keys: np.ndarray) -> list[tuple[int, np.ndarray]]:
 
 
 def _counted(batches):
-    """Anchors that are frequent within a task; one that is frequent overall is so in some task."""
+    """Anchors that are frequent within a task; one that is frequent overall is so in some task.
+
+    Those that no task has twice are left out: they have no more rows than there are tasks.
+    """
     hashes, documents = [np.empty(0, np.int64)], 0
     for part in text_slices(batches, "text"):
         hashes.append(anchors(*text_bytes(part.column("text")))["hash"])
         documents += part.num_rows
     values, times = np.unique(np.concatenate(hashes), return_counts=True)
-    often = times > documents / FREQUENT_SHARE
+    often = times > max(1, documents // FREQUENT_SHARE)
     yield pa.RecordBatch.from_arrays([pa.array(values[often]), pa.array(times[often])], ["anchor", "times"])
 
 
