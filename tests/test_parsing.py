@@ -38,6 +38,12 @@ def test_hand_cases(spark, descending):
         assert tokens == (desc if descending else asc), text
 
 
+def test_each_list_is_parsed_once_and_outside_of_variants(spark):
+    lists = parse_app_lists(spark.createDataFrame([("[]",)], "app_name string"))
+    plan = lists._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "variant" not in plan
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("descending", [True, False])
 def test_matches_python_on_tables(spark, data_root, scale, descending):
