@@ -121,3 +121,14 @@ def test_one_output_folder_keeps_cutoffs_apart(spark, sf0001, tmp_path):
     sizes = [build_cls_examples(spark, sf0001, cutoff=c, output_dir=str(tmp_path)).where("split = 'oot'").count()
              for c in ("2026-03-01 00:00:00", "2025-09-01 00:00:00")]
     assert sizes[0] < sizes[1]
+
+
+def test_masked_examples_are_written_without_sorting_them(spark, sf0001, tmp_path, monkeypatch):
+    written = []
+    write = examples.write_table
+    monkeypatch.setattr(examples, "write_table", lambda df, path, partition_by=None: (
+        written.append((path.rsplit("/", 1)[1], partition_by)), write(df, path, partition_by)))
+    made = examples.build_mlm_examples(spark, sf0001, epochs=2, output_dir=str(tmp_path))
+    assert written == [("lists", None), ("split=train", None), ("split=valid", None)]
+    assert {tuple(r) for r in made.select("split", "epoch").distinct().collect()} == {
+        ("train", 1), ("train", 2), ("valid", 0)}
