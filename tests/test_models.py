@@ -3,11 +3,12 @@
 import math
 from collections import Counter
 
+
 from pyspark.sql import functions as F
 
 from seqframe.operators import encoder as enc
 from seqframe.operators import metrics as M
-from seqframe.plans import examples, models
+from seqframe.plans import applists, examples, models
 
 
 def test_risk_classifier_held_out(spark, data_root):
@@ -23,7 +24,7 @@ def test_risk_classifier_held_out(spark, data_root):
 
 
 def test_embeddings_do_not_depend_on_batching(spark, sf001):
-    framed = examples.framed_inputs(examples.encode_app_sequences(spark, sf001))
+    framed = applists.framed_inputs(applists.encode_app_sequences(spark, sf001))
     emb = models._encoder(spark, sf001)
     a = {(r.apply_no, str(r.collected_at)): r.embedding for r in
          enc.embed(framed, emb, ["apply_no", "collected_at"]).collect()}
@@ -32,6 +33,12 @@ def test_embeddings_do_not_depend_on_batching(spark, sf001):
     assert a == b
 
 
+def test_masked_positions_are_scored_by_all_cores(spark, sf001):
+    valid = examples.build_mlm_examples(spark, sf001).where(F.col("split") == "valid").coalesce(1)
+    preds = enc.masked_predictions(valid, models._encoder(spark, sf001), ["apply_no"])
+    assert preds.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
 def test_masked_predictions_cover_masked_positions(spark, sf001):
     valid = examples.build_mlm_examples(spark, sf001).where(F.col("split") == "valid")
     selected = valid.select(F.size(F.filter("labels", lambda x: x != -100)).alias("n")) \
