@@ -1,9 +1,10 @@
 """Model jobs: held-out accuracy, row coverage and batch invariance."""
 
 import math
+import tracemalloc
 from collections import Counter
 
-
+import numpy as np
 from pyspark.sql import functions as F
 
 from seqframe.operators import encoder as enc
@@ -33,6 +34,16 @@ def test_embeddings_do_not_depend_on_batching(spark, sf001):
     assert a == b
 
 
+def test_pooling_memory_does_not_grow_with_the_batch():
+    vectors = np.ones((100, 32), np.float32)
+    ids = np.full((5000, 200), 7, np.int32)
+    tracemalloc.start()
+    pooled = enc.pool(ids, np.ones_like(ids), vectors)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (pooled == 1).all() and peak < 50 << 20
+
+
 def test_masked_positions_are_scored_by_all_cores(spark, sf001):
     valid = examples.build_mlm_examples(spark, sf001).where(F.col("split") == "valid").coalesce(1)
     preds = enc.masked_predictions(valid, models._encoder(spark, sf001), ["apply_no"])
