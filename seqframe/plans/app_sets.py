@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqframe.plans.risk import labelled_apps
-from seqframe.session import output_path
+from seqframe.session import output_path, spread
 from seqframe.sources.sinks import run_once, write_table
 
 # A set counts if this many of 100 outcomes, and at least so many of them, have it in full.
@@ -66,7 +66,8 @@ def default_rate_by_app_set(spark: SparkSession, data_dir: str, output_dir: str
         ids = (labelled.select("apply_no", F.explode("apps").alias("token")).join(F.broadcast(numbers), "token")
                .groupBy("apply_no").agg(F.sort_array(F.collect_list("item")).alias("items")))
         write_table(ids.join(labelled.select("apply_no", "outcomes", "late"), "apply_no"), folder + "/items")
-        rows = spark.read.parquet(folder + "/items")
+        # Small as files, but long to search.
+        rows = spread(spark.read.parquet(folder + "/items"))
         # An application counts once for each of its outcomes.
         baskets = rows.select("items", F.explode(F.array_repeat(F.lit(1), F.col("outcomes").cast("int")))).select("items")
         total = max(1, baskets.count())

@@ -44,3 +44,11 @@ def test_few_outcomes_give_no_sets(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     want = expected(labelled_apps(spark, data_dir).collect())
     assert app_sets.default_rate_by_app_set(spark, data_dir).count() == len(want)
+
+
+def test_sets_are_searched_by_all_cores(spark, sf001, monkeypatch):
+    parts, count = [], app_sets.set_counts
+    monkeypatch.setattr(app_sets, "set_counts", lambda rows, *rest: (
+        parts.append(rows.rdd.getNumPartitions()), count(rows, *rest))[1])
+    app_sets.default_rate_by_app_set(spark, sf001)
+    assert parts and min(parts) >= spark.sparkContext.defaultParallelism
