@@ -24,7 +24,7 @@ from seqframe.operators.snapshots import latest_per_key
 from seqframe.operators.vocab import encode_tokens
 from seqframe.operators.sequences import list_length
 from seqframe.plans.preprocess import param_key
-from seqframe.session import configure, output_path
+from seqframe.session import configure, input_fingerprint, output_path
 from seqframe.sources.sinks import (batch_folders, is_folder, latest_batch, list_folders,
                                     write_batch, write_table)
 from seqframe.sources.tables import APP_SOURCES, SCHEMAS, read_table, table_path
@@ -32,6 +32,8 @@ from seqframe.sources.tables import APP_SOURCES, SCHEMAS, read_table, table_path
 
 # A backlog of small files is worked off in few batches.
 FILES_PER_BATCH = 1000
+# Of the files waiting at the start, a task gets no more than this when a batch is dealt out.
+TASK_BYTES = 16 << 20
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str,
@@ -43,7 +45,8 @@ def read_stream(spark: SparkSession, data_dir: str, name: str,
     ``<name>.parquet`` or ``<name>-<part>.parquet`` in ``data_dir`` are. With
     ``spread`` each micro-batch is dealt round-robin over all task slots:
     per-row JSON parsing costs far more than moving the rows, and a batch of
-    a few large files would otherwise run on a few cores.
+    a few large files would otherwise run on a few cores. A large backlog is
+    dealt over more tasks, so that none gets more of it than of a small one.
     """
     configure(spark)
     reader = (spark.readStream.schema(SCHEMAS[name])
@@ -53,7 +56,10 @@ def read_stream(spark: SparkSession, data_dir: str, name: str,
         df = reader.parquet(path)
     else:
         df = reader.option("pathGlobFilter", f"{name}{{.parquet,-*.parquet}}").parquet(data_dir)
-    return df.repartition(spark.sparkContext.defaultParallelism) if spread else df
+    if not spread:
+        return df
+    [(_, waiting, _)] = input_fingerprint(spark, [path])
+    return df.repartition(max(spark.sparkContext.defaultParallelism, -(-waiting // TASK_BYTES)))
 
 
 def run_stream(writer, available_now: bool = True, timeout: float | None = None):

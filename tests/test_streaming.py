@@ -59,3 +59,9 @@ def test_restart_picks_up_new_files_once(spark, sf001):
     assert _rows(jobs.stream_encode_app_lists(spark, folder)) == want
     counts = _rows(jobs.stream_token_counts(spark, folder))
     assert counts == _rows(token_counts(applists.parse_app_lists(spark, folder)))
+
+
+def test_large_backlogs_are_dealt_over_more_tasks(spark, sf001, monkeypatch):
+    monkeypatch.setattr(jobs, "TASK_BYTES", 10_000)
+    plan = jobs.read_stream(spark, sf001, "applist_main", spread=True)._jdf.queryExecution().logical().toString()
+    assert int(plan.split("Repartition ")[1].split(",")[0]) > 4 * spark.sparkContext.defaultParallelism
