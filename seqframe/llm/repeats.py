@@ -8,9 +8,10 @@ which equal strings have in common. Anchors that only one document has need
 no sorting at all.
 
 Long ties are resolved by ranks computed beforehand for a sample of suffixes.
-Anchors of passages that very many documents share are dealt out by document
-instead. In each such part, all owners of a string but the first are done; what
-the first ones hold is then compared string by string across the parts.
+Anchors of passages that very many documents share would fill a bucket alone.
+Their documents are dealt over as many parts as that takes. In each part, all
+owners of a string but the first are done; what the first ones hold is then
+compared string by string across the parts.
 
 Since equal strings have their anchor at the same offset, laying out texts
 with anchors at multiples of ``STEP`` makes the multiples of ``STEP`` a
@@ -33,8 +34,10 @@ STEP = 8
 # Text per bucket, on average.
 BUCKET_BYTES = 5 << 20
 # Anchors that occur more often than this, and more than once in so many
-# documents, are dealt out by document. The share bounds how many there can be.
-FREQUENT, FREQUENT_SHARE = 1000, 10_000
+# documents, are dealt out by document. So many contexts take up to half a bucket;
+# parts with fewer would leave most strings to be compared across the parts.
+# The share bounds how many such anchors there can be.
+FREQUENT, FREQUENT_SHARE = 20_000, 10_000
 
 _HEAD = np.dtype([("anchor", "<i8"), ("id", "<i8"), ("start", "<i8"), ("size", "<i4"), ("lead", "<i4")])
 
@@ -67,8 +70,8 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
                 first=inside[start], last=inside[end])
 
 
-def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    return (mix(hashes.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+def _bucket(hashes: np.ndarray, buckets: int | np.ndarray) -> np.ndarray:
+    return (mix(np.ascontiguousarray(hashes).view(np.uint64)) % np.asarray(buckets, np.uint64)).astype(np.int64)
 
 
 def _split(order: np.ndarray, keys: np.ndarray) -> list[tuple[int, np.ndarray]]:
@@ -99,7 +102,7 @@ def _posted(buckets: int, frequent):
     def post(batches):
         for part in text_slices(batches, "text"):
             found = anchors(*text_bytes(part.column("text")))
-            rare = ~np.isin(found["hash"], frequent.value)
+            rare = ~np.isin(found["hash"], frequent.value[0])
             found = {name: values[rare] for name, values in found.items()}
             ids = part.column("id").to_numpy()[found["text"]]
             bucket = _bucket(found["hash"], buckets)
@@ -139,7 +142,7 @@ def _contexts(buckets: int, frequent):
             data, offsets = text_bytes(part.column("text"))
             found = anchors(data, offsets)
             shared = part.column("anchors").flatten().to_numpy()
-            often = np.isin(found["hash"], frequent.value)
+            often = np.isin(found["hash"], frequent.value[0])
             rows = np.flatnonzero(often | np.isin(found["hash"], shared))
             heads = np.zeros(len(rows), _HEAD)
             first = found["first"][rows]
@@ -148,7 +151,12 @@ def _contexts(buckets: int, frequent):
             heads["start"] = first - offsets[found["text"][rows]]
             heads["size"] = found["last"][rows] - first + LENGTH
             heads["lead"] = found["at"][rows] - first
-            bucket = np.where(often[rows], buckets + _bucket(heads["id"], buckets), _bucket(heads["anchor"], buckets))
+            bucket = _bucket(heads["anchor"], buckets)
+            dealt = np.flatnonzero(often[rows])
+            if len(dealt):
+                anchor = heads["anchor"][dealt]
+                parts = frequent.value[1][np.searchsorted(frequent.value[0], anchor)]
+                bucket[dealt] = buckets + _bucket(anchor + _bucket(heads["id"][dealt], parts), buckets)
             out = [{"bucket": b, "heads": heads[r].tobytes(), "text": _gather(data, first[r], heads["size"][r]).tobytes()}
                    for b, r in _split(np.argsort(bucket, kind="stable"), bucket)]
             yield pa.RecordBatch.from_pylist(
@@ -290,8 +298,9 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     often = (others.select("text").mapInArrow(_counted, "anchor long, times long").groupBy("anchor")
              .agg(F.sum("times").alias("times")).where(F.col("times") > max(FREQUENT, documents // FREQUENT_SHARE)))
-    often = often.select("anchor").toArrow().column("anchor").to_numpy()
-    frequent = docs.sparkSession.sparkContext.broadcast(often)
+    often = often.toArrow().sort_by("anchor")
+    frequent = docs.sparkSession.sparkContext.broadcast(
+        (often.column("anchor").to_numpy(), -(-often.column("times").to_numpy() // FREQUENT)))
     shared = stored(others.mapInArrow(_posted(buckets, frequent), "bucket long, anchors binary, ids binary")
                     .repartition(buckets, "bucket").sortWithinPartitions("bucket")
                     .mapInArrow(_shared, "id long, anchor long"), "repeats")
