@@ -5,6 +5,7 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from seqframe.operators import encoder as enc
@@ -44,6 +45,37 @@ def test_pooling_memory_does_not_grow_with_the_batch():
     assert (pooled == 1).all() and peak < 50 << 20
 
 
+def test_neighbours_are_summed_by_distance():
+    rows = [[2, 5, 6, 1, 7, 3, 0], [], None, [2, 7, 3], [6, 6, 5]]
+    vectors = np.random.default_rng(1).random((2, 9))
+    vectors[:, 0] = 0  # Padding has no vector.
+    want = np.zeros((2, 9))
+    for row in rows:
+        words = [x for x in row or [] if x == 1 or x >= 5]
+        for i, a in enumerate(words):
+            for j, b in enumerate(words):
+                if 0 < abs(i - j) <= 2:
+                    want[:, a] += vectors[:, b] * (1 - abs(i - j) / 3)
+    got = enc._neighbour_sums(pa.array(rows, pa.list_(pa.int32())), vectors, 2)
+    assert np.allclose(got, want)
+
+
+def test_embeddings_are_trained_alike_on_any_number_of_tasks(spark):
+    # Apps 5 to 9 are installed together, and so are 10 to 14.
+    rng = np.random.default_rng(3)
+    rows = [([2, *(rng.permutation(5) + 5 * (1 + i % 2)).tolist(), 3, 0],) for i in range(400)]
+    lists = spark.createDataFrame(rows, "ids array<int>")
+
+    def trained(parts):
+        *_, last = enc.embeddings_by_pass(lists.repartition(parts), "ids", 15, 4)
+        vectors = {r.id: np.array(r.vector) for r in last.collect()}
+        return np.array([[vectors[a] @ vectors[b] for b in range(5, 15)] for a in range(5, 15)])
+
+    one, many = trained(1), trained(7)
+    assert np.allclose(one, many, atol=1e-3)
+    assert one[:5, :5].min() > 0 > one[:5, 5:].max()
+
+
 def test_masked_positions_are_scored_by_all_cores(spark, sf001):
     valid = examples.build_mlm_examples(spark, sf001).where(F.col("split") == "valid").coalesce(1)
     preds = enc.masked_predictions(valid, models._encoder(spark, sf001), ["apply_no"])
