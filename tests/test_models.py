@@ -76,6 +76,14 @@ def test_embeddings_are_trained_alike_on_any_number_of_tasks(spark):
     assert one[:5, :5].min() > 0 > one[:5, 5:].max()
 
 
+def test_very_large_scores_give_finite_losses(spark, sf001):
+    model = models._encoder(spark, sf001).value
+    valid = examples.build_mlm_examples(spark, sf001).where(F.col("split") == "valid").limit(50)
+    large = spark.sparkContext.broadcast(model._replace(vectors=model.vectors * 100))
+    losses = [r.loss for r in enc.masked_predictions(valid, large, ["apply_no"]).collect()]
+    assert losses and all(math.isfinite(x) and x > -1e-3 for x in losses)
+
+
 def test_masked_positions_are_scored_by_all_cores(spark, sf001):
     valid = examples.build_mlm_examples(spark, sf001).where(F.col("split") == "valid").coalesce(1)
     preds = enc.masked_predictions(valid, models._encoder(spark, sf001), ["apply_no"])
