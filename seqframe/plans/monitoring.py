@@ -44,21 +44,27 @@ def vocab_rank_stability(spark: SparkSession, data_dir: str, min_count: int = co
         "month", F.lag("month").over(in_order).alias("previous_month"),
         F.lead("month").over(in_order).alias("next_month")))
 
-    counts = (lists.select("month", F.explode_outer("tokens").alias("token"))
-              .where(F.col("token").isNotNull())
-              .groupBy("month", "token").agg(F.count(F.lit(1)).alias("occurrences")))
+    counted = (lists.select("month", F.explode_outer("tokens").alias("token"))
+               .where(F.col("token").isNotNull())
+               .groupBy("month", "token").agg(F.count(F.lit(1)).alias("occurrences")))
     by_count = Window.partitionBy("month").orderBy(F.col("occurrences").desc(), "token")
-    ranked = (counts.where((F.col("occurrences") >= min_count) & ~F.col("token").isin(*config.SPECIAL_TOKENS))
-              .withColumn("rank", F.row_number().over(by_count))
-              .where(F.col("rank") <= max_vocab_size - len(config.SPECIAL_TOKENS)))
-    before = ranked.join(months, "month").where("next_month is not null").select(
-        F.col("next_month").alias("month"), "token", F.col("rank").alias("previous_rank"))
-    both = (counts.unionByName(ranked.select("month", "token", "rank"), allowMissingColumns=True)
-            .unionByName(before, allowMissingColumns=True)
-            .groupBy("month", "token")
-            .agg(*[F.max(c).alias(c) for c in ("occurrences", "rank", "previous_rank")]))
-    folder = run_once(spark, output_dir or output_path(spark, "vocab_rank_stability"),
-                      lambda f: write_table(both, f + "/ranks"))
+
+    def build(folder: str) -> None:
+        # Both ranks come from the written counts, so the lists are read once.
+        write_table(counted, folder + "/counts")
+        counts = spark.read.parquet(folder + "/counts")
+        ranked = (counts.where((F.col("occurrences") >= min_count) & ~F.col("token").isin(*config.SPECIAL_TOKENS))
+                  .withColumn("rank", F.row_number().over(by_count))
+                  .where(F.col("rank") <= max_vocab_size - len(config.SPECIAL_TOKENS)))
+        before = ranked.join(months, "month").where("next_month is not null").select(
+            F.col("next_month").alias("month"), "token", F.col("rank").alias("previous_rank"))
+        both = (counts.unionByName(ranked.select("month", "token", "rank"), allowMissingColumns=True)
+                .unionByName(before, allowMissingColumns=True)
+                .groupBy("month", "token")
+                .agg(*[F.max(c).alias(c) for c in ("occurrences", "rank", "previous_rank")]))
+        write_table(both, folder + "/ranks")
+
+    folder = run_once(spark, output_dir or output_path(spark, "vocab_rank_stability"), build)
 
     new, old = F.col("rank").isNotNull(), F.col("previous_rank").isNotNull()
     moved = spark.read.parquet(folder + "/ranks").groupBy("month").agg(

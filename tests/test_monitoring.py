@@ -50,6 +50,21 @@ def test_vocab_rank_stability(spark, sf001):
             assert r.own_unk_share == pytest.approx(sum(c for t, c in counts[month].items() if t not in new) / n)
 
 
+def test_vocab_rank_stability_reads_token_lists_once(spark, sf001, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+    lists = monitoring.stored_tokens(spark, sf001)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(monitoring, "stored_tokens", lambda *_: lists.mapInArrow(counted, lists.schema))
+    monitoring.vocab_rank_stability(spark, sf001, 5, 40).collect()
+    # Once for the months and once for their tokens.
+    assert seen.value <= 2 * lists.count()
+
+
 def test_sources_without_rows_are_reported(spark, sf0001, tmp_path):
     for name in ("applist_main", "applist_backfill", "applist_partner"):
         table = spark.read.parquet(f"{sf0001}/{name}.parquet")
