@@ -1,6 +1,8 @@
 """JSON app-list parsing: hand-worked cases and a brute-force comparison."""
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from seqframe.functions.applist_json import parse_app_lists
 from seqframe.sources.tables import read_app_sources
@@ -53,3 +55,14 @@ def test_matches_python_on_tables(spark, data_root, scale, descending):
     assert rows
     for r in rows:
         assert (r.parse_status, r.tokens) == parse(r.app_name, descending=descending)
+
+
+def test_python_tasks_get_few_lists_at_once(spark):
+    lists = spark.range(5000).coalesce(1).select(F.lit("[]").alias("app_name"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
+
+    parsed = parse_app_lists(lists)
+    assert max(r.n for r in parsed.mapInArrow(sizes, "n long").collect()) <= 1000
