@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Callable, Iterator
 from typing import Any
@@ -27,11 +28,30 @@ def kept_model(build: Callable[[Any], Any], source: Any) -> Any:
     Only one model is kept: the memory is free again before the next is built.
     """
     if _kept.get("source") != source or _kept.get("build") is not build:
-        _kept.clear()
+        drop_model()
         _kept.update(build=build, source=source, model=build(source))
+        free_memory()
     return _kept["model"]
 
 
+def drop_model() -> None:
+    """Forget the model of earlier tasks. Steps without one call this, as workers outlive a step."""
+    if _kept:
+        _kept.clear()
+        free_memory()
+
+
+def free_memory() -> None:
+    """Give unused memory back to the system.
+
+    A worker process would otherwise keep it while it waits for its next task.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # Only the GNU C library has it.
+    if trim:
+        trim(0)
+
+
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A text table as it is stored."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -61,7 +81,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str,
                 max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that ``column`` holds at most ``max_bytes`` of text per slice.
 
-    A single longer text still comes whole, alone in its slice.
+    A single longer text still comes whole, alone in its slice. After the last
+    one, the memory that the slices needed is given back.
     """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -72,6 +93,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str,
             stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    free_memory()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

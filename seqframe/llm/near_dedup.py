@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqframe.llm.batches import read_corpus, small_batches, stored, text_slices, whole_runs
+from seqframe.llm.batches import drop_model, read_corpus, small_batches, stored, text_slices, whole_runs
 from seqframe.llm.components import components, small_components
 from seqframe.llm.words import mix, shingle_sets
 
@@ -55,6 +55,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def _fingerprints(batches):
+    drop_model()
     for part in text_slices(batches, "text"):
         sets = shingle_sets(part.column("text"), SHINGLE_WORDS)
         low = np.array([signature(s) for s in sets], np.uint64).reshape(-1, COORDINATES)
