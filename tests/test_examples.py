@@ -132,3 +132,22 @@ def test_masked_examples_are_written_without_sorting_them(spark, sf0001, tmp_pat
     assert written == [("lists", None), ("split=train", None), ("split=valid", None)]
     assert {tuple(r) for r in made.select("split", "epoch").distinct().collect()} == {
         ("train", 1), ("train", 2), ("valid", 0)}
+
+
+def test_masks_are_drawn_for_whole_batches_from_the_hashes_of_positions(spark):
+    ids = "concat(array(2), transform(sequence(1, 60), x -> cast(5 + (x * id) % 90 as int)), array(3, 0, 0))"
+    rows = spark.range(1, 300).selectExpr("id", f"{ids} AS input_ids", "7 AS epoch").selectExpr(
+        "*", "transform(input_ids, x -> int(x != 0)) AS attention_mask")
+    masked = mask_tokens(rows, 100, seed=3, epoch_col="epoch", key_cols=("id",))
+    plan = masked._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+    def draw(purpose):
+        return f"(xxhash64(3, 7, xxhash64(id, ids), pos, {purpose}) & {(1 << 53) - 1}) / double({1 << 53})"
+
+    known = rows.selectExpr("id", "input_ids AS ids", "posexplode(input_ids) AS (pos, was)")
+    found = masked.selectExpr("id", "posexplode(arrays_zip(input_ids, labels)) AS (pos, now)")
+    wrong = known.join(found, ["id", "pos"]).selectExpr("*", f"was > 3 AND {draw(1)} < 0.15 AS chosen").where(f"""
+        now.labels != if(chosen, was, -100) OR now.input_ids != CASE WHEN NOT chosen THEN was
+        WHEN {draw(2)} < 0.8 THEN 4 WHEN {draw(2)} < 0.9 THEN 5 + int(floor({draw(3)} * 95)) ELSE was END""")
+    assert found.count() == 299 * 64 and wrong.count() == 0
